@@ -23,6 +23,8 @@ from flowforest.plans import jobs
 from flowforest.schema import FLOW_ID, LABEL, MODEL_FEATURES, NUMERIC_FEATURES, TOP_K
 from flowforest.session import scratch_path
 from flowforest.sources import capture as cap
+from flowforest.streaming import jobs as sj
+from flowforest.streaming.sources import read_stream, run_until_caught_up
 from flowforest.sources.collections import (
     csv_columns,
     read_collection,
@@ -495,3 +497,64 @@ def recall_by_attack_category(spark: SparkSession, tables_dir: str) -> DataFrame
 def missed_attacks_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 sources with the most missed attacks per run."""
     return met.missed_attacks_by_source(_verdicts(spark, tables_dir), _flows(spark, tables_dir))
+
+
+# Streams. Each report runs its stream over the stored table until caught up, stops it,
+# starts it again on the same checkpoint (which must add nothing), and reads the sink.
+
+def _table_path(d: str, name: str) -> str:
+    return f"{d.rstrip('/')}/{name}.parquet"
+
+
+def _run_twice(start) -> None:
+    for _ in range(2):
+        run_until_caught_up(start())
+
+
+def stream_ingest_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capture lines ingested as a stream into typed rows (and a quarantine)."""
+    base = scratch_path(spark, "capture_stream")
+    manifest = _manifest(spark, tables_dir)
+    fields = cap.manifest_fields(manifest)
+    schema = _lines(spark, tables_dir).schema
+    lines = read_stream(spark, _table_path(tables_dir, "capture_lines"), schema)
+    _run_twice(lambda: sj.ingest_capture_stream(lines, manifest, f"{base}/lines", f"{base}/checkpoint"))
+    return cap.typed_rows(spark.read.parquet(f"{base}/lines"), fields)
+
+
+def stream_score_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded flows scored as a stream by the full job's saved top-20 model."""
+    run = _run(spark, tables_dir)
+    base = scratch_path(spark, "score_stream")
+    save_model(run.model_top, f"{base}/model")
+    model = load_model(f"{base}/model")
+    flows = read_stream(spark, _table_path(tables_dir, "flow_records"), _flows(spark, tables_dir).schema)
+    _run_twice(lambda: sj.score_flow_stream(flows, model, f"{base}/scores", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/scores")
+
+
+def stream_window_attack_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flows, attacks, unlabelled rows and sources per five-minute window, from the flow stream."""
+    base = scratch_path(spark, "window_stream")
+    flows = read_stream(spark, _table_path(tables_dir, "flow_records"), _flows(spark, tables_dir).schema)
+    _run_twice(lambda: sj.window_attack_count_stream(
+        flows, f"{base}/partials", f"{base}/counts", f"{base}/checkpoint"))
+    return sj.read_window_counts(spark, f"{base}/counts")
+
+
+def stream_dedup_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first arrival of every flow content, from the flow stream."""
+    base = scratch_path(spark, "dedup_stream")
+    stored = _flows(spark, tables_dir)
+    flows = read_stream(spark, _table_path(tables_dir, "flow_records"), stored.schema)
+    _run_twice(lambda: sj.dedup_flow_stream(flows, f"{base}/flows", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/flows").select(*stored.columns)
+
+
+def stream_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts per run over each flow's latest verdict, from the verdict stream."""
+    base = scratch_path(spark, "confusion_stream")
+    verdicts = read_stream(spark, _table_path(tables_dir, "verdicts"), _verdicts(spark, tables_dir).schema)
+    _run_twice(lambda: sj.confusion_count_stream(
+        verdicts, f"{base}/deltas", f"{base}/counts", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/counts").select("run_id", "tp", "tn", "fp", "fn", "n")
