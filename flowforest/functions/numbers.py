@@ -48,8 +48,8 @@ def port_number(column: str | Column) -> Column:
     """Turn port text into an int: decimal digits or 0x hexadecimal, 0 to 65535, else null."""
     c = F.col(column) if isinstance(column, str) else column
     t = F.trim(c)
-    digits = F.ltrim(F.lit("0"), t)
-    hex_digits = F.ltrim(F.lit("0"), F.substring(t, 3, 1 << 20))
+    digits = F.ltrim(t, F.lit("0"))
+    hex_digits = F.ltrim(F.substring(t, 3, 1 << 20), F.lit("0"))
     decimal_value = F.when(
         F.length(digits) <= 5, F.when(digits == "", F.lit(0)).otherwise(digits.cast("int"))
     )
