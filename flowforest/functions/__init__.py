@@ -4,8 +4,12 @@ from flowforest.functions.numbers import (
     DECIMAL_PATTERN,
     INTEGER_PATTERN,
     HEX_PATTERN,
+    quote,
+    sql_string,
     read_number,
+    read_number_sql,
     round_half_up,
+    round_half_up_sql,
     port_number,
     double_text,
     array_text,
@@ -16,8 +20,12 @@ __all__ = [
     "DECIMAL_PATTERN",
     "INTEGER_PATTERN",
     "HEX_PATTERN",
+    "quote",
+    "sql_string",
     "read_number",
+    "read_number_sql",
     "round_half_up",
+    "round_half_up_sql",
     "port_number",
     "double_text",
     "array_text",

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowforest.functions import read_number, round_half_up
+from flowforest.functions import quote, read_number_sql, round_half_up_sql
 from flowforest.schema import (
     CATEGORICAL_FEATURES,
     FLOW_ID,
@@ -24,10 +24,25 @@ from flowforest.schema import (
 )
 
 
+def _replace_numeric(df: DataFrame, features: Sequence[str], decimals: int | None) -> DataFrame:
+    """Select every column, numeric features read as numbers (and rounded), in one projection."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    wanted = set(features)
+    exprs = []
+    for c in df.columns:
+        if c in wanted:
+            e = read_number_sql(c, types[c])
+            if decimals is not None:
+                e = round_half_up_sql(e, decimals)
+            exprs.append(f"{e} AS {quote(c)}")
+        else:
+            exprs.append(quote(c))
+    return df.selectExpr(*exprs)
+
+
 def cast_features(df: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """Replace each numeric feature with its value as a double; non-numbers become null."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return df.withColumns({c: read_number(c, types[c]) for c in features})
+    return _replace_numeric(df, features, None)
 
 
 def cast_label(df: DataFrame, label: str = LABEL) -> DataFrame:
@@ -40,10 +55,7 @@ def complete_condition(
     required: Sequence[str] = (*CATEGORICAL_FEATURES, LABEL),
 ):
     """True when every listed feature and required column is non-null."""
-    cond = F.lit(True)
-    for c in (*features, *required):
-        cond = cond & F.col(c).isNotNull()
-    return cond
+    return F.expr(" AND ".join(f"{quote(c)} IS NOT NULL" for c in (*features, *required)))
 
 
 def drop_incomplete(
@@ -65,10 +77,7 @@ def round_features(
     decimals: int = ROUND_DECIMALS,
 ) -> DataFrame:
     """Read each numeric feature as a number and round it half up to ``decimals`` places."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return df.withColumns(
-        {c: round_half_up(read_number(c, types[c]), decimals) for c in features}
-    )
+    return _replace_numeric(df, features, decimals)
 
 
 def content_columns(df: DataFrame, ignore: Sequence[str] = (FLOW_ID, LOADED_AT)) -> list[str]:
@@ -121,11 +130,12 @@ def dedup_counts(
 
 
 def rounded_complete(flows: DataFrame, decimals: int = ROUND_DECIMALS) -> DataFrame:
-    """Complete flows with numeric features read as doubles and rounded; nothing collapsed."""
-    complete = drop_incomplete(flows)
-    return complete.withColumns(
-        {c: round_half_up(c, decimals) for c in NUMERIC_FEATURES}
-    )
+    """Complete flows with numeric features read as doubles and rounded; nothing collapsed.
+
+    Rounding keeps nulls null, so reading, rounding and the completeness filter fuse into
+    one projection and one filter.
+    """
+    return round_features(flows, NUMERIC_FEATURES, decimals).where(complete_condition())
 
 
 def prepare_flows(
@@ -149,7 +159,7 @@ def near_duplicate_groups(flows: DataFrame, decimals: int = ROUND_DECIMALS) -> D
     """
     complete = drop_incomplete(flows)
     content = content_columns(complete)
-    rounded = {c: round_half_up(c, decimals) for c in NUMERIC_FEATURES}
+    rounded = {c: F.expr(round_half_up_sql(quote(c), decimals)) for c in NUMERIC_FEATURES}
     raw_groups = complete.groupBy(*content).agg(
         F.min(FLOW_ID).alias(FLOW_ID), F.count(F.lit(1)).alias("rows")
     )

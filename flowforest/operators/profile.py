@@ -40,10 +40,16 @@ def label_consistency_check(flows: DataFrame) -> DataFrame:
     )
 
 
+def _unpivot_structs(one: DataFrame, ids: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Turn one struct column per feature into one row per feature: ids, feature, fields."""
+    long = one.unpivot(list(ids), list(features), "feature", "_s")
+    return long.select(*ids, "feature", "_s.*")
+
+
 def field_quality_profile(flows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """Per numeric feature: rows, stored nulls, NaN, blank text, unreadable text, usable."""
     types = {f.name: f.dataType for f in flows.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs = []
     for c in features:
         col, t = F.col(c), types[c]
         if isinstance(t, StringType):
@@ -56,23 +62,14 @@ def field_quality_profile(flows: DataFrame, features: Sequence[str] = NUMERIC_FE
             blank = unreadable = F.lit(False)
         else:
             nan = blank = unreadable = F.lit(False)
-        aggs += [
-            F.count_if(col.isNull()).alias(f"{c}__nulls"),
-            F.count_if(nan).alias(f"{c}__nans"),
-            F.count_if(blank).alias(f"{c}__blanks"),
-            F.count_if(unreadable).alias(f"{c}__unreadable"),
-        ]
-    one = flows.agg(*aggs)
-    parts = ("nulls", "nans", "blanks", "unreadable")
-    rows = F.inline(F.array(*[
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.col("_rows").alias("rows"),
-            *[F.col(f"{c}__{p}").alias(p) for p in parts],
-        )
-        for c in features
-    ]))
-    long = one.select(rows)
+        aggs.append(F.struct(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(col.isNull()).alias("nulls"),
+            F.count_if(nan).alias("nans"),
+            F.count_if(blank).alias("blanks"),
+            F.count_if(unreadable).alias("unreadable"),
+        ).alias(c))
+    long = _unpivot_structs(flows.agg(*aggs), [], features)
     return long.withColumn(
         "usable", F.col("rows") - F.col("nulls") - F.col("nans") - F.col("blanks") - F.col("unreadable")
     )
@@ -80,27 +77,19 @@ def field_quality_profile(flows: DataFrame, features: Sequence[str] = NUMERIC_FE
 
 def feature_summary_stats(prepared: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """Per numeric feature and label: rows, min, max, mean, sample stddev and zero count."""
-    stats = ("min", "max", "mean", "stddev", "zeros")
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in features:
-        col = F.col(c)
-        aggs += [
-            F.min(col).alias(f"{c}__min"),
-            F.max(col).alias(f"{c}__max"),
-            F.avg(col).alias(f"{c}__mean"),
-            F.stddev_samp(col).alias(f"{c}__stddev"),
-            F.count_if(col == 0).alias(f"{c}__zeros"),
-        ]
-    per_label = prepared.groupBy(F.col("label").cast("double").alias("label")).agg(*aggs)
-    rows = F.inline(F.array(*[
+    aggs = [
         F.struct(
-            F.lit(c).alias("feature"),
-            F.col("_rows").alias("rows"),
-            *[F.col(f"{c}__{s}").alias(s) for s in stats],
-        )
+            F.count(F.lit(1)).alias("rows"),
+            F.min(c).alias("min"),
+            F.max(c).alias("max"),
+            F.avg(c).alias("mean"),
+            F.stddev_samp(c).alias("stddev"),
+            F.count_if(F.col(c) == 0).alias("zeros"),
+        ).alias(c)
         for c in features
-    ]))
-    return per_label.select("label", rows).select(
+    ]
+    per_label = prepared.groupBy(F.col("label").cast("double").alias("label")).agg(*aggs)
+    return _unpivot_structs(per_label, ["label"], features).select(
         "feature", "label", "rows", "min", "max", "mean", "stddev", "zeros"
     )
 
@@ -119,16 +108,13 @@ def approx_feature_quantiles(
     ``accuracy`` bounds the rank error by N / accuracy; every value returned is a value of
     the feature.
     """
-    aggs = [
-        F.percentile_approx(c, list(quantiles), accuracy).alias(c) for c in features
-    ]
-    one = prepared.agg(*aggs)
-    rows = F.inline(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.lit(float(q)).alias("q"), F.col(c)[i].alias("value"))
-        for c in features
-        for i, q in enumerate(quantiles)
-    ]))
-    return one.select(rows)
+    one = prepared.agg(
+        *[F.percentile_approx(c, list(quantiles), accuracy).alias(c) for c in features]
+    )
+    long = one.unpivot([], list(features), "feature", "_values")
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    pairs = F.arrays_zip(qs.alias("q"), F.col("_values").alias("value"))
+    return long.select("feature", F.inline(pairs))
 
 
 def flow_time_anomalies(flows: DataFrame) -> DataFrame:

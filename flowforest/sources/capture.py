@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowforest.functions import DECIMAL_PATTERN, HEX_PATTERN, INTEGER_PATTERN, strip_line
+from flowforest.functions import DECIMAL_PATTERN, HEX_PATTERN, INTEGER_PATTERN, quote, sql_string, strip_line
 
 # Manifest type words, trimmed and lower-cased, and the column type each one gives.
 MANIFEST_TYPES = {
@@ -85,18 +85,21 @@ def manifest_schema(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     )
 
 
-def _numeric_value(raw: Column, column_type: str) -> tuple[Column, Column]:
-    """(typed value, present) of one numeric field; blank, space and '-' are absent."""
-    t = F.trim(raw)
-    present = raw.isNotNull() & (t != "") & (t != "-")
+def _field_sql(i: int, column_type: str) -> tuple[str, str | None]:
+    """SQL text of field ``i`` (1-based) typed, and of "present but unparseable" (None for text)."""
+    raw = f"try_element_at(_parts, {i})"
+    if column_type == "string":
+        return f"CASE WHEN {raw} <> '' THEN {raw} END", None
+    t = f"trim({raw})"
+    present = f"({raw} IS NOT NULL AND {t} <> '' AND {t} <> '-')"
     if column_type == "bigint":
         value = (
-            F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
-            .when(t.rlike(HEX_PATTERN), F.conv(F.substring(t, 3, 1 << 20), 16, 10).try_cast("bigint"))
+            f"CASE WHEN {t} RLIKE '{INTEGER_PATTERN}' THEN try_cast({t} AS BIGINT) "
+            f"WHEN {t} RLIKE '{HEX_PATTERN}' THEN try_cast(conv(substring({t}, 3), 16, 10) AS BIGINT) END"
         )
     else:
-        value = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    return F.when(present, value), present
+        value = f"CASE WHEN {t} RLIKE '{DECIMAL_PATTERN}' THEN try_cast({t} AS DOUBLE) END"
+    return f"CASE WHEN {present} THEN {value} END", present
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[ManifestField]) -> DataFrame:
@@ -107,35 +110,31 @@ def parse_lines(lines: DataFrame, fields: Sequence[ManifestField]) -> DataFrame:
     typed column per manifest field (null unless the line is ok).
     """
     n = len(fields)
-    header = ",".join(f.name for f in fields)
-    text = strip_line("line")
-    parts = F.split(text, ",", -1)
-    staged = lines.select("shard", "line_no", "line", text.alias("_text"), parts.alias("_parts"))
-    typed, bad = [], F.lit(False)
+    header = sql_string(",".join(f.name for f in fields))
+    staged = lines.select(
+        "shard", "line_no", "line", strip_line("line").alias("_text")
+    ).withColumn("_parts", F.split("_text", ",", -1))
+    typed, bad = [], []
     for i, f in enumerate(fields, start=1):
-        raw = F.try_element_at(F.col("_parts"), F.lit(i))
-        if f.column_type == "string":
-            typed.append(F.when(raw != "", raw))
-            continue
-        value, present = _numeric_value(raw, f.column_type)
-        typed.append(value)
-        bad = bad | (present & value.isNull())
+        value, present = _field_sql(i, f.column_type)
+        typed.append(f"{value} AS {quote(f.name)}")
+        if present is not None:
+            bad.append(f"({present} AND {quote(f.name)} IS NULL)")
+    parsed = staged.selectExpr("shard", "line_no", "line", "_text", "_parts", *typed)
     outcome = (
-        F.when(F.col("_text") == "", "empty")
-        .when(F.col("_text") == header, "header")
-        .when(F.size("_parts") != n, "field_count")
-        .when(bad, "bad_number")
-        .otherwise("ok")
+        "CASE WHEN _text = '' THEN 'empty' "
+        f"WHEN _text = {header} THEN 'header' "
+        f"WHEN size(_parts) <> {n} THEN 'field_count' "
+        f"WHEN {' OR '.join(bad) or 'false'} THEN 'bad_number' "
+        "ELSE 'ok' END"
     )
-    classified = staged.withColumn("outcome", outcome)
-    ok = F.col("outcome") == "ok"
-    quarantined = F.col("outcome").isin("field_count", "bad_number")
-    return classified.select(
+    classified = parsed.selectExpr("*", f"{outcome} AS outcome")
+    return classified.selectExpr(
         "shard",
         "line_no",
         "outcome",
-        F.when(quarantined, F.col("line")).alias("line"),
-        *[F.when(ok, c).alias(f.name) for c, f in zip(typed, fields)],
+        "CASE WHEN outcome IN ('field_count', 'bad_number') THEN line END AS line",
+        *[f"CASE WHEN outcome = 'ok' THEN {quote(f.name)} END AS {quote(f.name)}" for f in fields],
     )
 
 
@@ -232,9 +231,6 @@ def infer_field_types(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     values are checked against the integer and number patterns in one aggregation.
     """
     fields = manifest_fields(manifest)
-    stored_types = {
-        r["position"]: r["type"] for r in manifest.select("position", "type").collect()
-    }
     n = len(fields)
     header = ",".join(f.name for f in fields)
     text = strip_line("line")
@@ -243,29 +239,24 @@ def infer_field_types(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     ).select(F.split("_text", ",", -1).alias("_parts")).where(F.size("_parts") == n)
     aggs = []
     for i, f in enumerate(fields, start=1):
-        v = F.trim(F.try_element_at(F.col("_parts"), F.lit(i)))
-        value = v != ""
-        is_int = v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()
-        is_num = v.rlike(DECIMAL_PATTERN)
-        aggs += [
-            F.count_if(value).alias(f"v{i}"),
-            F.count_if(value & ~is_int).alias(f"ni{i}"),
-            F.count_if(value & ~is_num).alias(f"nd{i}"),
-        ]
-    one = data.agg(*aggs)
-    rows = []
-    for i, f in enumerate(fields, start=1):
-        inferred = (
-            F.when(F.col(f"v{i}") == 0, "string")
-            .when(F.col(f"ni{i}") == 0, "bigint")
-            .when(F.col(f"nd{i}") == 0, "double")
-            .otherwise("string")
+        v = f"trim(try_element_at(_parts, {i}))"
+        is_int = f"({v} RLIKE '{INTEGER_PATTERN}' AND try_cast({v} AS BIGINT) IS NOT NULL)"
+        is_num = f"{v} RLIKE '{DECIMAL_PATTERN}'"
+        aggs.append(
+            f"named_struct('position', {i}, 'name', {sql_string(f.name)}, "
+            f"'values', count_if({v} <> ''), "
+            f"'not_int', count_if({v} <> '' AND NOT {is_int}), "
+            f"'not_num', count_if({v} <> '' AND NOT {is_num})) AS f{i}"
         )
-        rows.append(F.struct(
-            F.lit(i).alias("position"),
-            F.lit(f.name).alias("name"),
-            F.lit(stored_types[f.position]).alias("manifest_type"),
-            F.col(f"v{i}").alias("values"),
-            inferred.alias("inferred"),
-        ))
-    return one.select(F.inline(F.array(*rows)))
+    one = data.selectExpr(*aggs)
+    long = one.unpivot([], [f"f{i}" for i in range(1, n + 1)], "_slot", "_s").select("_s.*")
+    types = manifest.select(F.col("position"), F.col("type").alias("manifest_type"))
+    inferred = (
+        F.when(F.col("values") == 0, "string")
+        .when(F.col("not_int") == 0, "bigint")
+        .when(F.col("not_num") == 0, "double")
+        .otherwise("string")
+    )
+    return long.join(F.broadcast(types), "position").select(
+        "position", "name", "manifest_type", "values", inferred.alias("inferred")
+    )

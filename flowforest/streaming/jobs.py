@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
-from flowforest.functions import round_half_up
 from flowforest.operators.model import score
-from flowforest.operators.prepare import cast_features, complete_condition, content_columns
+from flowforest.operators.prepare import complete_condition, content_columns, round_features
 from flowforest.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, ROUND_DECIMALS
 from flowforest.sources import capture as cap
 
@@ -70,9 +69,8 @@ def ingest_capture_stream(
 
 def scorable_flows(flows: DataFrame, decimals: int = ROUND_DECIMALS) -> DataFrame:
     """Flows a forest can score: numeric features readable (then rounded), proto and state set."""
-    cast = cast_features(flows)
-    kept = cast.where(complete_condition(NUMERIC_FEATURES, CATEGORICAL_FEATURES))
-    return kept.withColumns({c: round_half_up(c, decimals) for c in NUMERIC_FEATURES})
+    rounded = round_features(flows, NUMERIC_FEATURES, decimals)
+    return rounded.where(complete_condition(NUMERIC_FEATURES, CATEGORICAL_FEATURES))
 
 
 def score_flow_stream(
