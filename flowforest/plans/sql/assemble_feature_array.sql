@@ -7,7 +7,7 @@ WITH cast_rows AS (
     dsport,
     proto,
     state,
-    CASE WHEN NOT isnan(dur) THEN dur END AS dur,
+    CASE WHEN NOT (lower(CAST(dur AS VARCHAR)) LIKE '%nan') THEN dur END AS dur,
     CAST(sbytes AS DOUBLE) AS sbytes,
     CAST(dbytes AS DOUBLE) AS dbytes,
     CAST(sttl AS DOUBLE) AS sttl,
@@ -15,8 +15,8 @@ WITH cast_rows AS (
     CAST(sloss AS DOUBLE) AS sloss,
     CAST(dloss AS DOUBLE) AS dloss,
     service,
-    CASE WHEN NOT isnan(sload) THEN sload END AS sload,
-    CASE WHEN NOT isnan(dload) THEN dload END AS dload,
+    CASE WHEN NOT (lower(CAST(sload AS VARCHAR)) LIKE '%nan') THEN sload END AS sload,
+    CASE WHEN NOT (lower(CAST(dload AS VARCHAR)) LIKE '%nan') THEN dload END AS dload,
     CAST(spkts AS DOUBLE) AS spkts,
     CAST(dpkts AS DOUBLE) AS dpkts,
     CAST(swin AS DOUBLE) AS swin,
@@ -27,15 +27,15 @@ WITH cast_rows AS (
     CAST(dmeansz AS DOUBLE) AS dmeansz,
     CAST(trans_depth AS DOUBLE) AS trans_depth,
     CAST(res_bdy_len AS DOUBLE) AS res_bdy_len,
-    CASE WHEN NOT isnan(sjit) THEN sjit END AS sjit,
-    CASE WHEN NOT isnan(djit) THEN djit END AS djit,
+    CASE WHEN NOT (lower(CAST(sjit AS VARCHAR)) LIKE '%nan') THEN sjit END AS sjit,
+    CASE WHEN NOT (lower(CAST(djit AS VARCHAR)) LIKE '%nan') THEN djit END AS djit,
     stime,
     ltime,
-    CASE WHEN NOT isnan(sintpkt) THEN sintpkt END AS sintpkt,
-    CASE WHEN NOT isnan(dintpkt) THEN dintpkt END AS dintpkt,
-    CASE WHEN NOT isnan(tcprtt) THEN tcprtt END AS tcprtt,
-    CASE WHEN NOT isnan(synack) THEN synack END AS synack,
-    CASE WHEN NOT isnan(ackdat) THEN ackdat END AS ackdat,
+    CASE WHEN NOT (lower(CAST(sintpkt AS VARCHAR)) LIKE '%nan') THEN sintpkt END AS sintpkt,
+    CASE WHEN NOT (lower(CAST(dintpkt AS VARCHAR)) LIKE '%nan') THEN dintpkt END AS dintpkt,
+    CASE WHEN NOT (lower(CAST(tcprtt AS VARCHAR)) LIKE '%nan') THEN tcprtt END AS tcprtt,
+    CASE WHEN NOT (lower(CAST(synack AS VARCHAR)) LIKE '%nan') THEN synack END AS synack,
+    CASE WHEN NOT (lower(CAST(ackdat AS VARCHAR)) LIKE '%nan') THEN ackdat END AS ackdat,
     CAST(is_sm_ips_ports AS DOUBLE) AS is_sm_ips_ports,
     CAST(ct_state_ttl AS DOUBLE) AS ct_state_ttl,
     CASE WHEN regexp_full_match(trim(ct_flw_http_mthd), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(ct_flw_http_mthd) AS DOUBLE) END AS ct_flw_http_mthd,
@@ -106,47 +106,47 @@ rounded AS (
     dsport,
     proto,
     state,
-    CAST(round(CAST(dur AS DECIMAL(38,9)), 3) AS DOUBLE) AS dur,
-    CAST(round(CAST(sbytes AS DECIMAL(38,9)), 3) AS DOUBLE) AS sbytes,
-    CAST(round(CAST(dbytes AS DECIMAL(38,9)), 3) AS DOUBLE) AS dbytes,
-    CAST(round(CAST(sttl AS DECIMAL(38,9)), 3) AS DOUBLE) AS sttl,
-    CAST(round(CAST(dttl AS DECIMAL(38,9)), 3) AS DOUBLE) AS dttl,
-    CAST(round(CAST(sloss AS DECIMAL(38,9)), 3) AS DOUBLE) AS sloss,
-    CAST(round(CAST(dloss AS DECIMAL(38,9)), 3) AS DOUBLE) AS dloss,
+    CAST(round(TRY_CAST(dur AS DECIMAL(38,9)), 3) AS DOUBLE) AS dur,
+    CAST(round(TRY_CAST(sbytes AS DECIMAL(38,9)), 3) AS DOUBLE) AS sbytes,
+    CAST(round(TRY_CAST(dbytes AS DECIMAL(38,9)), 3) AS DOUBLE) AS dbytes,
+    CAST(round(TRY_CAST(sttl AS DECIMAL(38,9)), 3) AS DOUBLE) AS sttl,
+    CAST(round(TRY_CAST(dttl AS DECIMAL(38,9)), 3) AS DOUBLE) AS dttl,
+    CAST(round(TRY_CAST(sloss AS DECIMAL(38,9)), 3) AS DOUBLE) AS sloss,
+    CAST(round(TRY_CAST(dloss AS DECIMAL(38,9)), 3) AS DOUBLE) AS dloss,
     service,
-    CAST(round(CAST(sload AS DECIMAL(38,9)), 3) AS DOUBLE) AS sload,
-    CAST(round(CAST(dload AS DECIMAL(38,9)), 3) AS DOUBLE) AS dload,
-    CAST(round(CAST(spkts AS DECIMAL(38,9)), 3) AS DOUBLE) AS spkts,
-    CAST(round(CAST(dpkts AS DECIMAL(38,9)), 3) AS DOUBLE) AS dpkts,
-    CAST(round(CAST(swin AS DECIMAL(38,9)), 3) AS DOUBLE) AS swin,
-    CAST(round(CAST(dwin AS DECIMAL(38,9)), 3) AS DOUBLE) AS dwin,
-    CAST(round(CAST(stcpb AS DECIMAL(38,9)), 3) AS DOUBLE) AS stcpb,
-    CAST(round(CAST(dtcpb AS DECIMAL(38,9)), 3) AS DOUBLE) AS dtcpb,
-    CAST(round(CAST(smeansz AS DECIMAL(38,9)), 3) AS DOUBLE) AS smeansz,
-    CAST(round(CAST(dmeansz AS DECIMAL(38,9)), 3) AS DOUBLE) AS dmeansz,
-    CAST(round(CAST(trans_depth AS DECIMAL(38,9)), 3) AS DOUBLE) AS trans_depth,
-    CAST(round(CAST(res_bdy_len AS DECIMAL(38,9)), 3) AS DOUBLE) AS res_bdy_len,
-    CAST(round(CAST(sjit AS DECIMAL(38,9)), 3) AS DOUBLE) AS sjit,
-    CAST(round(CAST(djit AS DECIMAL(38,9)), 3) AS DOUBLE) AS djit,
+    CAST(round(TRY_CAST(sload AS DECIMAL(38,9)), 3) AS DOUBLE) AS sload,
+    CAST(round(TRY_CAST(dload AS DECIMAL(38,9)), 3) AS DOUBLE) AS dload,
+    CAST(round(TRY_CAST(spkts AS DECIMAL(38,9)), 3) AS DOUBLE) AS spkts,
+    CAST(round(TRY_CAST(dpkts AS DECIMAL(38,9)), 3) AS DOUBLE) AS dpkts,
+    CAST(round(TRY_CAST(swin AS DECIMAL(38,9)), 3) AS DOUBLE) AS swin,
+    CAST(round(TRY_CAST(dwin AS DECIMAL(38,9)), 3) AS DOUBLE) AS dwin,
+    CAST(round(TRY_CAST(stcpb AS DECIMAL(38,9)), 3) AS DOUBLE) AS stcpb,
+    CAST(round(TRY_CAST(dtcpb AS DECIMAL(38,9)), 3) AS DOUBLE) AS dtcpb,
+    CAST(round(TRY_CAST(smeansz AS DECIMAL(38,9)), 3) AS DOUBLE) AS smeansz,
+    CAST(round(TRY_CAST(dmeansz AS DECIMAL(38,9)), 3) AS DOUBLE) AS dmeansz,
+    CAST(round(TRY_CAST(trans_depth AS DECIMAL(38,9)), 3) AS DOUBLE) AS trans_depth,
+    CAST(round(TRY_CAST(res_bdy_len AS DECIMAL(38,9)), 3) AS DOUBLE) AS res_bdy_len,
+    CAST(round(TRY_CAST(sjit AS DECIMAL(38,9)), 3) AS DOUBLE) AS sjit,
+    CAST(round(TRY_CAST(djit AS DECIMAL(38,9)), 3) AS DOUBLE) AS djit,
     stime,
     ltime,
-    CAST(round(CAST(sintpkt AS DECIMAL(38,9)), 3) AS DOUBLE) AS sintpkt,
-    CAST(round(CAST(dintpkt AS DECIMAL(38,9)), 3) AS DOUBLE) AS dintpkt,
-    CAST(round(CAST(tcprtt AS DECIMAL(38,9)), 3) AS DOUBLE) AS tcprtt,
-    CAST(round(CAST(synack AS DECIMAL(38,9)), 3) AS DOUBLE) AS synack,
-    CAST(round(CAST(ackdat AS DECIMAL(38,9)), 3) AS DOUBLE) AS ackdat,
-    CAST(round(CAST(is_sm_ips_ports AS DECIMAL(38,9)), 3) AS DOUBLE) AS is_sm_ips_ports,
-    CAST(round(CAST(ct_state_ttl AS DECIMAL(38,9)), 3) AS DOUBLE) AS ct_state_ttl,
-    CAST(round(CAST(ct_flw_http_mthd AS DECIMAL(38,9)), 3) AS DOUBLE) AS ct_flw_http_mthd,
-    CAST(round(CAST(is_ftp_login AS DECIMAL(38,9)), 3) AS DOUBLE) AS is_ftp_login,
-    CAST(round(CAST(ct_ftp_cmd AS DECIMAL(38,9)), 3) AS DOUBLE) AS ct_ftp_cmd,
-    CAST(round(CAST(ct_srv_src AS DECIMAL(38,9)), 3) AS DOUBLE) AS ct_srv_src,
-    CAST(round(CAST(ct_srv_dst AS DECIMAL(38,9)), 3) AS DOUBLE) AS ct_srv_dst,
-    CAST(round(CAST(ct_dst_ltm AS DECIMAL(38,9)), 3) AS DOUBLE) AS ct_dst_ltm,
-    CAST(round(CAST(ct_src_ltm AS DECIMAL(38,9)), 3) AS DOUBLE) AS ct_src_ltm,
-    CAST(round(CAST(ct_src_dport_ltm AS DECIMAL(38,9)), 3) AS DOUBLE) AS ct_src_dport_ltm,
-    CAST(round(CAST(ct_dst_sport_ltm AS DECIMAL(38,9)), 3) AS DOUBLE) AS ct_dst_sport_ltm,
-    CAST(round(CAST(ct_dst_src_ltm AS DECIMAL(38,9)), 3) AS DOUBLE) AS ct_dst_src_ltm,
+    CAST(round(TRY_CAST(sintpkt AS DECIMAL(38,9)), 3) AS DOUBLE) AS sintpkt,
+    CAST(round(TRY_CAST(dintpkt AS DECIMAL(38,9)), 3) AS DOUBLE) AS dintpkt,
+    CAST(round(TRY_CAST(tcprtt AS DECIMAL(38,9)), 3) AS DOUBLE) AS tcprtt,
+    CAST(round(TRY_CAST(synack AS DECIMAL(38,9)), 3) AS DOUBLE) AS synack,
+    CAST(round(TRY_CAST(ackdat AS DECIMAL(38,9)), 3) AS DOUBLE) AS ackdat,
+    CAST(round(TRY_CAST(is_sm_ips_ports AS DECIMAL(38,9)), 3) AS DOUBLE) AS is_sm_ips_ports,
+    CAST(round(TRY_CAST(ct_state_ttl AS DECIMAL(38,9)), 3) AS DOUBLE) AS ct_state_ttl,
+    CAST(round(TRY_CAST(ct_flw_http_mthd AS DECIMAL(38,9)), 3) AS DOUBLE) AS ct_flw_http_mthd,
+    CAST(round(TRY_CAST(is_ftp_login AS DECIMAL(38,9)), 3) AS DOUBLE) AS is_ftp_login,
+    CAST(round(TRY_CAST(ct_ftp_cmd AS DECIMAL(38,9)), 3) AS DOUBLE) AS ct_ftp_cmd,
+    CAST(round(TRY_CAST(ct_srv_src AS DECIMAL(38,9)), 3) AS DOUBLE) AS ct_srv_src,
+    CAST(round(TRY_CAST(ct_srv_dst AS DECIMAL(38,9)), 3) AS DOUBLE) AS ct_srv_dst,
+    CAST(round(TRY_CAST(ct_dst_ltm AS DECIMAL(38,9)), 3) AS DOUBLE) AS ct_dst_ltm,
+    CAST(round(TRY_CAST(ct_src_ltm AS DECIMAL(38,9)), 3) AS DOUBLE) AS ct_src_ltm,
+    CAST(round(TRY_CAST(ct_src_dport_ltm AS DECIMAL(38,9)), 3) AS DOUBLE) AS ct_src_dport_ltm,
+    CAST(round(TRY_CAST(ct_dst_sport_ltm AS DECIMAL(38,9)), 3) AS DOUBLE) AS ct_dst_sport_ltm,
+    CAST(round(TRY_CAST(ct_dst_src_ltm AS DECIMAL(38,9)), 3) AS DOUBLE) AS ct_dst_src_ltm,
     attack_cat,
     label,
     loaded_at

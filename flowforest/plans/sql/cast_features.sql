@@ -7,7 +7,7 @@ WITH cast_rows AS (
     dsport,
     proto,
     state,
-    CASE WHEN NOT isnan(dur) THEN dur END AS dur,
+    CASE WHEN NOT (lower(CAST(dur AS VARCHAR)) LIKE '%nan') THEN dur END AS dur,
     CAST(sbytes AS DOUBLE) AS sbytes,
     CAST(dbytes AS DOUBLE) AS dbytes,
     CAST(sttl AS DOUBLE) AS sttl,
@@ -15,8 +15,8 @@ WITH cast_rows AS (
     CAST(sloss AS DOUBLE) AS sloss,
     CAST(dloss AS DOUBLE) AS dloss,
     service,
-    CASE WHEN NOT isnan(sload) THEN sload END AS sload,
-    CASE WHEN NOT isnan(dload) THEN dload END AS dload,
+    CASE WHEN NOT (lower(CAST(sload AS VARCHAR)) LIKE '%nan') THEN sload END AS sload,
+    CASE WHEN NOT (lower(CAST(dload AS VARCHAR)) LIKE '%nan') THEN dload END AS dload,
     CAST(spkts AS DOUBLE) AS spkts,
     CAST(dpkts AS DOUBLE) AS dpkts,
     CAST(swin AS DOUBLE) AS swin,
@@ -27,15 +27,15 @@ WITH cast_rows AS (
     CAST(dmeansz AS DOUBLE) AS dmeansz,
     CAST(trans_depth AS DOUBLE) AS trans_depth,
     CAST(res_bdy_len AS DOUBLE) AS res_bdy_len,
-    CASE WHEN NOT isnan(sjit) THEN sjit END AS sjit,
-    CASE WHEN NOT isnan(djit) THEN djit END AS djit,
+    CASE WHEN NOT (lower(CAST(sjit AS VARCHAR)) LIKE '%nan') THEN sjit END AS sjit,
+    CASE WHEN NOT (lower(CAST(djit AS VARCHAR)) LIKE '%nan') THEN djit END AS djit,
     stime,
     ltime,
-    CASE WHEN NOT isnan(sintpkt) THEN sintpkt END AS sintpkt,
-    CASE WHEN NOT isnan(dintpkt) THEN dintpkt END AS dintpkt,
-    CASE WHEN NOT isnan(tcprtt) THEN tcprtt END AS tcprtt,
-    CASE WHEN NOT isnan(synack) THEN synack END AS synack,
-    CASE WHEN NOT isnan(ackdat) THEN ackdat END AS ackdat,
+    CASE WHEN NOT (lower(CAST(sintpkt AS VARCHAR)) LIKE '%nan') THEN sintpkt END AS sintpkt,
+    CASE WHEN NOT (lower(CAST(dintpkt AS VARCHAR)) LIKE '%nan') THEN dintpkt END AS dintpkt,
+    CASE WHEN NOT (lower(CAST(tcprtt AS VARCHAR)) LIKE '%nan') THEN tcprtt END AS tcprtt,
+    CASE WHEN NOT (lower(CAST(synack AS VARCHAR)) LIKE '%nan') THEN synack END AS synack,
+    CASE WHEN NOT (lower(CAST(ackdat AS VARCHAR)) LIKE '%nan') THEN ackdat END AS ackdat,
     CAST(is_sm_ips_ports AS DOUBLE) AS is_sm_ips_ports,
     CAST(ct_state_ttl AS DOUBLE) AS ct_state_ttl,
     CASE WHEN regexp_full_match(trim(ct_flw_http_mthd), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(ct_flw_http_mthd) AS DOUBLE) END AS ct_flw_http_mthd,

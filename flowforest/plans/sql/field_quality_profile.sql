@@ -1,6 +1,6 @@
 WITH t AS (
 SELECT 'dur' AS feature, count(*) AS rows, count(*) FILTER (WHERE dur IS NULL) AS nulls,
-  count(*) FILTER (WHERE isnan(dur)) AS nans, count(*) FILTER (WHERE false) AS blanks, count(*) FILTER (WHERE false) AS unreadable
+  count(*) FILTER (WHERE (lower(CAST(dur AS VARCHAR)) LIKE '%nan')) AS nans, count(*) FILTER (WHERE false) AS blanks, count(*) FILTER (WHERE false) AS unreadable
 FROM flow_records
 UNION ALL
 SELECT 'sbytes' AS feature, count(*) AS rows, count(*) FILTER (WHERE sbytes IS NULL) AS nulls,
@@ -28,11 +28,11 @@ SELECT 'dloss' AS feature, count(*) AS rows, count(*) FILTER (WHERE dloss IS NUL
 FROM flow_records
 UNION ALL
 SELECT 'sload' AS feature, count(*) AS rows, count(*) FILTER (WHERE sload IS NULL) AS nulls,
-  count(*) FILTER (WHERE isnan(sload)) AS nans, count(*) FILTER (WHERE false) AS blanks, count(*) FILTER (WHERE false) AS unreadable
+  count(*) FILTER (WHERE (lower(CAST(sload AS VARCHAR)) LIKE '%nan')) AS nans, count(*) FILTER (WHERE false) AS blanks, count(*) FILTER (WHERE false) AS unreadable
 FROM flow_records
 UNION ALL
 SELECT 'dload' AS feature, count(*) AS rows, count(*) FILTER (WHERE dload IS NULL) AS nulls,
-  count(*) FILTER (WHERE isnan(dload)) AS nans, count(*) FILTER (WHERE false) AS blanks, count(*) FILTER (WHERE false) AS unreadable
+  count(*) FILTER (WHERE (lower(CAST(dload AS VARCHAR)) LIKE '%nan')) AS nans, count(*) FILTER (WHERE false) AS blanks, count(*) FILTER (WHERE false) AS unreadable
 FROM flow_records
 UNION ALL
 SELECT 'spkts' AS feature, count(*) AS rows, count(*) FILTER (WHERE spkts IS NULL) AS nulls,
@@ -76,31 +76,31 @@ SELECT 'res_bdy_len' AS feature, count(*) AS rows, count(*) FILTER (WHERE res_bd
 FROM flow_records
 UNION ALL
 SELECT 'sjit' AS feature, count(*) AS rows, count(*) FILTER (WHERE sjit IS NULL) AS nulls,
-  count(*) FILTER (WHERE isnan(sjit)) AS nans, count(*) FILTER (WHERE false) AS blanks, count(*) FILTER (WHERE false) AS unreadable
+  count(*) FILTER (WHERE (lower(CAST(sjit AS VARCHAR)) LIKE '%nan')) AS nans, count(*) FILTER (WHERE false) AS blanks, count(*) FILTER (WHERE false) AS unreadable
 FROM flow_records
 UNION ALL
 SELECT 'djit' AS feature, count(*) AS rows, count(*) FILTER (WHERE djit IS NULL) AS nulls,
-  count(*) FILTER (WHERE isnan(djit)) AS nans, count(*) FILTER (WHERE false) AS blanks, count(*) FILTER (WHERE false) AS unreadable
+  count(*) FILTER (WHERE (lower(CAST(djit AS VARCHAR)) LIKE '%nan')) AS nans, count(*) FILTER (WHERE false) AS blanks, count(*) FILTER (WHERE false) AS unreadable
 FROM flow_records
 UNION ALL
 SELECT 'sintpkt' AS feature, count(*) AS rows, count(*) FILTER (WHERE sintpkt IS NULL) AS nulls,
-  count(*) FILTER (WHERE isnan(sintpkt)) AS nans, count(*) FILTER (WHERE false) AS blanks, count(*) FILTER (WHERE false) AS unreadable
+  count(*) FILTER (WHERE (lower(CAST(sintpkt AS VARCHAR)) LIKE '%nan')) AS nans, count(*) FILTER (WHERE false) AS blanks, count(*) FILTER (WHERE false) AS unreadable
 FROM flow_records
 UNION ALL
 SELECT 'dintpkt' AS feature, count(*) AS rows, count(*) FILTER (WHERE dintpkt IS NULL) AS nulls,
-  count(*) FILTER (WHERE isnan(dintpkt)) AS nans, count(*) FILTER (WHERE false) AS blanks, count(*) FILTER (WHERE false) AS unreadable
+  count(*) FILTER (WHERE (lower(CAST(dintpkt AS VARCHAR)) LIKE '%nan')) AS nans, count(*) FILTER (WHERE false) AS blanks, count(*) FILTER (WHERE false) AS unreadable
 FROM flow_records
 UNION ALL
 SELECT 'tcprtt' AS feature, count(*) AS rows, count(*) FILTER (WHERE tcprtt IS NULL) AS nulls,
-  count(*) FILTER (WHERE isnan(tcprtt)) AS nans, count(*) FILTER (WHERE false) AS blanks, count(*) FILTER (WHERE false) AS unreadable
+  count(*) FILTER (WHERE (lower(CAST(tcprtt AS VARCHAR)) LIKE '%nan')) AS nans, count(*) FILTER (WHERE false) AS blanks, count(*) FILTER (WHERE false) AS unreadable
 FROM flow_records
 UNION ALL
 SELECT 'synack' AS feature, count(*) AS rows, count(*) FILTER (WHERE synack IS NULL) AS nulls,
-  count(*) FILTER (WHERE isnan(synack)) AS nans, count(*) FILTER (WHERE false) AS blanks, count(*) FILTER (WHERE false) AS unreadable
+  count(*) FILTER (WHERE (lower(CAST(synack AS VARCHAR)) LIKE '%nan')) AS nans, count(*) FILTER (WHERE false) AS blanks, count(*) FILTER (WHERE false) AS unreadable
 FROM flow_records
 UNION ALL
 SELECT 'ackdat' AS feature, count(*) AS rows, count(*) FILTER (WHERE ackdat IS NULL) AS nulls,
-  count(*) FILTER (WHERE isnan(ackdat)) AS nans, count(*) FILTER (WHERE false) AS blanks, count(*) FILTER (WHERE false) AS unreadable
+  count(*) FILTER (WHERE (lower(CAST(ackdat AS VARCHAR)) LIKE '%nan')) AS nans, count(*) FILTER (WHERE false) AS blanks, count(*) FILTER (WHERE false) AS unreadable
 FROM flow_records
 UNION ALL
 SELECT 'is_sm_ips_ports' AS feature, count(*) AS rows, count(*) FILTER (WHERE is_sm_ips_ports IS NULL) AS nulls,
