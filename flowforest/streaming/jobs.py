@@ -178,6 +178,26 @@ def _content_key(flows: DataFrame, content: Sequence[str]) -> DataFrame:
     )
 
 
+def _earliest_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Map-side reduction: keep each content's earliest row (then smallest id) per partition.
+
+    Memory grows with the distinct contents of one partition, not with its rows, and a
+    content repeated across many rows leaves at most one row per partition for the shuffle.
+    """
+    best: dict[str, tuple[int, int, str]] = {}
+    for pdf in batches:
+        for key, fid, t, row in zip(pdf["_key"], pdf["flow_id"], pdf["_t"], pdf["_row"]):
+            cand = (int(t), int(fid), row)
+            old = best.get(key)
+            if old is None or cand[:2] < old[:2]:
+                best[key] = cand
+    if best:
+        yield pd.DataFrame(
+            [(k, fid, t, row) for k, (t, fid, row) in best.items()],
+            columns=["_key", "flow_id", "_t", "_row"],
+        )
+
+
 def _first_arrival(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Emit a content's earliest row (then smallest id) the first time the content is seen."""
     best = None
@@ -201,15 +221,19 @@ def dedup_flow_stream(
 ):
     """Append each flow content's first arrival; later copies are dropped.
 
-    Rows are grouped by their canonical content (nulls equal, NaN equal, text exact). The
-    per-content state remembers that the content was emitted, across micro-batches and
-    restarts. Within a micro-batch the earliest ``loaded_at`` (then smallest id) wins.
+    Rows are grouped by their canonical content (nulls equal, NaN equal, text exact). Each
+    partition first keeps one row per content, so a content repeated across a large share
+    of the stream does not load one task. The per-content state remembers that the content
+    was emitted, across micro-batches and restarts. Within a micro-batch the earliest
+    ``loaded_at`` (then smallest id) wins.
     Rows travel through the state function as JSON text, so every value (NaN included)
     comes back exactly.
     """
     content = content_columns(flows)
     schema = StructType([flows.schema[c] for c in content])
-    keyed = _content_key(flows, content)
+    keyed = _content_key(flows, content).mapInPandas(
+        _earliest_in_partition, "_key string, flow_id long, _t long, _row string"
+    )
     firsts = keyed.groupBy("_key").applyInPandasWithState(
         _first_arrival,
         outputStructType="flow_id long, _t long, _row string",
