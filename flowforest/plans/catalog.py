@@ -548,7 +548,7 @@ def stream_dedup_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = _flows(spark, tables_dir)
     flows = read_stream(spark, _table_path(tables_dir, "flow_records"), stored.schema)
     _run_twice(lambda: sj.dedup_flow_stream(flows, f"{base}/flows", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/flows").select(*stored.columns)
+    return sj.read_first_arrivals(spark, f"{base}/flows", stored.columns)
 
 
 def stream_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

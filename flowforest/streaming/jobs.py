@@ -163,54 +163,16 @@ def read_window_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 
 # First-arrival deduplication.
 
-def _content_key(flows: DataFrame, content: Sequence[str]) -> DataFrame:
-    """Add ``_key``: canonical JSON of the content (-0.0 folded into 0.0) and ``_row``: raw JSON."""
-    types = {f.name: f.dataType for f in flows.schema.fields}
-    canonical = [
-        (F.col(c) + F.lit(0.0)).alias(c) if isinstance(types[c], (DoubleType, FloatType)) else F.col(c)
-        for c in content
-    ]
-    return flows.select(
-        F.to_json(F.struct(*canonical)).alias("_key"),
-        "flow_id",
-        F.unix_micros("loaded_at").alias("_t"),
-        F.to_json(F.struct(*[F.col(c) for c in content])).alias("_row"),
-    )
-
-
-def _earliest_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Map-side reduction: keep each content's earliest row (then smallest id) per partition.
+# Arrival order of a row packed into one orderable number: load time in microseconds, then
+# document id (which stays below 10^20).
+_ORDER_SCALE = 10**20
 
-    Memory grows with the distinct contents of one partition, not with its rows, and a
-    content repeated across many rows leaves at most one row per partition for the shuffle.
-    """
-    best: dict[str, tuple[int, int, str]] = {}
-    for pdf in batches:
-        for key, fid, t, row in zip(pdf["_key"], pdf["flow_id"], pdf["_t"], pdf["_row"]):
-            cand = (int(t), int(fid), row)
-            old = best.get(key)
-            if old is None or cand[:2] < old[:2]:
-                best[key] = cand
-    if best:
-        yield pd.DataFrame(
-            [(k, fid, t, row) for k, (t, fid, row) in best.items()],
-            columns=["_key", "flow_id", "_t", "_row"],
-        )
 
-
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit a content's earliest row (then smallest id) the first time the content is seen."""
-    best = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        top = pdf.sort_values(["_t", "flow_id"], kind="stable").iloc[:1]
-        if best is None or (top["_t"].iat[0], top["flow_id"].iat[0]) < (best["_t"].iat[0], best["flow_id"].iat[0]):
-            best = top
-    if state.exists or best is None:
-        return
-    state.update((int(best["flow_id"].iat[0]),))
-    yield best[["flow_id", "_t", "_row"]]
+def _arrival_order():
+    return F.expr(
+        f"CAST(unix_micros(loaded_at) AS DECIMAL(38,0)) * CAST('{_ORDER_SCALE}' AS DECIMAL(38,0))"
+        " + CAST(flow_id AS DECIMAL(38,0))"
+    )
 
 
 def dedup_flow_stream(
@@ -221,41 +183,47 @@ def dedup_flow_stream(
 ):
     """Append each flow content's first arrival; later copies are dropped.
 
-    Rows are grouped by their canonical content (nulls equal, NaN equal, text exact). Each
-    partition first keeps one row per content, so a content repeated across a large share
-    of the stream does not load one task. The per-content state remembers that the content
-    was emitted, across micro-batches and restarts. Within a micro-batch the earliest
-    ``loaded_at`` (then smallest id) wins.
-    Rows travel through the state function as JSON text, so every value (NaN included)
-    comes back exactly.
+    A streaming aggregation keyed by the content columns (nulls equal, NaN equal, text
+    exact, as in batch grouping) keeps each content's earliest (loaded_at, flow_id) and the
+    timestamps of the first and the latest micro-batch that saw it. ``current_timestamp``
+    is fixed per micro-batch and replayed unchanged after a failure, so a content is new in
+    a micro-batch exactly when both timestamps equal it; only those rows are written, under
+    the batch id (a replay replaces its own folder). Partial aggregation before the shuffle
+    collapses a content repeated across many rows of one task.
     """
     content = content_columns(flows)
-    schema = StructType([flows.schema[c] for c in content])
-    keyed = _content_key(flows, content).mapInPandas(
-        _earliest_in_partition, "_key string, flow_id long, _t long, _row string"
+    keyed = flows.select(
+        *content, _arrival_order().alias("_order"), F.current_timestamp().alias("_batch")
     )
-    firsts = keyed.groupBy("_key").applyInPandasWithState(
-        _first_arrival,
-        outputStructType="flow_id long, _t long, _row string",
-        stateStructType="flow_id long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    row = F.from_json("_row", schema)
-    rebuilt = firsts.select(
-        *[
-            F.col("flow_id") if c == "flow_id"
-            else F.timestamp_micros("_t").alias(c) if c == "loaded_at"
-            else row[c].alias(c)
-            for c in flows.columns
-        ]
+    firsts = keyed.groupBy(*content).agg(
+        F.min("_order").alias("_order"),
+        F.min("_batch").alias("_seen"),
+        F.max("_batch").alias("_last"),
     )
+    scale = F.expr(f"CAST('{_ORDER_SCALE}' AS DECIMAL(38,0))")
+    order = F.col("_order")
+    rebuilt = [
+        F.pmod(order, scale).cast("bigint").alias(c) if c == "flow_id"
+        else F.timestamp_micros(F.floor(order / scale).cast("bigint")).alias(c) if c == "loaded_at"
+        else F.col(c)
+        for c in flows.columns
+    ]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_seen") == F.col("_last")).select(*rebuilt)
+        new.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+
     writer = (
-        rebuilt.writeStream.format("parquet")
+        firsts.writeStream.outputMode("update")
+        .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
     )
-    return _start(writer.option("path", output_path), trigger)
+    return _start(writer, trigger)
+
+
+def read_first_arrivals(spark: SparkSession, output_path: str, columns: Sequence[str]) -> DataFrame:
+    """The rows written by :func:`dedup_flow_stream`, in the flow column order."""
+    return spark.read.parquet(output_path).select(*columns)
 
 
 # Confusion counts over the latest verdicts.
@@ -271,32 +239,38 @@ def _cell(label, prediction) -> str | None:
 
 def _latest_verdict_delta(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Keep a (run, flow)'s latest verdict; emit -1 for the cell it leaves and +1 for the new one."""
-    run_id = int(key[0])
     best = None
     for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        top = pdf.sort_values(["_t", "verdict_id"], ascending=False, kind="stable").iloc[:1]
-        if best is None or (top["_t"].iat[0], top["verdict_id"].iat[0]) > (best["_t"].iat[0], best["verdict_id"].iat[0]):
-            best = top
+        t = pdf["_t"].to_numpy()
+        vid = pdf["verdict_id"].to_numpy()
+        for j in range(len(t)):
+            cand = (int(t[j]), int(vid[j]))
+            if best is None or cand > best[0]:
+                best = (cand, pdf["Label"].iat[j], pdf["prediction"].iat[j])
     if best is None:
         return
-    t, vid = int(best["_t"].iat[0]), int(best["verdict_id"].iat[0])
-    new_cell = _cell(best["Label"].iat[0], best["prediction"].iat[0])
+    (t_new, vid_new), label, prediction = best
+    new_cell = _cell(label, prediction)
     old_cell = None
     if state.exists:
         old_t, old_vid, old = state.get
-        if (old_t, old_vid) >= (t, vid):
+        if (old_t, old_vid) >= (t_new, vid_new):
             return
         old_cell = old
-    state.update((t, vid, new_cell))
-    rows = []
+    state.update((t_new, vid_new, new_cell))
+    if old_cell == new_cell:
+        return
+    changes = []
     if old_cell is not None:
-        rows.append((run_id, old_cell, -1))
+        changes.append((old_cell, -1))
     if new_cell is not None:
-        rows.append((run_id, new_cell, 1))
-    if rows:
-        yield pd.DataFrame(rows, columns=["run_id", "cell", "delta"])
+        changes.append((new_cell, 1))
+    if changes:
+        yield pd.DataFrame({
+            "run_id": [int(key[0])] * len(changes),
+            "cell": [c for c, _ in changes],
+            "delta": [d for _, d in changes],
+        })
 
 
 def confusion_count_stream(

@@ -39,7 +39,7 @@ def test_dedup_stream_keeps_first_arrival_across_restarts(spark, tmp_dir):
     _land(flows_frame(spark, second), landing)
     for _ in range(2):
         run_until_caught_up(sj.dedup_flow_stream(read_stream(spark, landing, schema), f"{tmp_dir}/out", f"{tmp_dir}/ckpt"))
-    out = spark.read.parquet(f"{tmp_dir}/out").select(*schema.names)
+    out = sj.read_first_arrivals(spark, f"{tmp_dir}/out", schema.names)
     assert sorted(r.flow_id for r in out.collect()) == [1, 2, 3, 5, 9]
     allrows = flows_frame(spark, first + second)
     kept = prep.duplicate_groups(allrows)
