@@ -158,6 +158,18 @@ def feature_selection_frequency(
     )
 
 
+def feature_importance_stability(scores: DataFrame, stage: str = "all_features") -> DataFrame:
+    """Per feature and tree count: how much its importance and rank vary across logged runs."""
+    ranked = logged_rankings(scores, stage)
+    return ranked.groupBy("feature", "num_trees").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.avg("importance").alias("mean_importance"),
+        F.stddev_samp("importance").alias("stddev_importance"),
+        F.min("rank").alias("best_rank"),
+        F.max("rank").alias("worst_rank"),
+    )
+
+
 def slice_array(features_col: str, slots: Sequence[int]):
     """Pick array slots (0-based) in the given order."""
     return F.array(*[F.col(features_col)[i] for i in slots])

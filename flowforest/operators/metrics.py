@@ -177,6 +177,24 @@ def score_histogram(verdicts: DataFrame, bins: int = 10) -> DataFrame:
     ).select("run_id", "Label", "bin", (F.col("bin") / F.lit(float(bins))).alias("lower"), "rows")
 
 
+def calibration_by_score_bin(verdicts: DataFrame, bins: int = 10) -> DataFrame:
+    """Per run and score bin: rows, mean attack score and observed attack share.
+
+    Next to the histogram this shows whether a stored score of 0.8 means that about 80% of
+    such flows are attacks.
+    """
+    s = scored_verdicts(verdicts)
+    b = F.least(F.floor(F.col("s") * bins), F.lit(bins - 1)).cast("int")
+    return s.groupBy("run_id", b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("s").alias("mean_score"),
+        F.avg(F.when(F.col("Label") == 1, 1.0).otherwise(0.0)).alias("attack_rate"),
+    ).select(
+        "run_id", "bin", (F.col("bin") / F.lit(float(bins))).alias("lower"),
+        "rows", "mean_score", "attack_rate",
+    )
+
+
 def precision_recall_at_thresholds(verdicts: DataFrame, steps: int = 20) -> DataFrame:
     """Attack precision and recall if the alarm fired at s >= i/steps, for i in 1..steps-1.
 

@@ -230,6 +230,11 @@ def feature_selection_frequency(spark: SparkSession, tables_dir: str) -> DataFra
     return feat.feature_selection_frequency(table(spark, tables_dir, "feature_scores"))
 
 
+def feature_importance_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread of each feature's logged importance and rank across runs of one tree count."""
+    return feat.feature_importance_stability(table(spark, tables_dir, "feature_scores"))
+
+
 def slice_top_features(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
     """Feature arrays cut to a logged run's 20 most important slots, in rank order."""
     scores = table(spark, tables_dir, "feature_scores")
@@ -479,6 +484,11 @@ def precision_recall_at_thresholds(spark: SparkSession, tables_dir: str) -> Data
     return met.precision_recall_at_thresholds(_verdicts(spark, tables_dir))
 
 
+def calibration_by_score_bin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean stored attack score against the observed attack share, per run and score bin."""
+    return met.calibration_by_score_bin(_verdicts(spark, tables_dir))
+
+
 def score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histogram of the stored attack probability by true class per run."""
     return met.score_histogram(_verdicts(spark, tables_dir))
