@@ -9,9 +9,9 @@ all 40 features, F1 and accuracy, stored predictions.
 
 Both jobs build one training table: prepared rows with their split, class and weight,
 hash-partitioned and sorted by flow id (so a fixed seed gives the same forest on any
-cluster), and checkpointed to the shared folder. Every later pass (the forests' several
-passes, counts, scoring) reads that checkpoint instead of re-running the cleaning shuffle,
-and a lost executor only costs the stage it was running.
+cluster), and written once to the shared checkpoint folder. Every later pass (the forests'
+several passes, counts, scoring) reads that table instead of re-running the cleaning
+shuffle, and a lost executor only costs the stage it was running.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ class CleaningError(ValueError):
 
 @dataclass
 class TrainingTable:
-    """Prepared rows with split and class weight, checkpointed and partitioned by flow id."""
+    """Prepared rows with split and class weight, written once, partitioned by flow id."""
 
     table: DataFrame
     weights: dict[float, tuple[int, float]]
@@ -76,11 +76,11 @@ def training_table(
     seed: int = SPLIT_SEED,
     test_fraction: float = TEST_FRACTION,
 ) -> TrainingTable:
-    """Build and checkpoint the training table.
+    """Build the training table and write it to the shared checkpoint folder.
 
     ``clean="prepared"`` rounds and deduplicates (the full job); ``clean="complete"`` only
     drops incomplete rows (the baseline job). Row counts per stage, class and split come
-    from one aggregation over the checkpoint, and the class table (one row per label) is
+    from one aggregation over the written table, and the class table (one row per label) is
     the only thing collected. Raises :class:`CleaningError` when no rows or only one class
     remain.
     """
@@ -95,7 +95,7 @@ def training_table(
     split = train_test_split(rows, FLOW_ID, seed, test_fraction).withColumn(
         LABEL, F.col(LABEL).cast("double")
     )
-    table = cut_lineage(split.repartition(n, FLOW_ID).sortWithinPartitions(FLOW_ID))
+    table = cut_lineage(split.repartition(n, FLOW_ID).sortWithinPartitions(FLOW_ID), "training_table")
     stats = table.groupBy(LABEL, "split").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("_copies").alias("copies")
     ).collect()

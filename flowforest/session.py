@@ -40,11 +40,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/flowforest/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it.
-
-    Later stages then restart from the checkpoint instead of recomputing shuffles when an
-    executor is lost, and repeated actions (forest fits make several passes) read it once.
+def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Later stages restart from the written table instead of recomputing shuffles when an
+    executor is lost, and repeated passes (forest fits make several) read compressed
+    columns, pruned to what they use. Unlike an eager ``checkpoint()``, which runs the
+    plan's last stage twice (once to count, once to save), the write computes it once.
+    Row order within files is kept, so a fixed seed still gives the same forest.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
