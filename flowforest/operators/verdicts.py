@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowforest.schema import VERDICT_COLUMNS
-
 
 def latest_verdicts(verdicts: DataFrame, cluster_by_flow: bool = False) -> DataFrame:
     """One row per (run_id, flow_id): the verdict with the latest scored_at, then largest id.
@@ -131,15 +129,3 @@ def run_agreement(verdicts: DataFrame, run_a: int = 102, run_b: int = 103) -> Da
         F.count_if(a_right & ~b_right).alias("a_right_b_wrong"),
         F.count_if(b_right & ~a_right).alias("b_right_a_wrong"),
     )
-
-
-__all__ = [
-    "VERDICT_COLUMNS",
-    "latest_verdicts",
-    "evaluated_verdicts",
-    "outcome",
-    "outcome_rows",
-    "trace_verdicts",
-    "verdict_quality_report",
-    "run_agreement",
-]

@@ -20,7 +20,7 @@ from flowforest.operators import sampling as samp
 from flowforest.operators import verdicts as verd
 from flowforest.operators.model import load_model, save_model, score
 from flowforest.plans import jobs
-from flowforest.schema import FLOW_ID, LABEL, MODEL_FEATURES, NUMERIC_FEATURES, TOP_K
+from flowforest.schema import FLOW_ID, LABEL, NUMERIC_FEATURES, TOP_K
 from flowforest.session import scratch_path
 from flowforest.sources import capture as cap
 from flowforest.streaming import jobs as sj

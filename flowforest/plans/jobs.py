@@ -44,7 +44,7 @@ from flowforest.schema import (
     TOP_K,
 )
 from flowforest.session import cut_lineage
-from flowforest.sources.collections import read_csv_export, write_collection, write_csv, csv_columns
+from flowforest.sources.collections import csv_columns, write_collection, write_csv
 
 
 class CleaningError(ValueError):

@@ -21,7 +21,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from flowforest.operators.model import score
 from flowforest.operators.prepare import complete_condition, content_columns, round_features

@@ -52,3 +52,16 @@ def test_csv_export_text(spark, tmp_dir):
     back = {r.flow_id: r for r in coll.read_csv_export(spark, path).collect()}
     assert back["10"].probability_str == "5.0E-4,0.9995"
     assert back["11"].prediction is None and back["11"].probability_str is None
+
+
+def test_json_lines_collection_infers_mixed_documents(spark, tmp_dir):
+    # Made-up documents: x is a number, then a blank; z appears in one document only.
+    path = f"{tmp_dir}/docs"
+    import os
+    os.makedirs(path)
+    with open(f"{path}/part-0.json", "w") as f:
+        f.write('{"x": 1, "y": "a"}\n{"x": " ", "y": "b", "z": 7}\n')
+    df = coll.read_collection(spark, path, format="json", required=("x", "y"))
+    types = dict(df.dtypes)
+    assert types["x"] == "string" and types["z"] == "bigint"
+    assert df.count() == 2
