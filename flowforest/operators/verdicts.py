@@ -49,6 +49,15 @@ def outcome(label: str = "Label", prediction: str = "prediction"):
     )
 
 
+def filter_outcomes(df: DataFrame, *outcomes: str, label: str = "Label",
+                    prediction: str = "prediction") -> DataFrame:
+    """Keep rows whose outcome is one of ``outcomes`` ('TP', 'TN', 'FP', 'FN').
+
+    ``filter_outcomes(df, "FN")`` gives the missed attacks, ``"FP"`` the false alarms.
+    """
+    return df.where(outcome(label, prediction).isin(*outcomes))
+
+
 def outcome_rows(verdicts: DataFrame) -> DataFrame:
     """Each evaluated verdict tagged TP, TN, FP or FN."""
     ev = evaluated_verdicts(verdicts)

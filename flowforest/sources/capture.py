@@ -138,6 +138,24 @@ def parse_lines(lines: DataFrame, fields: Sequence[ManifestField]) -> DataFrame:
     )
 
 
+def capture_lines_from_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Read capture files from storage as (shard, line_no, line) rows.
+
+    Each file is read whole, as bytes, by one task (capture files are written in shards of
+    bounded size) and split on line feeds, which numbers its lines exactly; a byte-order
+    mark and a carriage return before the line feed stay in the line, as stored. The shard
+    is the file name. A final line feed does not add an empty line.
+    """
+    files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
+    named = files.select(
+        F.regexp_extract("path", r"([^/]*)$", 1).alias("shard"),
+        F.regexp_replace(F.decode("content", "UTF-8"), "\n$", "").alias("_text"),
+    )
+    return named.select("shard", F.posexplode(F.split("_text", "\n", -1)).alias("_pos", "line")).select(
+        "shard", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line"
+    )
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (shard, line_no): repeated deliveries of a file collapse."""
     return lines.dropDuplicates(["shard", "line_no"])

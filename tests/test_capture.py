@@ -84,3 +84,24 @@ def test_shard_delivery_report(spark):
     assert (a.rows, a.lines, a.deliveries, a.header, a.bom, a.crlf_lines) == (4, 2, 2, True, True, 2)
     b = out["b.csv"]
     assert (b.rows, b.lines, b.deliveries, b.header, b.bom, b.crlf_lines) == (1, 1, 1, False, False, 0)
+
+
+def test_capture_files_become_numbered_lines(spark, tmp_dir):
+    import os
+
+    folder = f"{tmp_dir}/shards"
+    os.makedirs(folder)
+    # Made-up capture files: one with CRLF endings and a byte-order mark, one without a final newline.
+    with open(f"{folder}/s1.csv", "w", newline="") as f:
+        f.write("﻿10.0.0.1,1,1.0,0\r\n10.0.0.2,2,2.0,1\r\n")
+    with open(f"{folder}/s2.csv", "w", newline="") as f:
+        f.write("10.0.0.3,3,3.0,0\n\n10.0.0.4,4")
+    lines = cap.capture_lines_from_files(spark, folder)
+    got = sorted((r.shard, r.line_no, r.line) for r in lines.collect())
+    assert got == [
+        ("s1.csv", 1, "﻿10.0.0.1,1,1.0,0\r"), ("s1.csv", 2, "10.0.0.2,2,2.0,1\r"),
+        ("s2.csv", 1, "10.0.0.3,3,3.0,0"), ("s2.csv", 2, ""), ("s2.csv", 3, "10.0.0.4,4"),
+    ]
+    manifest = spark.createDataFrame(MANIFEST, MANIFEST_SCHEMA)
+    report = {(r.shard, r.outcome): r.lines for r in cap.quarantine_report(lines, manifest).collect()}
+    assert report == {("s1.csv", "ok"): 2, ("s2.csv", "ok"): 1, ("s2.csv", "empty"): 1, ("s2.csv", "field_count"): 1}

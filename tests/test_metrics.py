@@ -116,3 +116,9 @@ def test_thresholds_flag_at_or_above(spark):
     assert len(out) == 19
     assert (out[0.5].tp, out[0.5].fp, out[0.55].tp, out[0.05].fp) == (1, 0, 0, 1)
     assert out[0.55].recall == 0.0 and out[0.55].precision == 0.0
+
+
+def test_filter_outcomes_pulls_missed_attacks(spark):
+    df = _predictions(spark, (3, 4, 1, 2))
+    assert verd.filter_outcomes(df, "FN").count() == 2
+    assert verd.filter_outcomes(df, "FP", "TP").count() == 4
