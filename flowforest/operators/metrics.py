@@ -157,6 +157,28 @@ def missed_attacks_by_source(verdicts: DataFrame, flows: DataFrame, top: int = 2
     return ranked.select("run_id", "rank", "srcip", "missed", "attacks")
 
 
+def alert_volume_by_source(verdicts: DataFrame, flows: DataFrame) -> DataFrame:
+    """Per run, source address and hour of flow start: flows, alerts, attacks, true alerts.
+
+    Sizes analyst follow-up: how many alarms each source raises per hour and how many of
+    them are real. Aggregated per (run, source, hour); a source sending a large share of
+    all flows is combined map-side before the shuffle.
+    """
+    ev = evaluated_verdicts(verdicts, cluster_by_flow=True)
+    joined = ev.join(flows.select("flow_id", "srcip", "stime"), "flow_id").where(
+        F.col("stime").isNotNull()
+    )
+    hour = F.timestamp_seconds(F.col("stime") - F.pmod(F.col("stime"), F.lit(3600)))
+    alert = F.col("prediction") == 1
+    attack = F.col("Label") == 1
+    return joined.groupBy("run_id", "srcip", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("flows"),
+        F.count_if(alert).alias("alerts"),
+        F.count_if(attack).alias("attacks"),
+        F.count_if(alert & attack).alias("true_alerts"),
+    )
+
+
 def attack_score(probability: str = "probability") -> Column:
     """The stored attack probability: the second entry of the probability array."""
     return F.try_element_at(F.col(probability), F.lit(2))

@@ -504,6 +504,11 @@ def recall_by_attack_category(spark: SparkSession, tables_dir: str) -> DataFrame
     return met.recall_by_attack_category(_verdicts(spark, tables_dir), _flows(spark, tables_dir))
 
 
+def alert_volume_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts and true attacks per run, source address and hour of flow start."""
+    return met.alert_volume_by_source(_verdicts(spark, tables_dir), _flows(spark, tables_dir))
+
+
 def missed_attacks_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 sources with the most missed attacks per run."""
     return met.missed_attacks_by_source(_verdicts(spark, tables_dir), _flows(spark, tables_dir))

@@ -35,7 +35,7 @@ VERDICT_COLUMNS: tuple[str, ...] = (
     "prediction", "Label", "probability", "rawPrediction",
 )
 
-# The reference split: seed and held-out share.
+# The split every job uses: seed and held-out share.
 SPLIT_SEED = 12345
 TEST_FRACTION = 0.2
 
