@@ -30,8 +30,14 @@ def forest(
     max_depth: int = MAX_DEPTH,
     max_bins: int = 32,
     seed: int = DEFAULT_SEED,
+    **params,
 ) -> RandomForestClassifier:
-    """A random forest classifier with the jobs' settings; MLlib defaults otherwise."""
+    """A random forest classifier with the jobs' settings; MLlib defaults otherwise.
+
+    ``params`` passes other MLlib settings through, e.g. ``subsamplingRate`` to bag a
+    fraction of a very large training table per tree, ``cacheNodeIds`` with
+    ``checkpointInterval`` for deep trees, or ``maxMemoryInMB`` to split more nodes per pass.
+    """
     rf = RandomForestClassifier(
         featuresCol=features_col,
         labelCol=label,
@@ -42,6 +48,7 @@ def forest(
         predictionCol="prediction",
         probabilityCol="probability",
         rawPredictionCol="rawPrediction",
+        **params,
     )
     if weight_col:
         rf.setWeightCol(weight_col)
@@ -59,6 +66,7 @@ def fit_forest(
     num_trees: int = NUM_TREES,
     max_depth: int = MAX_DEPTH,
     seed: int = DEFAULT_SEED,
+    **params,
 ) -> PipelineModel:
     """Fit indexer, assembler, optional slicer and forest as one pipeline model.
 
@@ -73,7 +81,7 @@ def fit_forest(
         features_col = "top_features"
     max_bins = max(32, category_levels(indexer))
     stages.append(
-        forest(features_col, label, weight_col, num_trees, max_depth, max_bins, seed)
+        forest(features_col, label, weight_col, num_trees, max_depth, max_bins, seed, **params)
     )
     return Pipeline(stages=stages).fit(train)
 

@@ -140,13 +140,18 @@ def fit_ranked_forests(
     num_trees: int = NUM_TREES,
     max_depth: int = MAX_DEPTH,
     seed: int = DEFAULT_SEED,
+    **forest_params,
 ) -> ForestRun:
-    """Fit the indexer and a forest on all 40 features, rank them, refit on the top k."""
+    """Fit the indexer and a forest on all 40 features, rank them, refit on the top k.
+
+    ``forest_params`` go to both forests (see :func:`flowforest.operators.model.forest`).
+    """
     train = data.train
     indexer = fit_category_indexer(train)
     weight_col = "weight" if weighted else None
     model_all = fit_forest(
-        train, indexer, weight_col=weight_col, num_trees=num_trees, max_depth=max_depth, seed=seed
+        train, indexer, weight_col=weight_col, num_trees=num_trees, max_depth=max_depth, seed=seed,
+        **forest_params,
     )
     importances = feature_importances(model_all)
     top = top_indices(importances, top_k) if top_k else list(range(len(importances)))
@@ -154,7 +159,7 @@ def fit_ranked_forests(
     if top_k:
         model_top = fit_forest(
             train, indexer, slots=top, weight_col=weight_col,
-            num_trees=num_trees, max_depth=max_depth, seed=seed,
+            num_trees=num_trees, max_depth=max_depth, seed=seed, **forest_params,
         )
     return ForestRun(data, indexer, model_all, importances, top, model_top)
 
