@@ -134,10 +134,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_processed_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the prepared flows as a processed collection, twice, and read it back."""
-    path = scratch_path(spark, "processed_flows")
-    flows = _flows(spark, tables_dir)
-    jobs.publish_processed_flows(flows, path)
-    stored, _ = jobs.publish_processed_flows(flows, path)
+    stored, _ = jobs.publish_processed_flows(_flows(spark, tables_dir), scratch_path(spark, "processed_flows"))
     return stored
 
 

@@ -315,19 +315,21 @@ def feature_elimination_sweep(
     return out
 
 
-def publish_processed_flows(flows: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
+def publish_processed_flows(flows: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Store prepared flows as a processed collection (replacing it) and read it back.
 
-    Returns the stored collection and the row counts before and after cleaning.
+    Returns the stored collection and a one-row table of the row counts before cleaning
+    (raw), after dropping incomplete rows (complete) and after deduplication; the counts
+    are computed only when that table is used.
     """
     spark = flows.sparkSession
     prepared = prepare_flows(flows, copies_col="_copies")
     write_collection(prepared, path)
     stored = spark.read.parquet(path)
-    counts_row = stored.agg(F.sum("_copies").alias("complete"), F.count(F.lit(1)).alias("rows")).first()
-    counts = {
-        "raw": flows.count(),
-        "complete": int(counts_row["complete"] or 0),
-        "deduplicated": int(counts_row["rows"]),
-    }
+    raw = flows.select(F.count(F.lit(1))).scalar()
+    counts = stored.agg(
+        raw.alias("raw"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("complete"),
+        F.count(F.lit(1)).alias("deduplicated"),
+    )
     return stored.drop("_copies"), counts

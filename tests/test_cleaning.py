@@ -108,3 +108,15 @@ def test_one_content_holding_most_rows_is_collapsed(spark):
     got = {r.flow_id: r.copies for r in prepared.collect()}
     assert got == {1: 300, 1000: 1}
     assert not math.isnan(sum(got.values()))
+
+
+def test_publish_replaces_collection_and_counts_rows(spark, tmp_dir):
+    from flowforest.plans import jobs
+
+    flows = _dirty(spark)
+    for _ in range(2):
+        stored, counts = jobs.publish_processed_flows(flows, f"{tmp_dir}/processed")
+    assert sorted(r.flow_id for r in stored.collect()) == [1, 3, 7, 9]
+    assert stored.columns == flows.columns
+    c = counts.first()
+    assert (c.raw, c.complete, c.deduplicated) == (9, 5, 4)
