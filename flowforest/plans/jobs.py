@@ -82,7 +82,7 @@ def training_table(
     drops incomplete rows (the baseline job). Row counts per stage, class and split come
     from one aggregation over the written table, and the class table (one row per label) is
     the only thing collected. Raises :class:`CleaningError` when no rows or only one class
-    remain.
+    remain, or when a label is neither 0 nor 1.
     """
     spark = flows.sparkSession
     if clean == "prepared":
@@ -112,6 +112,8 @@ def training_table(
         raise CleaningError("cleaning left no rows")
     if len(per_class) < 2:
         raise CleaningError(f"cleaning left one class only: {sorted(per_class)}")
+    if not set(per_class) <= {0.0, 1.0}:
+        raise CleaningError(f"labels must be 0 (normal) or 1 (attack), found {sorted(per_class)}")
     total, k = counts["rows"], len(per_class)
     weights = {c: (m, total / (k * m)) for c, m in per_class.items()}
     for c, (m, _) in weights.items():

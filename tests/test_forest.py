@@ -91,3 +91,17 @@ def test_cleaning_that_leaves_one_class_is_an_error(spark, data_dir):
     flows = spark.read.parquet(f"{data_dir}/sf0.001/flow_records.parquet").where(F.col("label") == 0)
     with pytest.raises(jobs.CleaningError):
         jobs.training_table(flows)
+
+
+def test_cleaning_that_leaves_no_rows_is_an_error(spark, data_dir):
+    flows = spark.read.parquet(f"{data_dir}/sf0.001/flow_records.parquet").withColumn("proto", F.lit(None).cast("string"))
+    with pytest.raises(jobs.CleaningError, match="no rows"):
+        jobs.training_table(flows)
+
+
+def test_labels_other_than_binary_are_an_error(spark, data_dir):
+    flows = spark.read.parquet(f"{data_dir}/sf0.001/flow_records.parquet")
+    # Made-up third class on a few flows.
+    relabelled = flows.withColumn("label", F.when(F.col("flow_id") < 20, F.lit(2)).otherwise(F.col("label")))
+    with pytest.raises(jobs.CleaningError, match="0 .normal. or 1"):
+        jobs.training_table(relabelled)
