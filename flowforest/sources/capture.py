@@ -85,21 +85,29 @@ def manifest_schema(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     )
 
 
-def _field_sql(i: int, column_type: str) -> tuple[str, str | None]:
-    """SQL text of field ``i`` (1-based) typed, and of "present but unparseable" (None for text)."""
-    raw = f"try_element_at(_parts, {i})"
-    if column_type == "string":
-        return f"CASE WHEN {raw} <> '' THEN {raw} END", None
-    t = f"trim({raw})"
-    present = f"({raw} IS NOT NULL AND {t} <> '' AND {t} <> '-')"
-    if column_type == "bigint":
-        value = (
-            f"CASE WHEN {t} RLIKE '{INTEGER_PATTERN}' THEN try_cast({t} AS BIGINT) "
-            f"WHEN {t} RLIKE '{HEX_PATTERN}' THEN try_cast(conv(substring({t}, 3), 16, 10) AS BIGINT) END"
-        )
-    else:
-        value = f"CASE WHEN {t} RLIKE '{DECIMAL_PATTERN}' THEN try_cast({t} AS DOUBLE) END"
-    return f"CASE WHEN {present} THEN {value} END", present
+def _field_values_sql(fields: Sequence[ManifestField]) -> str:
+    """SQL text typing every field of ``_parts`` in one pass.
+
+    One ``transform`` over the split fields gives, per position, the value read as a
+    bigint or a double (whichever the manifest asks for) and whether a present numeric
+    field failed to parse. A single lambda keeps the generated code small however many
+    fields the manifest has.
+    """
+    kinds = "array(" + ", ".join(sql_string(f.column_type) for f in fields) + ")"
+    t = "trim(x)"
+    present = f"(x IS NOT NULL AND {t} <> '' AND {t} <> '-')"
+    as_bigint = (
+        f"CASE WHEN {t} RLIKE '{INTEGER_PATTERN}' THEN try_cast({t} AS BIGINT) "
+        f"WHEN {t} RLIKE '{HEX_PATTERN}' THEN try_cast(conv(substring({t}, 3), 16, 10) AS BIGINT) END"
+    )
+    as_double = f"CASE WHEN {t} RLIKE '{DECIMAL_PATTERN}' THEN try_cast({t} AS DOUBLE) END"
+    kind = f"try_element_at({kinds}, i + 1)"
+    return (
+        "transform(_parts, (x, i) -> named_struct("
+        f"'b', CASE WHEN {kind} = 'bigint' AND {present} THEN {as_bigint} END, "
+        f"'d', CASE WHEN {kind} = 'double' AND {present} THEN {as_double} END, "
+        f"'p', {kind} <> 'string' AND {present}))"
+    )
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[ManifestField]) -> DataFrame:
@@ -114,27 +122,28 @@ def parse_lines(lines: DataFrame, fields: Sequence[ManifestField]) -> DataFrame:
     staged = lines.select(
         "shard", "line_no", "line", strip_line("line").alias("_text")
     ).withColumn("_parts", F.split("_text", ",", -1))
-    typed, bad = [], []
-    for i, f in enumerate(fields, start=1):
-        value, present = _field_sql(i, f.column_type)
-        typed.append(f"{value} AS {quote(f.name)}")
-        if present is not None:
-            bad.append(f"({present} AND {quote(f.name)} IS NULL)")
-    parsed = staged.selectExpr("shard", "line_no", "line", "_text", "_parts", *typed)
+    valued = staged.selectExpr("*", f"{_field_values_sql(fields)} AS _values")
     outcome = (
         "CASE WHEN _text = '' THEN 'empty' "
         f"WHEN _text = {header} THEN 'header' "
         f"WHEN size(_parts) <> {n} THEN 'field_count' "
-        f"WHEN {' OR '.join(bad) or 'false'} THEN 'bad_number' "
+        "WHEN exists(_values, v -> v.p AND v.b IS NULL AND v.d IS NULL) THEN 'bad_number' "
         "ELSE 'ok' END"
     )
-    classified = parsed.selectExpr("*", f"{outcome} AS outcome")
+    classified = valued.selectExpr("*", f"{outcome} AS outcome")
+    typed = []
+    for i, f in enumerate(fields):
+        if f.column_type == "string":
+            value = f"CASE WHEN try_element_at(_parts, {i + 1}) <> '' THEN try_element_at(_parts, {i + 1}) END"
+        else:
+            value = f"try_element_at(_values, {i + 1}).{'b' if f.column_type == 'bigint' else 'd'}"
+        typed.append(f"CASE WHEN outcome = 'ok' THEN {value} END AS {quote(f.name)}")
     return classified.selectExpr(
         "shard",
         "line_no",
         "outcome",
         "CASE WHEN outcome IN ('field_count', 'bad_number') THEN line END AS line",
-        *[f"CASE WHEN outcome = 'ok' THEN {quote(f.name)} END AS {quote(f.name)}" for f in fields],
+        *typed,
     )
 
 
