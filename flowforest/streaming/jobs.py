@@ -20,7 +20,10 @@ from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Row
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from flowforest.operators.model import score
 from flowforest.operators.prepare import complete_condition, content_columns, round_features
@@ -229,6 +232,12 @@ def read_first_arrivals(spark: SparkSession, output_path: str, columns: Sequence
 
 _CELLS = {(1.0, 1.0): "tp", (0.0, 0.0): "tn", (0.0, 1.0): "fp", (1.0, 0.0): "fn"}
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_VERDICT_STATE = StructType([
+    StructField("t", LongType()), StructField("verdict_id", LongType()), StructField("cell", StringType()),
+])
+_DELTA_SCHEMA = "run_id long, cell string, delta long"
+
 
 def _cell(label, prediction) -> str | None:
     if label is None or prediction is None or pd.isna(label) or pd.isna(prediction):
@@ -236,34 +245,50 @@ def _cell(label, prediction) -> str | None:
     return _CELLS.get((float(label), float(prediction)))
 
 
+def _advance(state, latest) -> tuple[tuple | None, list[tuple[str, int]]]:
+    """One (run, flow)'s transition: the new state and the cell changes it causes.
+
+    ``state`` is the stored (t, verdict_id, cell) or None; ``latest`` is the batch's newest
+    ((t, verdict_id), label, prediction). A batch verdict older than the stored one changes
+    nothing; a newer one retracts the old cell and adds its own.
+    """
+    (t, vid), label, prediction = latest
+    new_cell = _cell(label, prediction)
+    old_cell = None
+    if state is not None:
+        if (state[0], state[1]) >= (t, vid):
+            return None, []
+        old_cell = state[2]
+    changes = []
+    if old_cell != new_cell:
+        if old_cell is not None:
+            changes.append((old_cell, -1))
+        if new_cell is not None:
+            changes.append((new_cell, 1))
+    return (t, vid, new_cell), changes
+
+
+def _newest(rows) -> tuple | None:
+    best = None
+    for t, vid, label, prediction in rows:
+        cand = (int(t), int(vid))
+        if best is None or cand > best[0]:
+            best = (cand, label, prediction)
+    return best
+
+
 def _latest_verdict_delta(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep a (run, flow)'s latest verdict; emit -1 for the cell it leaves and +1 for the new one."""
+    """Pandas form of :func:`_advance` for ``applyInPandasWithState``."""
     best = None
     for pdf in batches:
-        t = pdf["_t"].to_numpy()
-        vid = pdf["verdict_id"].to_numpy()
-        for j in range(len(t)):
-            cand = (int(t[j]), int(vid[j]))
-            if best is None or cand > best[0]:
-                best = (cand, pdf["Label"].iat[j], pdf["prediction"].iat[j])
+        b = _newest(zip(pdf["_t"], pdf["verdict_id"], pdf["Label"], pdf["prediction"]))
+        if b is not None and (best is None or b[0] > best[0]):
+            best = b
     if best is None:
         return
-    (t_new, vid_new), label, prediction = best
-    new_cell = _cell(label, prediction)
-    old_cell = None
-    if state.exists:
-        old_t, old_vid, old = state.get
-        if (old_t, old_vid) >= (t_new, vid_new):
-            return
-        old_cell = old
-    state.update((t_new, vid_new, new_cell))
-    if old_cell == new_cell:
-        return
-    changes = []
-    if old_cell is not None:
-        changes.append((old_cell, -1))
-    if new_cell is not None:
-        changes.append((new_cell, 1))
+    new_state, changes = _advance(state.get if state.exists else None, best)
+    if new_state is not None:
+        state.update(new_state)
     if changes:
         yield pd.DataFrame({
             "run_id": [int(key[0])] * len(changes),
@@ -272,6 +297,32 @@ def _latest_verdict_delta(key, batches: Iterator[pd.DataFrame], state) -> Iterat
         })
 
 
+class LatestVerdictProcessor(StatefulProcessor):
+    """Row form of :func:`_advance` for ``transformWithState`` (RocksDB state store)."""
+
+    def init(self, handle) -> None:
+        self.latest = handle.getValueState("latest", _VERDICT_STATE)
+
+    def handleInputRows(self, key, rows, timerValues):
+        best = _newest((r["_t"], r["verdict_id"], r["Label"], r["prediction"]) for r in rows)
+        if best is None:
+            return
+        stored = tuple(self.latest.get()) if self.latest.exists() else None
+        new_state, changes = _advance(stored, best)
+        if new_state is not None:
+            self.latest.update(new_state)
+        for cell, delta in changes:
+            yield Row(run_id=int(key[0]), cell=cell, delta=delta)
+
+    def close(self) -> None:
+        pass
+
+
+def _uses_rocksdb(spark: SparkSession) -> bool:
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") or ""
+    return provider.endswith("RocksDBStateStoreProvider")
+
+
 def confusion_count_stream(
     verdicts: DataFrame,
     deltas_path: str,
@@ -282,20 +333,26 @@ def confusion_count_stream(
     """Maintain tp, tn, fp, fn per run over each (run, flow)'s latest evaluated verdict.
 
     The state per (run, flow) holds its current verdict; a newer verdict retracts the old
-    cell and adds the new one. Each micro-batch stores its summed deltas under its batch
-    id (a replay replaces them) and rewrites the small per-run counts table.
+    cell and adds the new one. With the RocksDB state store (recommended on a cluster) the
+    state lives in ``transformWithState``; otherwise in ``applyInPandasWithState``. Each
+    micro-batch stores its summed deltas under its batch id (a replay replaces them) and
+    rewrites the small per-run counts table.
     """
     keyed = verdicts.select(
         "run_id", "flow_id", "verdict_id", F.unix_micros("scored_at").alias("_t"),
         "prediction", "Label",
     )
-    deltas = keyed.groupBy("run_id", "flow_id").applyInPandasWithState(
-        _latest_verdict_delta,
-        outputStructType="run_id long, cell string, delta long",
-        stateStructType="t long, verdict_id long, cell string",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    grouped = keyed.groupBy("run_id", "flow_id")
+    if _uses_rocksdb(verdicts.sparkSession):
+        deltas = grouped.transformWithState(LatestVerdictProcessor(), _DELTA_SCHEMA, "Append", "None")
+    else:
+        deltas = grouped.applyInPandasWithState(
+            _latest_verdict_delta,
+            outputStructType=_DELTA_SCHEMA,
+            stateStructType=_VERDICT_STATE,
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -48,7 +48,19 @@ def test_dedup_stream_keeps_first_arrival_across_restarts(spark, tmp_dir):
     assert nan_row.dur != nan_row.dur
 
 
-def test_confusion_stream_retracts_rescored_verdicts(spark, tmp_dir):
+@pytest.mark.parametrize("store", ["default", "rocksdb"])
+def test_confusion_stream_retracts_rescored_verdicts(spark, tmp_dir, store):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    if store == "rocksdb":
+        spark.conf.set(key, sj.ROCKSDB_PROVIDER)
+    try:
+        _confusion_stream_scenario(spark, tmp_dir)
+    finally:
+        spark.conf.set(key, before)
+
+
+def _confusion_stream_scenario(spark, tmp_dir):
     t0 = dt.datetime(2026, 3, 4, tzinfo=dt.timezone.utc)
     schema = ("verdict_id bigint, run_id bigint, flow_id bigint, scored_at timestamp, prediction double, "
               "Label double, probability array<double>, rawPrediction array<double>")
