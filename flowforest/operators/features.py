@@ -182,26 +182,24 @@ def unseen_category_rate(
 ) -> DataFrame:
     """Per categorical column: test rows whose text never occurs in a training row.
 
-    Distinct training texts are joined to the test rows by a left anti join, which Spark
-    plans as a hash or sort-merge join depending on their size.
+    One scan unpivots the categorical columns, one partially aggregated count per (column,
+    text) puts train and test counts side by side, and a small aggregation per column
+    adds them up; texts with no training row are the unseen ones.
     """
-    test = prepared_split.where(F.col(split_col) == "test")
-    train = prepared_split.where(F.col(split_col) == "train")
-    out = None
-    for col in categorical:
-        seen = train.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-        t = test.select(F.col(col).alias("_v"))
-        unseen = t.join(seen, t["_v"].eqNullSafe(seen["_v"]), "left_anti")
-        test_rows = t.select(F.count(F.lit(1))).scalar()
-        row = unseen.agg(
-            F.count(F.lit(1)).alias("unseen_rows"),
-            F.count_distinct("_v").alias("unseen_values"),
-        ).select(
-            F.lit(col).alias("column"),
-            test_rows.alias("test_rows"),
-            "unseen_rows",
-            "unseen_values",
-            F.when(test_rows > 0, F.col("unseen_rows") / test_rows).alias("share"),
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
+    long = prepared_split.select(split_col, *categorical).unpivot(
+        [split_col], list(categorical), "column", "value"
+    )
+    per_value = long.groupBy("column", "value").agg(
+        F.count_if(F.col(split_col) == "test").alias("test"),
+        F.count_if(F.col(split_col) == "train").alias("train"),
+    )
+    unseen = (F.col("train") == 0) & (F.col("test") > 0)
+    per_column = per_value.groupBy("column").agg(
+        F.sum("test").cast("bigint").alias("test_rows"),
+        F.sum(F.when(unseen, F.col("test")).otherwise(0)).cast("bigint").alias("unseen_rows"),
+        F.count_if(unseen).alias("unseen_values"),
+    )
+    return per_column.select(
+        "column", "test_rows", "unseen_rows", "unseen_values",
+        F.when(F.col("test_rows") > 0, F.col("unseen_rows") / F.col("test_rows")).alias("share"),
+    )
