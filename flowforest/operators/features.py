@@ -63,12 +63,10 @@ def category_index_table(
         for i, value in enumerate(values)
     ]
     index = spark.createDataFrame(labels, "column string, value string, idx double")
-    counts = None
-    for col in categorical:
-        c = train.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(
-            F.count(F.lit(1)).alias("rows")
-        ).withColumn("column", F.lit(col))
-        counts = c if counts is None else counts.unionByName(c)
+    long = train.select(*categorical).unpivot([], list(categorical), "column", "value")
+    counts = long.where(F.col("value").isNotNull()).groupBy("column", "value").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
     return counts.join(F.broadcast(index), ["column", "value"]).select(
         "column", "value", "rows", "idx"
     )

@@ -54,13 +54,15 @@ def class_counts(df: DataFrame, label: str = LABEL) -> DataFrame:
 def class_weights(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Balanced weights ``N / (K * n_c)``: every class then weighs N / K in total.
 
-    N and K are scalar subqueries over the class table, so the result stays lazy and
-    needs neither a join nor a single-task window.
+    The class table (one row per class, checked to be small) is counted in one pass and
+    collected; N and K follow from it without another pass over the rows.
     """
-    counts = class_counts(df, label)
-    total = counts.select(F.sum("rows")).scalar()
-    classes = counts.select(F.count(F.lit(1))).scalar()
-    return counts.withColumn("weight", total / (classes * F.col("rows")))
+    weights = collect_class_weights(df, label)
+    rows = [
+        (None if c is None else float(c), int(n), float(w))
+        for c, (n, w) in sorted(weights.items(), key=lambda kv: (kv[0] is None, kv[0] or 0.0))
+    ]
+    return df.sparkSession.createDataFrame(rows, f"{label} double, rows bigint, weight double")
 
 
 def collect_class_weights(df: DataFrame, label: str = LABEL) -> dict[float, tuple[int, float]]:
