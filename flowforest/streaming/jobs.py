@@ -104,7 +104,10 @@ def window_partials(batch: DataFrame, window: str = "5 minutes") -> DataFrame:
         F.count(F.lit(1)).alias("flows"),
         F.count_if(F.col("label") == 1).alias("attacks"),
         F.count_if(F.col("label").isNull()).alias("unlabelled"),
-    ).withColumn("window_day", F.to_date(F.col("window_start")))
+    ).withColumn(
+        # Days since 1970 (UTC), independent of the session time zone.
+        "window_day", F.floor(F.unix_seconds("window_start") / 86400).cast("bigint")
+    )
 
 
 def window_counts(partials: DataFrame) -> DataFrame:
