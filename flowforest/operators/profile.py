@@ -117,6 +117,30 @@ def approx_feature_quantiles(
     return long.select("feature", F.inline(pairs))
 
 
+def feature_drift_by_day(prepared: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+    """Per numeric feature and UTC day of flow start: rows, mean, sample stddev, min and max.
+
+    Comparing days shows whether scored traffic drifts away from the days a model was
+    trained on. One aggregation per day over all features, then an unpivot.
+    """
+    timed = prepared.where(F.col("stime").isNotNull())
+    day = F.floor(F.col("stime") / 86400).cast("int")
+    aggs = [
+        F.struct(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg(c).alias("mean"),
+            F.stddev_samp(c).alias("stddev"),
+            F.min(c).alias("min"),
+            F.max(c).alias("max"),
+        ).alias(c)
+        for c in features
+    ]
+    per_day = timed.groupBy(day.alias("_day")).agg(*aggs)
+    return _unpivot_structs(per_day, ["_day"], features).select(
+        "feature", F.date_from_unix_date("_day").alias("day"), "rows", "mean", "stddev", "min", "max"
+    )
+
+
 def flow_time_anomalies(flows: DataFrame) -> DataFrame:
     """One row per flow and time problem: missing time, end before start, loaded before end."""
     stime, ltime = F.col("stime"), F.col("ltime")

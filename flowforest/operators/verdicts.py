@@ -66,6 +66,29 @@ def outcome_rows(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def verdict_latency_profile(verdicts: DataFrame, flows: DataFrame) -> DataFrame:
+    """Per run: scored flows and the seconds from a flow's load to its first and latest verdict.
+
+    Verdicts are reduced per (run, flow) to their first and last scoring time on the flow-id
+    partitioning they are joined on; verdicts of unknown flows are left out.
+    """
+    per_pair = verdicts.repartition("flow_id").groupBy("run_id", "flow_id").agg(
+        F.min("scored_at").alias("_first"), F.max("scored_at").alias("_last")
+    )
+    joined = per_pair.join(flows.select("flow_id", "loaded_at"), "flow_id")
+    loaded = F.unix_micros("loaded_at")
+    first = (F.unix_micros("_first") - loaded) / F.lit(1e6)
+    last = (F.unix_micros("_last") - loaded) / F.lit(1e6)
+    return joined.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("flows"),
+        F.avg(first).alias("mean_first_seconds"),
+        F.max(first).alias("max_first_seconds"),
+        F.avg(last).alias("mean_latest_seconds"),
+        F.max(last).alias("max_latest_seconds"),
+        F.count_if(first < 0).alias("scored_before_load"),
+    )
+
+
 def trace_verdicts(verdicts: DataFrame, flows: DataFrame) -> DataFrame:
     """Every verdict, repeats included, with the host, protocol and time of its flow."""
     f = flows.select(

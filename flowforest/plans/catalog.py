@@ -360,6 +360,11 @@ def label_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.label_consistency_check(_flows(spark, tables_dir))
 
 
+def feature_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per numeric feature and UTC day of flow start, the prepared flows' distribution."""
+    return prof.feature_drift_by_day(prep.prepare_flows(_flows(spark, tables_dir)))
+
+
 def flow_time_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flows with missing or impossible start, end or load times."""
     return prof.flow_time_anomalies(_flows(spark, tables_dir))
@@ -421,6 +426,11 @@ def trace_verdicts_to_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verd.trace_verdicts(_verdicts(spark, tables_dir), _flows(spark, tables_dir))
 
 
+def verdict_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, how long after loading flows were first and last scored."""
+    return verd.verdict_latency_profile(_verdicts(spark, tables_dir), _flows(spark, tables_dir))
+
+
 def outcome_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evaluated verdicts tagged TP, TN, FP or FN."""
     return verd.outcome_rows(_verdicts(spark, tables_dir))
