@@ -166,7 +166,9 @@ def fit_ranked_forests(
     return ForestRun(data, indexer, model_all, importances, top, model_top)
 
 
-# Fitted runs shared by the reports of one session, keyed by application, input and settings.
+# Training tables and fitted runs shared by the reports of one session, keyed by
+# application, input and settings.
+_TABLES: dict[tuple, TrainingTable] = {}
 _FITTED: dict[tuple, ForestRun] = {}
 
 
@@ -179,7 +181,10 @@ def fitted_run(
     cache_key = (spark.sparkContext.applicationId, key, clean, weighted, top_k, seed)
     run = _FITTED.get(cache_key)
     if run is None:
-        data = training_table(flows, clean=clean)
+        table_key = (spark.sparkContext.applicationId, key, clean)
+        data = _TABLES.get(table_key)
+        if data is None:
+            data = _TABLES[table_key] = training_table(flows, clean=clean)
         run = fit_ranked_forests(data, weighted=weighted, top_k=top_k, seed=seed)
         _FITTED[cache_key] = run
     return run
