@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from flowforest.functions import quote, read_number_sql, round_half_up_sql
 from flowforest.schema import (
@@ -25,14 +26,19 @@ from flowforest.schema import (
 
 
 def _replace_numeric(df: DataFrame, features: Sequence[str], decimals: int | None) -> DataFrame:
-    """Select every column, numeric features read as numbers (and rounded), in one projection."""
+    """Select every column, numeric features read as numbers (and rounded), in one projection.
+
+    Values read from integer columns are whole numbers, which rounding leaves unchanged, so
+    only features stored as fractional numbers or text are rounded (exact decimal rounding
+    is the costly part of cleaning).
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
     wanted = set(features)
     exprs = []
     for c in df.columns:
         if c in wanted:
             e = read_number_sql(c, types[c])
-            if decimals is not None:
+            if decimals is not None and not isinstance(types[c], IntegralType):
                 e = round_half_up_sql(e, decimals)
             exprs.append(f"{e} AS {quote(c)}")
         else:
@@ -159,7 +165,12 @@ def near_duplicate_groups(flows: DataFrame, decimals: int = ROUND_DECIMALS) -> D
     """
     complete = drop_incomplete(flows)
     content = content_columns(complete)
-    rounded = {c: F.expr(round_half_up_sql(quote(c), decimals)) for c in NUMERIC_FEATURES}
+    integral = {f.name for f in flows.schema.fields if isinstance(f.dataType, IntegralType)}
+    rounded = {
+        c: F.expr(round_half_up_sql(quote(c), decimals))
+        for c in NUMERIC_FEATURES
+        if c not in integral
+    }
     raw_groups = complete.groupBy(*content).agg(
         F.min(FLOW_ID).alias(FLOW_ID), F.count(F.lit(1)).alias("rows")
     )
