@@ -578,5 +578,5 @@ def stream_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = scratch_path(spark, "confusion_stream")
     verdicts = read_stream(spark, _table_path(tables_dir, "verdicts"), _verdicts(spark, tables_dir).schema)
     _run_twice(lambda: sj.confusion_count_stream(
-        verdicts, f"{base}/deltas", f"{base}/counts", f"{base}/checkpoint"))
+        verdicts, f"{base}/totals", f"{base}/counts", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/counts").select("run_id", "tp", "tn", "fp", "fn", "n")

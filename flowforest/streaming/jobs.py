@@ -21,6 +21,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Row
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -326,9 +327,22 @@ def _uses_rocksdb(spark: SparkSession) -> bool:
     return provider.endswith("RocksDBStateStoreProvider")
 
 
+def _previous_totals(spark: SparkSession, totals_path: str, batch_id: int) -> DataFrame | None:
+    """The running totals written by the latest micro-batch before ``batch_id``, if any."""
+    try:
+        stored = spark.read.parquet(totals_path)
+    except AnalysisException:
+        return None
+    before = stored.where(F.col("batch_id") < batch_id)
+    previous = before.agg(F.max("batch_id")).first()[0]
+    if previous is None:
+        return None
+    return before.where(F.col("batch_id") == previous).drop("batch_id")
+
+
 def confusion_count_stream(
     verdicts: DataFrame,
-    deltas_path: str,
+    totals_path: str,
     counts_path: str,
     checkpoint_path: str,
     trigger: dict | None = None,
@@ -338,8 +352,10 @@ def confusion_count_stream(
     The state per (run, flow) holds its current verdict; a newer verdict retracts the old
     cell and adds the new one. With the RocksDB state store (recommended on a cluster) the
     state lives in ``transformWithState``; otherwise in ``applyInPandasWithState``. Each
-    micro-batch stores its summed deltas under its batch id (a replay replaces them) and
-    rewrites the small per-run counts table.
+    micro-batch adds its summed changes to the running totals of the previous micro-batch
+    and stores the result under its own batch id, so a replay rebuilds the same version and
+    a batch reads a few rows, not the whole history; the small per-run counts table is then
+    rewritten from the newest version.
     """
     keyed = verdicts.select(
         "run_id", "flow_id", "verdict_id", F.unix_micros("scored_at").alias("_t"),
@@ -359,17 +375,21 @@ def confusion_count_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        summed = batch.groupBy("run_id", "cell").agg(F.sum("delta").alias("delta"))
-        summed.write.mode("overwrite").parquet(f"{deltas_path}/batch_id={batch_id}")
-        counts = confusion_totals(spark.read.parquet(deltas_path))
-        counts.write.mode("overwrite").parquet(counts_path)
+        changes = batch.select("run_id", "cell", "delta")
+        previous = _previous_totals(spark, totals_path, batch_id)
+        if previous is not None:
+            changes = changes.unionByName(previous)
+        totals = changes.groupBy("run_id", "cell").agg(F.sum("delta").cast("bigint").alias("delta"))
+        version = f"{totals_path}/batch_id={batch_id}"
+        totals.write.mode("overwrite").parquet(version)
+        confusion_totals(spark.read.parquet(version)).write.mode("overwrite").parquet(counts_path)
 
     writer = deltas.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     return _start(writer, trigger)
 
 
 def confusion_totals(deltas: DataFrame) -> DataFrame:
-    """Per-run confusion counts from stored deltas; runs with nothing evaluated are absent."""
+    """Per-run confusion counts from (run_id, cell, delta) rows; runs with nothing evaluated are absent."""
     per_run = deltas.groupBy("run_id").agg(
         *[F.coalesce(F.sum(F.when(F.col("cell") == c, F.col("delta"))), F.lit(0)).cast("bigint").alias(c)
           for c in ("tp", "tn", "fp", "fn")]
