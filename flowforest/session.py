@@ -1,7 +1,8 @@
 """Session-level helpers: shared scratch space and lineage cuts.
 
-Long jobs cut their lineage by checkpointing to the shared folder the cluster names in
-``spark.checkpoint.dir``, so that a lost executor costs one stage, not the whole job.
+Long jobs cut their lineage by writing intermediate tables to the shared folder the cluster
+names in ``spark.checkpoint.dir``, so that a lost executor costs one stage, not the whole job;
+reports that write outputs put them in new folders there too.
 """
 
 from __future__ import annotations
