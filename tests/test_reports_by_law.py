@@ -141,3 +141,37 @@ def test_stream_scores_equal_batch_scores(spark, tables):
     joined = streamed.alias("s").join(batch.alias("b"), "flow_id")
     assert joined.where(F.col("s.prediction") != F.col("b.prediction")).count() == 0
     assert joined.count() == batch.count()
+
+
+def test_full_job_reports_every_step(spark, tables, tmp_dir):
+    import glob
+
+    from flowforest.plans import jobs
+
+    flows = spark.read.parquet(os.path.join(tables, "flow_records.parquet"))
+    paths = dict(collection_path=f"{tmp_dir}/c", csv_path=f"{tmp_dir}/csv", single_csv=True, model_path=f"{tmp_dir}/m")
+    jobs.full_job(flows, **paths, cache_key=tables)
+    result = jobs.full_job(flows, **paths, cache_key=tables)
+    preds = result.predictions.collect()
+    counts = result.counts
+    assert counts["complete"] >= counts["rows"] == counts["train_rows"] + counts["test_rows"]
+    assert len(preds) == counts["test_rows"]
+    weights = result.class_weights.collect()
+    assert {r.label for r in weights} == {0.0, 1.0}
+    for r in weights:
+        assert r.rows * r.weight == pytest.approx(counts["rows"] / 2)
+    ranking = result.ranking.orderBy("rank").collect()
+    assert [r.rank for r in ranking] == list(range(1, 21))
+    assert all(a.importance >= b.importance for a, b in zip(ranking, ranking[1:]))
+    metrics = {(r.metric, r["class"]): r.value for r in result.metrics.collect()}
+    correct = sum(1 for r in preds if r.prediction == r.label)
+    assert metrics[("accuracy", "all")] == pytest.approx(correct / len(preds))
+    assert metrics[("tp", "all")] + metrics[("tn", "all")] == correct
+    per_class = result.per_class.first()
+    assert per_class.recall_1 == pytest.approx(metrics[("recall", "1")])
+    parts = glob.glob(f"{tmp_dir}/csv/part-*.csv")
+    assert len(parts) == 1
+    lines = open(parts[0]).read().splitlines()
+    assert lines[0] == "prediction,label,features_str,probability_str,rawPrediction_str"
+    assert len(lines) == len(preds) + 1
+    assert glob.glob(f"{tmp_dir}/m/stages/*")
