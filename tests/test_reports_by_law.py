@@ -175,3 +175,18 @@ def test_full_job_reports_every_step(spark, tables, tmp_dir):
     assert lines[0] == "prediction,label,features_str,probability_str,rawPrediction_str"
     assert len(lines) == len(preds) + 1
     assert glob.glob(f"{tmp_dir}/m/stages/*")
+
+
+def test_baseline_job_reports_f1_and_accuracy(spark, tables, tmp_dir):
+    from flowforest.plans import jobs
+
+    flows = spark.read.parquet(os.path.join(tables, "flow_records.parquet"))
+    for _ in range(2):
+        result = jobs.baseline_job(flows, collection_path=f"{tmp_dir}/c", cache_key=tables)
+    preds = result.predictions.collect()
+    assert len(preds) == result.counts["test_rows"]
+    m = result.metrics.first()
+    correct = sum(1 for r in preds if r.prediction == r.label)
+    assert m.accuracy == pytest.approx(correct / len(preds))
+    assert 0.0 <= m.weighted_f1 <= 1.0
+    assert spark.read.parquet(f"{tmp_dir}/c").count() == len(preds)
