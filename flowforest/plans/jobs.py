@@ -198,7 +198,16 @@ def ranking_table(spark: SparkSession, run: ForestRun, k: int | None = None) ->
 
 @dataclass
 class JobResult:
-    """What a job returns: stored predictions and the tables it reports."""
+    """What a job returns: stored predictions and the tables it reports.
+
+    ``predictions``: the written prediction collection, read back. ``metrics``: the full
+    job's evaluation in long form (metric, class, value), the baseline job's weighted F1
+    and accuracy. ``counts``: rows after cleaning (``complete``), after deduplication
+    (``rows``), per class and per split. ``class_weights``: label, rows, weight.
+    ``ranking``: the kept features with importance and rank. ``per_class``: confusion
+    counts with per-class and weighted metrics in one row. ``run``: the fitted models.
+    ``paths``: where the collection, CSV export and model were written.
+    """
 
     predictions: DataFrame
     metrics: DataFrame
