@@ -9,7 +9,6 @@ words, names the few windows that can end here, and these are compared word by w
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,11 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowforest.llm.text import parts
+from flowforest.llm.words import WORDS
 from flowforest.session import cut_lineage
 
 WINDOW_WORDS = 13
-#: Words over the UTF-8 bytes of a text whose A-Z are in lower case.
-WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
 #: Benchmark text held by a task at a time; a larger benchmark is searched block by block.
 BLOCK_CHARS = 32 << 20
 FOUND = "struct<n_words: long, hits: array<struct<start: int, end: int>>, items: array<string>>"

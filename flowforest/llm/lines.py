@@ -62,7 +62,7 @@ def kept_lines(
     in_document = Window.partitionBy("h1", "h2", "id").orderBy("version", "line")
     ranged = cut_lineage(lines.withColumn("first", F.row_number().over(in_document) == 1), "lines")
     repeated = ranged.where("first").groupBy("h1", "h2").agg(F.count("*").alias("documents"), F.max("id").alias("keeper"))
-    repeated = repeated.where(F.col("documents") >= min_documents).select("h1", "h2", "keeper")
+    repeated = cut_lineage(repeated.where(F.col("documents") >= min_documents).drop("documents"), "repeated")
     dropped = ranged.join(repeated, ["h1", "h2"]).where("id < keeper")
     dropped = dropped.groupBy("id", "version").agg(F.sort_array(F.collect_set("line")).alias("dropped"))
     return dropped.select("id", "version", F.size("dropped").alias("n_dropped"), runs_between("dropped").alias("kept"))

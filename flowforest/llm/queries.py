@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowforest.llm import decontamination, languages, lines
+from flowforest.llm import decontamination, languages, lines, near_duplicates, nearest, passages
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -46,3 +46,19 @@ def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its lines, those dropped as repeated elsewhere, and a digest of the rest."""
     docs = lines.deduplicate_lines(read(spark, folder, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_classes(read(spark, folder, "documents"))
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that stand in several documents, and which copies to remove."""
+    return passages.repeated_passages(read(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one by quantised inner product."""
+    vectors = read(spark, folder, "embeddings")
+    return nearest.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
