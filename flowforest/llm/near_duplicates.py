@@ -23,7 +23,9 @@ from flowforest.session import cut_lineage
 SIMILARITY = 0.8
 SAMPLES = 24
 SAMPLE_SHINGLES = 3
-#: Members of a bucket that all others are compared with after the first round.
+#: Equal samples that make two documents candidates; similar ones have about half of all equal.
+SHARED_SAMPLES = 2
+#: Classes of a bucket that all others meet in each round after the first.
 HUBS = 32
 FACTORS = multipliers(SAMPLES, seed=5)
 
@@ -129,10 +131,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     (``doc_id``, ``class_id``) for each distinct id. Rows sharing an id are versions of one
     document. Rows with a null id take no part; null texts stand alone.
 
-    Equal texts are compared once. In a bucket of equal samples, all texts are first aligned
-    with the one of smallest id; what stays unlinked meets up to ``HUBS`` others each round,
-    one text for each class found so far, until every bucket is used up. So a large family of
-    copies costs one alignment for each member and bucket, never one for each pair.
+    Equal texts are compared once. Every text is first aligned with one earlier text, the one
+    it shares most samples with. Classes that still meet in a bucket are then compared through
+    one text each, ``HUBS`` of them with all others a round, until every bucket is used up. So a
+    large family of copies costs about one alignment for each member, never one for each pair.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     digest = [F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2")]
@@ -143,19 +145,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     copies = sketches.join(originals, ["h1", "h2"])
     links = cut_lineage(copies.where("doc_id <> original").select(F.col("original").alias("a"), F.col("doc_id").alias("b")))
     buckets = copies.where("doc_id = original").select("doc_id", F.explode(F.array_distinct("keys")).alias("bucket"))
-    buckets = buckets.distinct()
+    buckets = shared(buckets.distinct().withColumn("class_id", F.col("doc_id")))
 
     found, hubs = None, 1
-    while not (buckets := shared(buckets)).isEmpty():
-        ranked = buckets.withColumn(
-            "place", F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))
-        )
-        leading = cut_lineage(ranked.where(F.col("place") <= hubs).select("bucket", F.col("doc_id").alias("a")), "hubs")
-        pairs = buckets.join(leading, "bucket").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    while not buckets.isEmpty():
+        pairs, buckets = candidates(buckets, hubs)
         new = cut_lineage(aligned(pairs, known, similarity), "aligned")
         found = new if found is None else found.union(new)
-        labels = connected_components(found)
-        buckets = unmet(buckets, leading, labels)
+        buckets = shared(by_class(buckets, connected_components(found)))
         hubs = HUBS
     labels = connected_components(links if found is None else links.union(found))
     ids = docs.select("doc_id").distinct()
@@ -164,18 +161,34 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
 
 def shared(buckets: DataFrame) -> DataFrame:
-    """Rows of the buckets that hold two documents or more."""
+    """Rows of the buckets that hold two classes or more."""
     several = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     return cut_lineage(buckets.join(several, "bucket"), "buckets")
 
 
-def unmet(buckets: DataFrame, leading: DataFrame, labels: DataFrame) -> DataFrame:
-    """One document for each bucket and class that none of the bucket's leading ones is in."""
+def by_class(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """One document for each bucket and class, after ``labels`` have joined classes."""
+    joined = buckets.drop("class_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    classes = joined.groupBy("bucket", F.coalesce("component", "doc_id").alias("class_id"))
+    return classes.agg(F.min("doc_id").alias("doc_id"))
 
-    def classes(rows: DataFrame) -> DataFrame:
-        joined = rows.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        return joined.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("class_id"))
 
-    met = classes(leading.withColumnRenamed("a", "doc_id")).select("bucket", "class_id").distinct()
-    left = classes(buckets).groupBy("bucket", "class_id").agg(F.min("doc_id").alias("doc_id"))
-    return left.join(met, ["bucket", "class_id"], "left_anti").select("doc_id", "bucket")
+def candidates(buckets: DataFrame, hubs: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of documents to align this round, and the rows that stay for the next.
+
+    Every row of a bucket meets the ``hubs`` first classes there. Classes that meet in
+    ``SHARED_SAMPLES`` buckets are candidates, through one document of each. With a single hub,
+    a document is aligned only with the hub it meets most often, and all rows stay.
+    """
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("class_id"))
+    ranked = buckets.withColumn("place", place)
+    first = ranked.where(F.col("place") <= hubs)
+    first = cut_lineage(first.select("bucket", F.col("class_id").alias("hub"), F.col("doc_id").alias("a")), "hubs")
+    met = buckets.join(first, "bucket").where("hub < class_id").groupBy("hub", "class_id")
+    met = met.agg(F.count("*").alias("n"), F.min("a").alias("a"), F.min("doc_id").alias("b"))
+    met = met.where(F.col("n") >= SHARED_SAMPLES)
+    if hubs == 1:
+        best = met.groupBy("b").agg(F.max(F.struct("n", (-F.col("a")).alias("earlier"))).alias("best"))
+        return best.select((-F.col("best.earlier")).alias("a"), "b"), buckets
+    taken = first.select("bucket", F.col("hub").alias("class_id"))
+    return met.select("a", "b"), buckets.join(taken, ["bucket", "class_id"], "left_anti")

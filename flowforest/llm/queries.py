@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowforest.llm import decontamination, languages, lines, near_duplicates, nearest, passages
+from flowforest.llm import decontamination, languages, lines, near_duplicates, nearest, passages, quality, segmentations, toxicity
+from flowforest.llm.vocabulary import read_vocabulary
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -62,3 +63,34 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one by quantised inner product."""
     vectors = read(spark, folder, "embeddings")
     return nearest.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, as the labels mark it."""
+    docs = read(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs, read(spark, folder, "labels").where(fold(3) != 1))
+    rated = docs.select("doc_id", (fold(3) == 1).alias("held_out"), toxicity.toxicity_of(F.col("text"), model).alias("found"))
+    flagged = (F.col("found.score") >= 0.7).cast("int").alias("predicted")
+    return rated.select("doc_id", "held_out", "found.score", flagged, "found.passages")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, as the labels mark it."""
+    docs = read(spark, folder, "documents")
+    model = quality.fit_quality(docs, read(spark, folder, "labels").where(fold(5) != 0))
+    rated = docs.select("doc_id", (fold(5) == 0).alias("held_out"), quality.quality_of(F.col("text"), model).alias("score"))
+    return rated.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
+
+
+def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two sampled encodings of every document, and whether the first decodes to its text."""
+    return segmented(read(spark, folder, "documents"))
+
+
+def segmented(docs: DataFrame) -> DataFrame:
+    """``doc_id``, sampled encodings and a round-trip check of documents."""
+    vocabulary = read_vocabulary()
+    samples = segmentations.encode(F.col("text"), F.xxhash64("doc_id"), vocabulary)
+    encoded = docs.select("doc_id", "text", samples.alias("samples"))
+    decoded = segmentations.decode(F.col("samples")[0]["tokens"], vocabulary)
+    return encoded.select("doc_id", "samples", decoded.eqNullSafe(F.col("text")).alias("decodes"))
