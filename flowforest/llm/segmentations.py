@@ -29,7 +29,7 @@ from flowforest.llm.words import mix
 
 #: Pieces never cross the borders of these chunks.
 CHUNK = re.compile(r" {0,16}(?:\w{1,40}|[^\w \n]{1,40})| {1,40}|\n")
-CACHED_CHUNKS = 200_000
+CACHED_CHUNKS = 150_000
 #: Branches below nodes this unlikely (log-probability) cannot be among the first few samples.
 NEGLIGIBLE = -40.0
 STEP, ARC = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -271,7 +271,7 @@ def encode(text: Column, key: Column, vocabulary: PieceVocabulary, samples: int
         for row in zip(texts, keys, strict=True):
             held.append(row)
             chars += len(row[0] or "")
-            if chars > PART_CHARS // 2:
+            if chars > PART_CHARS // 4:
                 yield from finish(sampler, single, held)
                 held, chars = [], 0
         yield from finish(sampler, single, held)
