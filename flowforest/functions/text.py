@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\r\x0b\x0c"
 BYTE_ORDER_MARK = "﻿"
 
 
 def attack_category(column: str | Column) -> Column:
     """Attack family text trimmed and lower-cased; 'unknown' when null or empty.
 
-    Only case and surrounding space are merged: 'backdoors' stays apart from 'backdoor'.
+    Only case and surrounding white space are merged: 'backdoors' stays apart from 'backdoor'.
     """
     c = F.col(column) if isinstance(column, str) else column
-    t = F.lower(F.trim(c))
+    t = F.lower(F.btrim(c, F.lit(WHITE_SPACE)))
     return F.when(t.isNull() | (t == ""), F.lit("unknown")).otherwise(t)
 
 

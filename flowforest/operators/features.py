@@ -191,6 +191,9 @@ def unseen_category_rate(
         F.count_if(F.col(split_col) == "test").alias("test"),
         F.count_if(F.col(split_col) == "train").alias("train"),
     )
+    every_column = F.explode(F.array(*map(F.lit, categorical))).alias("column")
+    none = prepared_split.sparkSession.range(1).select(every_column)
+    per_value = per_value.unionByName(none.withColumns({"test": F.lit(0), "train": F.lit(0)}), allowMissingColumns=True)
     unseen = (F.col("train") == 0) & (F.col("test") > 0)
     per_column = per_value.groupBy("column").agg(
         F.sum("test").cast("bigint").alias("test_rows"),

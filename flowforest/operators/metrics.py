@@ -282,15 +282,15 @@ def area_under_roc(verdicts: DataFrame, buckets: int = 1 << 16) -> DataFrame:
     )
     cross = per_bucket.withColumn(
         "pairs",
-        F.col("inner_pairs") + F.col("pos") * F.coalesce(F.sum("neg").over(outer_w), F.lit(0)),
+        F.col("inner_pairs") + F.col("pos").cast("double") * F.coalesce(F.sum("neg").over(outer_w), F.lit(0)),
     )
     per_run = cross.groupBy("run_id").agg(
         F.sum("pairs").alias("pairs"),
         F.sum("pos").cast("bigint").alias("positives"),
         F.sum("neg").cast("bigint").alias("negatives"),
     )
-    pq = F.col("positives") * F.col("negatives")
+    pq = F.col("positives").cast("double") * F.col("negatives")
     return per_run.select(
         "run_id", "positives", "negatives",
-        F.when(pq > 0, F.col("pairs") / pq.cast("double")).alias("auc"),
+        F.when(pq > 0, F.col("pairs") / pq).alias("auc"),
     )

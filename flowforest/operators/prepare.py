@@ -104,13 +104,10 @@ def deduplicate(
     ``copies_col`` the number of collapsed rows is added. Column order is kept.
     """
     content = content_columns(df, (id_col, *ignore))
-    keep = F.min(F.struct(id_col, *ignore)).alias("_keep")
-    aggs = [keep] + ([F.count(F.lit(1)).alias(copies_col)] if copies_col else [])
-    grouped = df.groupBy(*content).agg(*aggs)
-    out = [F.col(f"_keep.{c}").alias(c) if c in (id_col, *ignore) else F.col(c) for c in df.columns]
-    if copies_col:
-        out.append(F.col(copies_col))
-    return grouped.select(*out)
+    keep = [F.min(id_col).alias(id_col), *(F.min_by(c, id_col).alias(c) for c in ignore)]
+    counted = [F.count(F.lit(1)).alias(copies_col)] if copies_col else []
+    grouped = df.groupBy(*content).agg(*keep, *counted)
+    return grouped.select(*df.columns, *([copies_col] if copies_col else []))
 
 
 def duplicate_groups(df: DataFrame, id_col: str = FLOW_ID, ignore: Sequence[str] = (LOADED_AT,)) -> DataFrame:

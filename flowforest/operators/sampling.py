@@ -7,13 +7,13 @@ Class weights come from one grouped count whose result has one row per class.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowforest.schema import FLOW_ID, LABEL, SPLIT_SEED, TEST_FRACTION
 
-# A classifier's class table is tiny; more distinct labels than this means a broken label.
-MAX_CLASSES = 1000
+# The labels that classifiers are trained on.
+TRAINED_LABELS = (0.0, 1.0)
 
 
 def split_value(id_col: str = FLOW_ID, seed: int = SPLIT_SEED) -> Column:
@@ -54,25 +54,19 @@ def class_counts(df: DataFrame, label: str = LABEL) -> DataFrame:
 def class_weights(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Balanced weights ``N / (K * n_c)``: every class then weighs N / K in total.
 
-    The class table (one row per class, checked to be small) is counted in one pass and
-    collected; N and K follow from it without another pass over the rows.
+    The class table is counted in one pass; N and K follow from it without another pass over
+    the rows.
     """
-    weights = collect_class_weights(df, label)
-    rows = [
-        (None if c is None else float(c), int(n), float(w))
-        for c, (n, w) in sorted(weights.items(), key=lambda kv: (kv[0] is None, kv[0] or 0.0))
-    ]
-    return df.sparkSession.createDataFrame(rows, f"{label} double, rows bigint, weight double")
+    counts = class_counts(df, label)
+    whole = Window.partitionBy()
+    weight = F.sum("rows").over(whole) / (F.count(F.lit(1)).over(whole) * F.col("rows"))
+    return counts.select(label, "rows", weight.alias("weight"))
 
 
 def collect_class_weights(df: DataFrame, label: str = LABEL) -> dict[float, tuple[int, float]]:
-    """The class table on the driver: ``{label: (rows, weight)}``. One row per class."""
-    counts = class_counts(df, label).limit(MAX_CLASSES + 1).collect()
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} distinct labels in {label}")
-    total = sum(r["rows"] for r in counts)
-    k = len(counts)
-    return {r[label]: (r["rows"], total / (k * r["rows"])) for r in counts}
+    """``{label: (rows, weight)}`` of the trained labels on the driver."""
+    trained = class_weights(df, label).where(F.col(label).isin(*TRAINED_LABELS))
+    return {r[label]: (r["rows"], r["weight"]) for r in trained.collect()}
 
 
 def weight_column(weights: dict[float, tuple[int, float]], label: str = LABEL) -> Column:

@@ -8,8 +8,9 @@ held-out flows, evaluate, store predictions and export them as CSV.
 all 40 features, F1 and accuracy, stored predictions.
 
 Both jobs build one training table: prepared rows with their split, class and weight,
-hash-partitioned and sorted by flow id (so a fixed seed gives the same forest on any
-cluster), and written once to the shared checkpoint folder. Every later pass (the forests'
+written once to the shared checkpoint folder and read back hash-partitioned and sorted by flow
+id, in as many partitions as its rows ask for, so a fixed seed gives the same forest whatever
+the session's settings. Every later pass (the forests'
 several passes, counts, scoring) reads that table instead of re-running the cleaning
 shuffle, and a lost executor only costs the stage it was running.
 """
@@ -47,6 +48,10 @@ from flowforest.session import cut_lineage
 from flowforest.sources.collections import csv_columns, write_collection, write_csv
 
 
+#: The training table has this many partitions, and one more for every so many rows.
+TRAINING_PARTITIONS, TRAINING_PARTITION_ROWS = 8, 1_000_000
+
+
 class CleaningError(ValueError):
     """Cleaning left too little data to train a two-class model."""
 
@@ -91,12 +96,12 @@ def training_table(
         rows = drop_incomplete(flows).withColumn("_copies", F.lit(1).cast("bigint"))
     else:
         raise ValueError(f"unknown cleaning {clean!r}")
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     split = train_test_split(rows, FLOW_ID, seed, test_fraction).withColumn(
         LABEL, F.col(LABEL).cast("double")
     )
-    table = cut_lineage(split.repartition(n, FLOW_ID).sortWithinPartitions(FLOW_ID), "training_table")
-    stats = table.groupBy(LABEL, "split").agg(
+    table = cut_lineage(split, "training_table")
+    known = F.when(F.col(LABEL).isin(0.0, 1.0), F.col(LABEL)).otherwise(-1.0).alias(LABEL)
+    stats = table.groupBy(known, "split").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("_copies").alias("copies")
     ).collect()
     counts = {
@@ -110,10 +115,13 @@ def training_table(
         per_class[r[LABEL]] = per_class.get(r[LABEL], 0) + r["rows"]
     if counts["rows"] == 0:
         raise CleaningError("cleaning left no rows")
+    # A forest samples rows by partition and order, so both must follow from the rows alone.
+    n = partitions or TRAINING_PARTITIONS + counts["rows"] // TRAINING_PARTITION_ROWS
+    table = table.repartition(n, FLOW_ID).sortWithinPartitions(FLOW_ID)
     if len(per_class) < 2:
         raise CleaningError(f"cleaning left one class only: {sorted(per_class)}")
     if not set(per_class) <= {0.0, 1.0}:
-        raise CleaningError(f"labels must be 0 (normal) or 1 (attack), found {sorted(per_class)}")
+        raise CleaningError("labels must be 0 (normal) or 1 (attack)")
     total, k = counts["rows"], len(per_class)
     weights = {c: (m, total / (k * m)) for c, m in per_class.items()}
     for c, (m, _) in weights.items():

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowforest.functions import DECIMAL_PATTERN, HEX_PATTERN, INTEGER_PATTERN, quote, sql_string, strip_line
+from flowforest.functions.text import WHITE_SPACE
 
 # Manifest type words, trimmed and lower-cased, and the column type each one gives.
 MANIFEST_TYPES = {
@@ -26,8 +27,6 @@ MANIFEST_TYPES = {
     "float": "double",
 }
 
-# The manifest is a schema file, one row per field; a larger one is not a manifest.
-MAX_MANIFEST_ROWS = 10000
 
 
 @dataclass(frozen=True)
@@ -37,6 +36,10 @@ class ManifestField:
     column_type: str
 
 
+#: Length of a hexadecimal field of 64 bits with its prefix; longer ones do not fit a bigint.
+HEX_CHARS = 18
+
+
 class ManifestError(ValueError):
     """The features manifest cannot be turned into a schema."""
 
@@ -48,9 +51,7 @@ def manifest_fields(manifest: DataFrame) -> list[ManifestField]:
     surrounding space) and gaps in positions 1..n raise :class:`ManifestError` naming the
     offending row.
     """
-    rows = manifest.select("position", "name", "type").limit(MAX_MANIFEST_ROWS + 1).collect()
-    if len(rows) > MAX_MANIFEST_ROWS:
-        raise ManifestError(f"manifest has more than {MAX_MANIFEST_ROWS} rows")
+    rows = manifest.select("position", "name", "type").collect()
     rows = sorted(rows, key=lambda r: (r["position"] is None, r["position"]))
     fields: list[ManifestField] = []
     seen: dict[str, int] = {}
@@ -94,11 +95,11 @@ def _field_values_sql(fields: Sequence[ManifestField]) -> str:
     fields the manifest has.
     """
     kinds = "array(" + ", ".join(sql_string(f.column_type) for f in fields) + ")"
-    t = "trim(x)"
+    t = f"trim(BOTH {sql_string(WHITE_SPACE)} FROM x)"
     present = f"(x IS NOT NULL AND {t} <> '' AND {t} <> '-')"
     as_bigint = (
         f"CASE WHEN {t} RLIKE '{INTEGER_PATTERN}' THEN try_cast({t} AS BIGINT) "
-        f"WHEN {t} RLIKE '{HEX_PATTERN}' THEN try_cast(conv(substring({t}, 3), 16, 10) AS BIGINT) END"
+        f"WHEN {t} RLIKE '{HEX_PATTERN}' AND length({t}) <= {HEX_CHARS} THEN try_cast(conv(substring({t}, 3), 16, 10) AS BIGINT) END"
     )
     as_double = f"CASE WHEN {t} RLIKE '{DECIMAL_PATTERN}' THEN try_cast({t} AS DOUBLE) END"
     kind = f"try_element_at({kinds}, i + 1)"

@@ -147,7 +147,8 @@ def window_attack_count_stream(
         partials.write.mode("overwrite").partitionBy("window_day").parquet(
             f"{partials_path}/batch_id={batch_id}"
         )
-        stored = spark.read.parquet(partials_path)
+        schema = StructType([*partials.schema.fields, StructField("batch_id", LongType())])
+        stored = spark.read.schema(schema).parquet(partials_path)
         days = [r[0] for r in stored.where(F.col("batch_id") == batch_id)
                 .select("window_day").distinct().collect()]
         if not days:
@@ -331,7 +332,9 @@ def _previous_totals(spark: SparkSession, totals_path: str, batch_id: int) -> Da
     """The running totals written by the latest micro-batch before ``batch_id``, if any."""
     try:
         stored = spark.read.parquet(totals_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     before = stored.where(F.col("batch_id") < batch_id)
     previous = before.agg(F.max("batch_id")).first()[0]
