@@ -192,7 +192,8 @@ def test_segmentations_decode_and_differ(spark):
         assert row["decoded"] == row["text"]
     for row in found.collect():
         samples = row["samples"] or []
-        assert len({tuple(sample["tokens"]) for sample in samples}) == len(samples) == (3 if row["text"] else len(samples))
+        ways = {None: 0, "": 1, " ": 2}.get(row["text"], 3)  # two spaces are one piece or two
+        assert len({tuple(sample["tokens"]) for sample in samples}) == len(samples) == ways
 
 
 def test_inclusion_scores_are_unbiased():
