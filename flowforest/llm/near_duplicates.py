@@ -145,14 +145,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     copies = sketches.join(originals, ["h1", "h2"])
     links = cut_lineage(copies.where("doc_id <> original").select(F.col("original").alias("a"), F.col("doc_id").alias("b")))
     buckets = copies.where("doc_id = original").select("doc_id", F.explode(F.array_distinct("keys")).alias("bucket"))
-    buckets = shared(buckets.distinct().withColumn("class_id", F.col("doc_id")))
+    buckets = shared(buckets.withColumn("class_id", F.col("doc_id")))
 
     found, hubs = None, 1
     while not buckets.isEmpty():
-        pairs, buckets = candidates(buckets, hubs)
+        pairs, buckets = candidates(buckets, sketches, hubs)
         new = cut_lineage(aligned(pairs, known, similarity), "aligned")
         found = new if found is None else found.union(new)
-        buckets = shared(by_class(buckets, connected_components(found)))
+        if not new.isEmpty():
+            buckets = by_class(buckets, connected_components(found))
+        buckets = shared(buckets)
         hubs = HUBS
     labels = connected_components(links if found is None else links.union(found))
     ids = docs.select("doc_id").distinct()
@@ -161,9 +163,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
 
 def shared(buckets: DataFrame) -> DataFrame:
-    """Rows of the buckets that hold two classes or more."""
-    several = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    return cut_lineage(buckets.join(several, "bucket"), "buckets")
+    """Rows that can still give candidates.
+
+    Their bucket holds two classes or more, and their class is in two buckets or more: of two
+    classes that met twice, one has been a hub in every bucket that either has left.
+    """
+    for group, member in (("bucket", "class_id"), ("class_id", "bucket")):
+        ends = buckets.groupBy(group).agg(F.min(member).alias("least"), F.max(member).alias("greatest"))
+        buckets = cut_lineage(buckets.join(ends.where("least < greatest").select(group), group), "buckets")
+    return buckets
 
 
 def by_class(buckets: DataFrame, labels: DataFrame) -> DataFrame:
@@ -173,22 +181,27 @@ def by_class(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     return classes.agg(F.min("doc_id").alias("doc_id"))
 
 
-def candidates(buckets: DataFrame, hubs: int) -> tuple[DataFrame, DataFrame]:
+def candidates(buckets: DataFrame, sketches: DataFrame, hubs: int) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) of documents to align this round, and the rows that stay for the next.
 
     Every row of a bucket meets the ``hubs`` first classes there. Classes that meet in
-    ``SHARED_SAMPLES`` buckets are candidates, through one document of each. With a single hub,
-    a document is aligned only with the hub it meets most often, and all rows stay.
+    ``SHARED_SAMPLES`` buckets are candidates, through one document of each, and so are documents
+    that meet once but have as many equal samples. With a single hub, a document is aligned only
+    with the hub it meets most often, and all rows stay.
     """
     place = F.row_number().over(Window.partitionBy("bucket").orderBy("class_id"))
-    ranked = buckets.withColumn("place", place)
-    first = ranked.where(F.col("place") <= hubs)
+    first = buckets.withColumn("place", place).where(F.col("place") <= hubs)
     first = cut_lineage(first.select("bucket", F.col("class_id").alias("hub"), F.col("doc_id").alias("a")), "hubs")
     met = buckets.join(first, "bucket").where("hub < class_id").groupBy("hub", "class_id")
-    met = met.agg(F.count("*").alias("n"), F.min("a").alias("a"), F.min("doc_id").alias("b"))
-    met = met.where(F.col("n") >= SHARED_SAMPLES)
+    met = met.agg(F.count("*").alias("n"), F.min(F.struct("a", F.col("doc_id").alias("b"))).alias("pair"))
+    met = met.select("n", "pair.*")
     if hubs == 1:
-        best = met.groupBy("b").agg(F.max(F.struct("n", (-F.col("a")).alias("earlier"))).alias("best"))
+        best = met.where(F.col("n") >= SHARED_SAMPLES).groupBy("b")
+        best = best.agg(F.max(F.struct("n", (-F.col("a")).alias("earlier"))).alias("best"))
         return best.select((-F.col("best.earlier")).alias("a"), "b"), buckets
+    for end in "ab":
+        met = met.join(sketches.select(F.col("doc_id").alias(end), F.col("keys").alias(f"keys_{end}")), end)
+    equal = F.size(F.array_intersect("keys_a", "keys_b"))
+    pairs = met.where(F.greatest("n", equal) >= SHARED_SAMPLES).select("a", "b").distinct()
     taken = first.select("bucket", F.col("hub").alias("class_id"))
-    return met.select("a", "b"), buckets.join(taken, ["bucket", "class_id"], "left_anti")
+    return pairs, buckets.join(taken, ["bucket", "class_id"], "left_anti")
