@@ -16,10 +16,12 @@ import heapq
 import math
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,11 +32,17 @@ from flowforest.llm.words import mix
 #: Pieces never cross the borders of these chunks.
 CHUNK = re.compile(r" {0,16}(?:\w{1,40}|[^\w \n]{1,40})| {1,40}|\n")
 CACHED_CHUNKS = 150_000
+#: Chunks added to the lattice at once.
+ADDED_CHUNKS = 10_000
 #: Branches below nodes this unlikely (log-probability) cannot be among the first few samples.
 NEGLIGIBLE = -40.0
 STEP, ARC = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
 class Lattice:
     """Nodes and arcs of the chunks seen so far, in flat arrays.
 
@@ -45,12 +53,19 @@ class Lattice:
     def __init__(self, vocabulary: PieceVocabulary):
         self.bytes_, self.unknown = vocabulary.bytes_, 1 / vocabulary.size
         total = sum(1 / (rank + 10) for rank in range(len(vocabulary.pieces)))
-        # Weight and token of every piece, and a weight of 0 for other beginnings of pieces.
-        self.table: dict[str, tuple[float, int]] = {
-            piece[:end]: (0.0, -1) for piece in vocabulary.pieces for end in range(1, len(piece))
-        }
+        by_length = defaultdict(list)
         for rank, (piece, token) in enumerate(vocabulary.pieces.items()):
-            self.table[piece] = (1 / (rank + 10) / total, token)
+            by_length[len(piece)].append((piece, token, 1 / (rank + 10) / total))
+        # For each length: hashes in order, code points, tokens and weights of its pieces.
+        self.pieces = {}
+        for length, rows in by_length.items():
+            texts, tokens, weights = zip(*rows, strict=True)
+            codes = code_points("".join(texts)).reshape(-1, length)
+            hashes = np.zeros(len(codes), np.uint64)
+            for column in codes.T:
+                hashes = hashes * STEP + column
+            order = np.argsort(hashes)
+            self.pieces[length] = hashes[order], codes[order], np.array(tokens)[order], np.array(weights)[order]
         self.clear()
 
     def clear(self) -> None:
@@ -58,68 +73,84 @@ class Lattice:
         self.first, self.count = array("q"), array("q")
         self.target, self.token, self.chance = array("q"), array("i"), array("d")
 
-    def start(self, chunk: str) -> int:
-        """First node of a chunk."""
-        node = self.starts.get(chunk)
-        return self.add(chunk) if node is None else node
-
-    def add(self, chunk: str) -> int:
-        text = chunk.replace(SPACE_MARK, "\0").replace(" ", SPACE_MARK)
-        length, begin, base = len(text), len(self.first), len(self.target)
-        after = [0.0] * length + [1.0]  # summed probability of all ways to finish from here
-        firsts, counts = [0] * length, [0] * length
-        targets: list[int] = []
-        tokens: list[int] = []
-        chances: list[float] = []
-        spelled: list[tuple[int, bytes]] = []
-        find, log = self.table.get, math.log
-        for i in range(length - 1, -1, -1):
-            firsts[i] = base + len(targets)
-            weights = []
-            for end in range(i + 1, length + 1):
-                found = find(text[i:end])
-                if found is None:
-                    break
-                weight, token = found
-                if weight:
-                    weights.append(weight * after[end])
-                    targets.append(begin + end if end < length else -1)
-                    tokens.append(token)
-            if find(text[i], (0.0, -1))[0] == 0.0:
-                code = chunk[i].encode()
-                weights.append(self.unknown * after[i + 1])
-                targets.append(begin + i + 1 if i + 1 < length else -1)
-                tokens.append(self.bytes_[code[0]])
-                if len(code) > 1:
-                    spelled.append((targets[-1], code))
-                    targets[-1] = -len(spelled) - 1
-            after[i] = total = sum(weights)
-            counts[i] = len(weights)
-            chances.extend([log(weight / total) for weight in weights])
-        self.first.extend(firsts)
-        self.count.extend(counts)
-        self.target.extend(targets)
-        self.token.extend(tokens)
-        self.chance.extend(chances)
-        self.spell(spelled, base)
-        self.starts[chunk] = begin
-        return begin
-
-    def spell(self, spelled: list[tuple[int, bytes]], first_arc: int) -> None:
-        """Add the nodes that read the further bytes of characters outside the vocabulary."""
-        nodes = []
-        for target, code in spelled:
-            nodes.append(len(self.first))
-            for place, byte in enumerate(code[1:], 2):
-                self.first.append(len(self.target))
-                self.count.append(1)
-                self.target.append(len(self.first) if place < len(code) else target)
-                self.token.append(self.bytes_[byte])
-                self.chance.append(0.0)
-        if nodes:
-            for arc in range(first_arc, len(self.target)):
-                if self.target[arc] < -1:
-                    self.target[arc] = nodes[-self.target[arc] - 2]
+    def nodes(self, texts: list[list[str]]) -> list[list[int]]:
+        """First node of every chunk of every text."""
+        new = [chunk for chunk in dict.fromkeys(chain.from_iterable(texts)) if chunk not in self.starts]
+        for begin in range(0, len(new), ADDED_CHUNKS):
+            self.add(new[begin : begin + ADDED_CHUNKS])
+        return [[self.starts[chunk] for chunk in chunks] for chunks in texts]
+
+    def arcs(self, codes: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Source, length, token and weight of all pieces in ``codes``, by source and length.
+
+        ``rest`` tells how many characters each chunk still has. A character that is no piece
+        has an arc without a token.
+        """
+        source, hashes = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+        single = np.zeros(len(codes), bool)
+        found = []
+        for length in range(1, max(self.pieces) + 1):
+            inside = rest[source] >= length
+            source = source[inside]
+            hashes = hashes[inside] * STEP + codes[source + length - 1]
+            if length in self.pieces:
+                known, spelled, tokens, weights = self.pieces[length]
+                piece = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                hit = np.flatnonzero(known[piece] == hashes)
+                at, piece = source[hit], piece[hit]
+                same = (codes[at[:, None] + np.arange(length)] == spelled[piece]).all(axis=1)
+                at, piece = at[same], piece[same]
+                found.append((at, np.full(len(at), length), tokens[piece], weights[piece]))
+                if length == 1:
+                    single[at] = True
+        other = np.flatnonzero(~single)
+        found.append((other, np.ones(len(other), int), np.full(len(other), -1), np.full(len(other), self.unknown)))
+        columns = [np.concatenate(column) for column in zip(*found, strict=True)]
+        order = np.argsort(columns[0], kind="stable")
+        return tuple(column[order] for column in columns)
+
+    def add(self, chunks: list[str]) -> None:
+        """Add the nodes and arcs of new chunks, all at once."""
+        text = "".join(chunks)
+        codes = code_points(text.replace(SPACE_MARK, "\0").replace(" ", SPACE_MARK))
+        lengths = np.array([len(chunk) for chunk in chunks])
+        ends = np.cumsum(lengths)
+        rest = np.repeat(ends, lengths) - np.arange(len(codes))
+        source, length, token, weight = self.arcs(codes, rest)
+        last = length == rest[source]
+        target = np.where(last, len(codes), source + length)
+
+        # Summed probability of all ways to finish from each node, from the chunks' ends backwards.
+        after = np.ones(len(codes) + 1)
+        left = rest[source]
+        order = np.argsort(left, kind="stable")
+        for arcs in np.split(order, np.flatnonzero(np.diff(left[order])) + 1):
+            nodes, firsts = np.unique(source[arcs], return_index=True)
+            after[nodes] = np.add.reduceat(weight[arcs] * after[target[arcs]], firsts)
+        chance = np.log(weight * after[target] / after[source])
+
+        begin, base = len(self.first), len(self.target)
+        counts = np.bincount(source, minlength=len(codes))
+        self.first.frombytes((base + np.cumsum(counts) - counts).astype(np.int64).tobytes())
+        self.count.frombytes(counts.astype(np.int64).tobytes())
+        self.target.frombytes(np.where(last, -1, begin + target).astype(np.int64).tobytes())
+        self.token.frombytes(token.astype(np.int32).tobytes())
+        self.chance.frombytes(chance.tobytes())
+        for arc in np.flatnonzero(token < 0).tolist():
+            self.spell(base + arc, text[source[arc]].encode())
+        self.starts.update(zip(chunks, (begin + ends - lengths).tolist(), strict=True))
+
+    def spell(self, arc: int, code: bytes) -> None:
+        """Let an arc read a character outside the vocabulary, with a node for each further byte."""
+        self.token[arc] = self.bytes_[code[0]]
+        for byte in code[1:]:
+            onward, self.target[arc] = self.target[arc], len(self.first)
+            arc = len(self.target)
+            self.first.append(arc)
+            self.count.append(1)
+            self.target.append(onward)
+            self.token.append(self.bytes_[byte])
+            self.chance.append(0.0)
 
     def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> dict[str, np.ndarray]:
         """Draw a way to the end of its chunk from every node (-1: none), all at once.
@@ -173,7 +204,7 @@ class Sampler:
         if len(self.lattice.starts) > CACHED_CHUNKS:
             self.lattice.clear()
         heads = [next(parts(" " + text)) if text else "" for text in texts]
-        starts = [[self.lattice.start(chunk) for chunk in CHUNK.findall(head)] for head in heads]
+        starts = self.lattice.nodes([CHUNK.findall(head) for head in heads])
         borders = np.cumsum([0, *map(len, starts)])
         nodes = np.array([node for of_text in starts for node in of_text], np.int64)
         chance = np.frombuffer(self.lattice.chance, np.float64)
@@ -249,6 +280,18 @@ def log_inclusion(above: float) -> float:
     return math.log(-math.expm1(-math.exp(min(above, 30.0))))
 
 
+def as_arrow(rows: list[list | None]) -> pa.Array:
+    """Samples of each row as an Arrow column, without a Python object for every token."""
+    samples = [sample for row in rows for sample in row or ()]
+    tokens, chances, inclusions = zip(*samples, strict=True) if samples else ((), (), ())
+    ends = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
+    flat = np.concatenate([np.zeros(0, np.int32), *tokens]).astype(np.int32, copy=False)
+    fields = [pa.ListArray.from_arrays(ends, flat), pa.array(chances, pa.float64()), pa.array(inclusions, pa.float64())]
+    structs = pa.StructArray.from_arrays(fields, ["tokens", "log_probability", "log_inclusion"])
+    ends = np.cumsum([0, *(len(row or ()) for row in rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), structs, mask=pa.array([row is None for row in rows], pa.bool_()))
+
+
 def encode(text: Column, key: Column, vocabulary: PieceVocabulary, samples: int = 2) -> Column:
     """Array of sampled segmentations (``tokens``, ``log_probability``, ``log_inclusion``).
 
@@ -259,18 +302,18 @@ def encode(text: Column, key: Column, vocabulary: PieceVocabulary, samples: int
     """
     kind = "array<struct<tokens: array<int>, log_probability: double, log_inclusion: double>>"
 
-    @F.pandas_udf(kind)
-    def sample(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.arrow_udf(kind)
+    def sample(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         sampler, single = Sampler(vocabulary, samples), Sampler(vocabulary, 1)
         for texts, keys in batches:
-            yield pd.Series([*rows(sampler, single, texts, keys)], dtype=object)
+            yield as_arrow([*rows(sampler, single, texts, keys)])
 
-    def rows(sampler: Sampler, single: Sampler, texts: pd.Series, keys: pd.Series) -> Iterator[list | None]:
+    def rows(sampler: Sampler, single: Sampler, texts: pa.Array, keys: pa.Array) -> Iterator[list | None]:
         held: list[tuple[str | None, int]] = []
         chars = 0
-        for row in zip(texts, keys, strict=True):
-            held.append(row)
-            chars += len(row[0] or "")
+        for text, key in zip(texts, keys, strict=True):
+            held.append((text.as_py(), key.as_py()))
+            chars += len(held[-1][0] or "")
             if chars > PART_CHARS // 4:
                 yield from finish(sampler, single, held)
                 held, chars = [], 0
@@ -287,7 +330,7 @@ def encode(text: Column, key: Column, vocabulary: PieceVocabulary, samples: int
                         seed = mix(np.array([seed + np.uint64(number)]))
                         ((more, extra, _),) = single.encode([part[1:]], seed)[0]
                         tokens, chance, seed = np.concatenate([tokens, more]), chance + extra, seed[0]
-                done.append({"tokens": tokens, "log_probability": chance, "log_inclusion": inclusion})
+                done.append((tokens, chance, inclusion))
             yield done if text is not None else None
 
     return sample(text, key)
@@ -298,8 +341,11 @@ def decode(tokens: Column, vocabulary: PieceVocabulary) -> Column:
     spelled = {token: piece.replace(SPACE_MARK, " ").encode() for piece, token in vocabulary.pieces.items()}
     spelled |= {token: bytes([byte]) for byte, token in enumerate(vocabulary.bytes_)}
 
-    @F.pandas_udf("string")
-    def join(rows: pd.Series) -> pd.Series:
-        return rows.map(lambda row: None if row is None else b"".join([spelled[t] for t in row.tolist()]).decode()[1:])
+    @F.arrow_udf("string")
+    def join(rows: pa.Array) -> pa.Array:
+        return pa.array([text_of(row.values) if row.is_valid else None for row in rows], pa.string())
+
+    def text_of(row: pa.Array) -> str:
+        return b"".join([spelled[token] for token in row.to_numpy().tolist()]).decode()[1:]
 
     return join(tokens)
