@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -203,8 +204,7 @@ class Sampler:
         """For each text, (tokens, log-probability, log inclusion probability) of its samples."""
         if len(self.lattice.starts) > CACHED_CHUNKS:
             self.lattice.clear()
-        heads = [next(parts(" " + text)) if text else "" for text in texts]
-        starts = self.lattice.nodes([CHUNK.findall(head) for head in heads])
+        starts = self.lattice.nodes([CHUNK.findall(text) for text in texts])
         borders = np.cumsum([0, *map(len, starts)])
         nodes = np.array([node for of_text in starts for node in of_text], np.int64)
         chance = np.frombuffer(self.lattice.chance, np.float64)
@@ -267,6 +267,17 @@ class Sampler:
         return out
 
 
+#: Samplers of this Python worker by number of samples, with the vocabulary they were built for.
+SAMPLERS: dict[int, tuple[PieceVocabulary, Sampler]] = {}
+
+
+def sampler_for(vocabulary: PieceVocabulary, samples: int) -> Sampler:
+    """The worker's sampler; its lattice serves all tasks that the worker runs."""
+    if samples not in SAMPLERS or SAMPLERS[samples][0] != vocabulary:
+        SAMPLERS[samples] = vocabulary, Sampler(vocabulary, samples)
+    return SAMPLERS[samples][1]
+
+
 def conditional(highest: np.ndarray, value: np.ndarray, best: np.ndarray) -> np.ndarray:
     """Perturbed values of branches, given that the best among their siblings is ``highest``."""
     gap = highest - value + np.log1p(-np.exp(np.minimum(value - best, -1e-15)))
@@ -304,48 +315,54 @@ def encode(text: Column, key: Column, vocabulary: PieceVocabulary, samples: int
 
     @F.arrow_udf(kind)
     def sample(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        sampler, single = Sampler(vocabulary, samples), Sampler(vocabulary, 1)
+        sampler, single = sampler_for(vocabulary, samples), sampler_for(vocabulary, 1)
         for texts, keys in batches:
-            yield as_arrow([*rows(sampler, single, texts, keys)])
-
-    def rows(sampler: Sampler, single: Sampler, texts: pa.Array, keys: pa.Array) -> Iterator[list | None]:
-        held: list[tuple[str | None, int]] = []
-        chars = 0
-        for text, key in zip(texts, keys, strict=True):
-            held.append((text.as_py(), key.as_py()))
-            chars += len(held[-1][0] or "")
-            if chars > PART_CHARS // 4:
-                yield from finish(sampler, single, held)
-                held, chars = [], 0
-        yield from finish(sampler, single, held)
-
-    def finish(sampler: Sampler, single: Sampler, held: list[tuple[str | None, int]]) -> Iterator[list | None]:
+            held: list[tuple[str | None, int]] = []
+            chars = 0
+            for text, key in zip(texts, keys, strict=True):
+                held.append((text.as_py(), key.as_py()))
+                chars += len(held[-1][0] or "")
+                if chars > PART_CHARS // 4:
+                    yield as_arrow(finish(sampler, single, held))
+                    held, chars = [], 0
+            yield as_arrow(finish(sampler, single, held) if held else [])
+
+    def finish(sampler: Sampler, single: Sampler, held: list[tuple[str | None, int]]) -> list[list | None]:
         seeds = np.array([key for _, key in held], np.int64).view(np.uint64)
-        found = sampler.encode([text or "" for text, _ in held], seeds) if held else []
-        for (text, _), seed, samples in zip(held, seeds, found, strict=True):
+        cut = [[*parts(" " + text)] if text else [""] for text, _ in held]
+        out: list[list | None] = []
+        drawn = sampler.encode([first for first, *_ in cut], seeds)
+        for (text, _), (_, *later), seed, found in zip(held, cut, seeds, drawn, strict=True):
             done = []
-            for number, (tokens, chance, inclusion) in enumerate(samples):
-                for place, part in enumerate(parts(" " + (text or ""))):
-                    if place:
-                        seed = mix(np.array([seed + np.uint64(number)]))
-                        ((more, extra, _),) = single.encode([part[1:]], seed)[0]
-                        tokens, chance, seed = np.concatenate([tokens, more]), chance + extra, seed[0]
+            for number, (tokens, chance, inclusion) in enumerate(found):
+                for part in later:
+                    seed = mix(np.array([seed + np.uint64(number)]))[0]
+                    ((more, extra, _),) = single.encode([part], np.array([seed]))[0]
+                    tokens, chance = np.concatenate([tokens, more]), chance + extra
                 done.append((tokens, chance, inclusion))
-            yield done if text is not None else None
+            out.append(done if text is not None else None)
+        return out
 
     return sample(text, key)
 
 
 def decode(tokens: Column, vocabulary: PieceVocabulary) -> Column:
     """The text that ``encode`` turned into these tokens."""
-    spelled = {token: piece.replace(SPACE_MARK, " ").encode() for piece, token in vocabulary.pieces.items()}
-    spelled |= {token: bytes([byte]) for byte, token in enumerate(vocabulary.bytes_)}
+    spelled = [b""] * vocabulary.size
+    for piece, token in vocabulary.pieces.items():
+        spelled[token] = piece.replace(SPACE_MARK, " ").encode()
+    for byte, token in enumerate(vocabulary.bytes_):
+        spelled[token] = bytes([byte])
 
     @F.arrow_udf("string")
     def join(rows: pa.Array) -> pa.Array:
-        return pa.array([text_of(row.values) if row.is_valid else None for row in rows], pa.string())
-
-    def text_of(row: pa.Array) -> str:
-        return b"".join([spelled[token] for token in row.to_numpy().tolist()]).decode()[1:]
+        # Taking all pieces at once leaves their bytes end to end; texts are cut from that buffer.
+        pieces = pa.array(spelled, pa.large_binary()).take(rows.flatten())
+        _, borders, text = pieces.buffers()
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()])
+        borders = np.frombuffer(borders, np.int64)[ends] if len(pieces) else np.zeros(len(ends), np.int64)
+        texts = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(borders), text])
+        unmarked = pc.utf8_slice_codeunits(texts.cast(pa.large_string()), 1).cast(pa.string())
+        return pc.if_else(rows.is_valid(), unmarked, None)
 
     return join(tokens)

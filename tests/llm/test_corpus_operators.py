@@ -183,7 +183,8 @@ def test_reply_tree_branches_and_round_trip(spark):
 
 
 def test_segmentations_decode_and_differ(spark):
-    texts = ["Plain words, twice: plain words.", "▁ mark", "日本 \0 😀\n\n  end ", " ", "", None, "y" * 500]
+    long = "x" * (1 << 20) + "\n\nnext part "
+    texts = [long, "Plain words, twice: plain words.", "▁ mark", "日本 \0 😀\n\n  end ", " ", "", None, "y" * 500]
     vocabulary = read_vocabulary()
     docs = documents(spark, enumerate(texts))
     found = docs.select("text", segmentations.encode(F.col("text"), F.xxhash64("doc_id"), vocabulary, 3).alias("samples"))
