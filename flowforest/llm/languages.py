@@ -21,24 +21,14 @@ from flowforest.llm.text import portions
 from flowforest.llm.vocabulary import SPACE_MARK, read_vocabulary
 
 UNDETERMINED = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
-#: Longer runs of letters are scored in stretches of this length, so that products of piece
-#: probabilities stay within the range of doubles.
+#: Longer runs of letters are scored in stretches of this length with the space mark that opens
+#: each, so that products of piece probabilities stay within the range of doubles.
 WORD_CHARS = 40
+LETTERS = re.compile(rf"[^\W\d_]{{1,{WORD_CHARS - 1}}}")
 UNKNOWN_CHARACTER = 1e-7
 CACHED_WORDS = 200_000
-
-
-def letter_words(text: str) -> list[str]:
-    """The runs of letters of a text in lower case, each opened by the space mark."""
-    words = []
-    for word in LETTERS.findall(text.lower()):
-        word = SPACE_MARK + word
-        if len(word) <= WORD_CHARS:
-            words.append(word)
-        else:
-            words.extend(word[i : i + WORD_CHARS] for i in range(0, len(word), WORD_CHARS))
-    return words
+SLOT_BITS = 18
+STEP, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 class PieceModel:
@@ -51,24 +41,46 @@ class PieceModel:
         self.languages, self.pieces, self.probability = languages, pieces, probability
         self.longest = max(map(len, pieces))
         self.unknown, self.none = len(probability) - 2, len(probability) - 1
-
-    def arcs(self, words: list[str]) -> Iterator[tuple[int, int, np.ndarray]]:
-        """For words of one length: (start, end, piece of each word there), by rising end."""
-        length, get = len(words[0]), self.pieces.get
-        for end in range(1, length + 1):
-            for start in range(max(0, end - self.longest), end):
-                missing = self.unknown if end - start == 1 else self.none
-                found = np.array([get(word[start:end], missing) for word in words])
-                if (found != self.none).any():
-                    yield start, end, found
+        # A chained hash table over arrays: the last piece of each slot, and the one before each piece.
+        self.hashes = np.array([piece_hash(piece) for piece in pieces], np.uint64)
+        self.rows = np.array([*pieces.values()])
+        self.latest, self.before = np.full(1 << SLOT_BITS, -1, np.int32), np.full(len(pieces), -1, np.int32)
+        for number, slot in enumerate(slots(self.hashes).tolist()):
+            self.before[number], self.latest[slot] = self.latest[slot], number
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Row of the piece with each hash, or ``none``."""
+        number = self.latest[slots(hashes)]
+        known = np.flatnonzero(number >= 0)
+        other = known[self.hashes[number[known]] != hashes[known]]
+        while len(other):
+            number[other] = self.before[number[other]]
+            other = other[number[other] >= 0]
+            other = other[self.hashes[number[other]] != hashes[other]]
+        return np.where(number >= 0, self.rows[number], self.none)
+
+    def arcs(self, words: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """For words of one length: (start, end, words with a piece there, its row), by rising start."""
+        length = len(words[0])
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(-1, length).T.astype(np.uint64)
+        for start in range(length):
+            hashes = np.zeros(len(words), np.uint64)
+            for end in range(start + 1, min(length, start + self.longest) + 1):
+                hashes = hashes * STEP + codes[end - 1]
+                found = self.find(hashes)
+                if end - start == 1:
+                    found[found == self.none] = self.unknown
+                here = np.flatnonzero(found != self.none)
+                if len(here):
+                    yield start, end, here, found[here]
 
     def log_probabilities(self, words: Iterable[str]) -> Iterator[tuple[list[str], np.ndarray]]:
         """Log-probability of every word in every language, in groups of equal word length."""
         for group in by_length(words):
             reach = np.zeros((len(group[0]) + 1, len(group), len(self.languages)))
             reach[0] = 1
-            for start, end, found in self.arcs(group):
-                reach[end] += reach[start] * self.probability[found]
+            for start, end, here, found in self.arcs(group):
+                reach[end, here] += reach[start, here] * self.probability[found]
             yield group, np.log(reach[-1])
 
     def expected_counts(self, words: pd.DataFrame) -> np.ndarray:
@@ -77,19 +89,31 @@ class PieceModel:
         rows = words.groupby(words["word"].str.len())
         for length, group in rows:
             language, weight = group["language"].to_numpy(), group["n"].to_numpy(float)
-            arcs = [(s, e, f, self.probability[f, language]) for s, e, f in self.arcs(list(group["word"]))]
+            arcs = [(*arc, self.probability[arc[3], language[arc[2]]]) for arc in self.arcs(list(group["word"]))]
             before, after = np.zeros((2, length + 1, len(group)))
             before[0] = after[-1] = 1
-            for start, end, _, p in arcs:
-                before[end] += before[start] * p
-            for start, end, _, p in reversed(arcs):
-                after[start] += after[end] * p
+            for start, end, here, _, p in arcs:
+                before[end, here] += before[start, here] * p
+            for start, end, here, _, p in reversed(arcs):
+                after[start, here] += after[end, here] * p
             weight = weight / before[-1]
-            for start, end, found, p in arcs:
-                np.add.at(counts, (found, language), before[start] * p * after[end] * weight)
+            for start, end, here, found, p in arcs:
+                np.add.at(counts, (found, language[here]), before[start, here] * p * after[end, here] * weight[here])
         return counts
 
 
+def piece_hash(piece: str) -> int:
+    """Polynomial in the code points, modulo 2**64."""
+    value = 0
+    for character in piece:
+        value = (value * int(STEP) + ord(character)) % (1 << 64)
+    return value
+
+
+def slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes * SPREAD) >> np.uint64(64 - SLOT_BITS)
+
+
 def by_length(words: Iterable[str]) -> list[list[str]]:
     groups: dict[int, list[str]] = {}
     for word in words:
@@ -149,8 +173,9 @@ def expected_piece_counts(words: DataFrame, model: PieceModel) -> np.ndarray:
 
     found = words.mapInPandas(count, "piece int, language int, n double")
     counts = np.zeros((len(model.probability) - 2, len(model.languages)))
-    for row in found.groupBy("piece", "language").agg(F.sum("n").alias("n")).toLocalIterator():
-        counts[row["piece"], row["language"]] = row["n"]
+    found = found.groupBy("piece", "language").agg(F.sum("n").alias("n")).toArrow()
+    piece, language, n = (column.to_numpy() for column in found.columns)
+    counts[piece, language] = n
     return counts
 
 
@@ -169,17 +194,21 @@ def language_of(text: Column, model: PieceModel) -> Column:
             total = np.zeros((len(texts), len(model.languages)))
             seen = np.zeros(len(texts), dtype=bool)
             for portion in portions(texts):
-                words = [(row, letter_words(part)) for row, part in portion]
+                words = [(row, LETTERS.findall(part.lower())) for row, part in portion]
                 if len(index) > CACHED_WORDS:
                     index, table = {}, table[:0]
-                fresh = {word for _, of_part in words for word in of_part if word not in index}
-                for group, scores in model.log_probabilities(fresh):
-                    index.update(zip(group, range(len(table), len(table) + len(group)), strict=True))
-                    table = np.concatenate([table, scores])
+                fresh = set().union(*(of_part for _, of_part in words)).difference(index)
+                scored = [table]
+                for group, scores in model.log_probabilities(SPACE_MARK + word for word in fresh):
+                    new = range(len(index), len(index) + len(group))
+                    index.update(zip((word[1:] for word in group), new, strict=True))
+                    scored.append(scores)
+                table = np.concatenate(scored)
                 for row, of_part in words:
                     if of_part:
                         seen[row] = True
-                        total[row] += table[[index[word] for word in of_part]].sum(axis=0)
+                        places = np.fromiter(map(index.__getitem__, of_part), np.int64, len(of_part))
+                        total[row] += table[places].sum(axis=0)
             yield verdicts(total, seen)
 
     def verdicts(total: np.ndarray, seen: np.ndarray) -> pd.DataFrame:
