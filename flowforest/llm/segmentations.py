@@ -309,7 +309,8 @@ def encode(text: Column, key: Column, vocabulary: PieceVocabulary, samples: int
     Samples of a text are distinct; a text with fewer segmentations than ``samples`` gets them
     all, an empty one gets one without tokens, and a null text has a null result. The same row
     key and text always give the same samples. Of texts beyond a million characters, later
-    parts are drawn anew for each sample.
+    parts are drawn anew for each sample. ``log_inclusion`` covers all parts, so the probability
+    over the inclusion probability weights samples without bias for texts of any length.
     """
     kind = "array<struct<tokens: array<int>, log_probability: double, log_inclusion: double>>"
 
@@ -338,7 +339,8 @@ def encode(text: Column, key: Column, vocabulary: PieceVocabulary, samples: int
                 for part in later:
                     seed = mix(np.array([seed + np.uint64(number)]))[0]
                     ((more, extra, _),) = single.encode([part], np.array([seed]))[0]
-                    tokens, chance = np.concatenate([tokens, more]), chance + extra
+                    # A drawn part is included with its own probability, given the parts before.
+                    tokens, chance, inclusion = np.concatenate([tokens, more]), chance + extra, inclusion + extra
                 done.append((tokens, chance, inclusion))
             out.append(done if text is not None else None)
         return out

@@ -183,7 +183,7 @@ def test_reply_tree_branches_and_round_trip(spark):
 
 
 def test_segmentations_decode_and_differ(spark):
-    long = "x" * (1 << 20) + "\n\nnext part "
+    long = "x" * (1 << 20) + "\n\n" + "next part " * 500
     texts = [long, "Plain words, twice: plain words.", "▁ mark", "日本 \0 😀\n\n  end ", " ", "", None, "y" * 500]
     vocabulary = read_vocabulary()
     docs = documents(spark, enumerate(texts))
@@ -195,6 +195,8 @@ def test_segmentations_decode_and_differ(spark):
         samples = row["samples"] or []
         ways = {None: 0, "": 1, " ": 2}.get(row["text"], 3)  # two spaces are one piece or two
         assert len({tuple(sample["tokens"]) for sample in samples}) == len(samples) == ways
+        if row["text"] == long:  # weights of likely and unlikely samples alike stay near one
+            assert all(abs(sample["log_probability"] - sample["log_inclusion"]) < 6 for sample in samples)
 
 
 def test_inclusion_scores_are_unbiased():
