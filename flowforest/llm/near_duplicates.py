@@ -25,8 +25,10 @@ SAMPLES = 24
 SAMPLE_SHINGLES = 3
 #: Equal samples that make two documents candidates; similar ones have about half of all equal.
 SHARED_SAMPLES = 2
-#: Classes of a bucket that all others meet in each round after the first.
-HUBS = 32
+#: Documents of a bucket that all other classes meet at first, and how their number grows.
+HUBS, MORE_HUBS = 32, 4
+#: Growth of the number of partners that a document is aligned with, as long as it stays unjoined.
+MORE_TURNS = 8
 FACTORS = multipliers(SAMPLES, seed=5)
 
 
@@ -132,9 +134,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     document. Rows with a null id take no part; null texts stand alone.
 
     Equal texts are compared once. Every text is first aligned with one earlier text, the one
-    it shares most samples with. Classes that still meet in a bucket are then compared through
-    one text each, ``HUBS`` of them with all others a round, until every bucket is used up. So a
-    large family of copies costs about one alignment for each member, never one for each pair.
+    it shares most samples with, which joins most of a large family of copies at one alignment
+    for each member. Texts of different classes that still meet in a bucket are then aligned,
+    some of them with all others a round and the likeliest pairs first, until every such pair has
+    been aligned or joined by other links.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     digest = [F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2")]
@@ -147,16 +150,20 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     buckets = copies.where("doc_id = original").select("doc_id", F.explode(F.array_distinct("keys")).alias("bucket"))
     buckets = shared(buckets.withColumn("class_id", F.col("doc_id")))
 
-    found, hubs = None, 1
+    found = cut_lineage(aligned(best_partners(buckets), known, similarity), "aligned")
+    labels = connected_components(found)
+    buckets = shared(with_classes(buckets, labels))
+    hubs = HUBS
     while not buckets.isEmpty():
-        pairs, buckets = candidates(buckets, sketches, hubs)
-        new = cut_lineage(aligned(pairs, known, similarity), "aligned")
-        found = new if found is None else found.union(new)
-        if not new.isEmpty():
-            buckets = by_class(buckets, connected_components(found))
-        buckets = shared(buckets)
-        hubs = HUBS
-    labels = connected_components(links if found is None else links.union(found))
+        pairs, buckets = hub_pairs(buckets, sketches, hubs)
+        hubs, turns = hubs * MORE_HUBS, 1
+        while not pairs.isEmpty():
+            found = found.union(cut_lineage(aligned(pairs.where(F.col("turn") <= turns), known, similarity), "aligned"))
+            labels = connected_components(found)
+            pairs = cut_lineage(unjoined(pairs.where(F.col("turn") > turns), labels), "pairs")
+            turns *= MORE_TURNS
+        buckets = shared(with_classes(buckets, labels))
+    labels = connected_components(links.union(found))
     ids = docs.select("doc_id").distinct()
     labelled = ids.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return labelled.select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))
@@ -165,43 +172,57 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 def shared(buckets: DataFrame) -> DataFrame:
     """Rows that can still give candidates.
 
-    Their bucket holds two classes or more, and their class is in two buckets or more: of two
-    classes that met twice, one has been a hub in every bucket that either has left.
+    Their bucket holds two classes or more, and their document is in ``SHARED_SAMPLES`` buckets or
+    more: of two documents that share so many, one has been a hub in every bucket that either left.
     """
-    for group, member in (("bucket", "class_id"), ("class_id", "bucket")):
-        ends = buckets.groupBy(group).agg(F.min(member).alias("least"), F.max(member).alias("greatest"))
-        buckets = cut_lineage(buckets.join(ends.where("least < greatest").select(group), group), "buckets")
-    return buckets
+    ends = buckets.groupBy("bucket").agg(F.min("class_id").alias("least"), F.max("class_id").alias("greatest"))
+    buckets = cut_lineage(buckets.join(ends.where("least < greatest").select("bucket"), "bucket"), "buckets")
+    often = buckets.groupBy("doc_id").count().where(F.col("count") >= SHARED_SAMPLES).select("doc_id")
+    return cut_lineage(buckets.join(often, "doc_id"), "buckets")
 
 
-def by_class(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """One document for each bucket and class, after ``labels`` have joined classes."""
+def with_classes(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """The same rows after ``labels`` have joined classes."""
     joined = buckets.drop("class_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    classes = joined.groupBy("bucket", F.coalesce("component", "doc_id").alias("class_id"))
-    return classes.agg(F.min("doc_id").alias("doc_id"))
+    return joined.select("doc_id", "bucket", F.coalesce("component", "doc_id").alias("class_id"))
 
 
-def candidates(buckets: DataFrame, sketches: DataFrame, hubs: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of documents to align this round, and the rows that stay for the next.
+def unjoined(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose documents ``labels`` leave in different classes."""
+    for end in "ab":
+        pairs = pairs.join(labels.select(F.col("node").alias(end), F.col("component").alias(f"{end}_class")), end, "left")
+    return pairs.where(F.coalesce("a_class", "a") != F.coalesce("b_class", "b")).drop("a_class", "b_class")
+
+
+def best_partners(buckets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each document and the first of a bucket that it meets most often."""
+    first = cut_lineage(buckets.groupBy("bucket").agg(F.min("doc_id").alias("a")), "hubs")
+    met = buckets.join(first, "bucket").where("a < doc_id").groupBy("a", F.col("doc_id").alias("b")).agg(F.count("*").alias("n"))
+    best = met.where(F.col("n") >= SHARED_SAMPLES).groupBy("b")
+    best = best.agg(F.max(F.struct("n", (-F.col("a")).alias("earlier"))).alias("best"))
+    return best.select((-F.col("best.earlier")).alias("a"), "b")
+
+
+def hub_pairs(buckets: DataFrame, sketches: DataFrame, hubs: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b, turn) of documents to align this round, and the rows that stay for the next.
 
-    Every row of a bucket meets the ``hubs`` first classes there. Classes that meet in
-    ``SHARED_SAMPLES`` buckets are candidates, through one document of each, and so are documents
-    that meet once but have as many equal samples. With a single hub, a document is aligned only
-    with the hub it meets most often, and all rows stay.
+    Up to ``hubs`` documents of each bucket meet all documents of other classes there, then leave it.
+    They come from the smaller classes, so the largest one, often a family of thousands of
+    copies, never has to meet itself. Documents with ``SHARED_SAMPLES`` equal samples are pairs;
+    the partner most like ``b`` has the first turn.
     """
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("class_id"))
-    first = buckets.withColumn("place", place).where(F.col("place") <= hubs)
+    sizes = cut_lineage(buckets.groupBy("bucket", "class_id").agg(F.count("*").alias("size")), "sizes")
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("size", "class_id")).alias("largest"))
+    smaller = sizes.join(largest, "bucket").where("class_id <> largest.class_id").drop("largest")
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("size", "class_id", "doc_id"))
+    first = buckets.join(smaller, ["bucket", "class_id"]).withColumn("place", place).where(F.col("place") <= hubs)
     first = cut_lineage(first.select("bucket", F.col("class_id").alias("hub"), F.col("doc_id").alias("a")), "hubs")
-    met = buckets.join(first, "bucket").where("hub < class_id").groupBy("hub", "class_id")
-    met = met.agg(F.count("*").alias("n"), F.min(F.struct("a", F.col("doc_id").alias("b"))).alias("pair"))
-    met = met.select("n", "pair.*")
-    if hubs == 1:
-        best = met.where(F.col("n") >= SHARED_SAMPLES).groupBy("b")
-        best = best.agg(F.max(F.struct("n", (-F.col("a")).alias("earlier"))).alias("best"))
-        return best.select((-F.col("best.earlier")).alias("a"), "b"), buckets
+    met = buckets.join(first, "bucket").where("hub <> class_id")
+    met = met.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
     for end in "ab":
         met = met.join(sketches.select(F.col("doc_id").alias(end), F.col("keys").alias(f"keys_{end}")), end)
-    equal = F.size(F.array_intersect("keys_a", "keys_b"))
-    pairs = met.where(F.greatest("n", equal) >= SHARED_SAMPLES).select("a", "b").distinct()
-    taken = first.select("bucket", F.col("hub").alias("class_id"))
-    return pairs, buckets.join(taken, ["bucket", "class_id"], "left_anti")
+    met = met.select("a", "b", F.size(F.array_intersect("keys_a", "keys_b")).alias("equal")).where(F.col("equal") >= SHARED_SAMPLES)
+    turn = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("equal"), "a"))
+    pairs = cut_lineage(met.distinct().select("a", "b", turn.alias("turn")), "pairs")
+    taken = first.select("bucket", F.col("a").alias("doc_id"))
+    return pairs, buckets.join(taken, ["bucket", "doc_id"], "left_anti")

@@ -134,6 +134,19 @@ def test_near_duplicate_classes(spark):
     assert found == {**{i: i for i in range(6)}, 10: 0, 11: 1, 12: 1, 13: 13, 14: 14}
 
 
+def test_classes_meet_through_any_member(spark):
+    """Copies that drift, 1 - 2 - 4 - 3: the first documents of both halves are not similar."""
+    draw = random.Random(11)
+    rows = []
+    for family in range(0, 300, 10):
+        words = sentence(draw, 300).split()
+        for block, number in enumerate((1, 2, 4, 3)):
+            rows.append((family + number, " ".join(words)))
+            words[block * 70 : block * 70 + 36] = sentence(draw, 36).split()
+    found = near_duplicates.near_duplicate_classes(documents(spark, rows)).collect()
+    assert {row["doc_id"]: row["class_id"] for row in found} == {i: i // 10 * 10 + 1 for i, _ in rows}
+
+
 def test_repeated_passages(spark):
     draw = random.Random(5)
     passage = sentence(draw, 55)
