@@ -1,10 +1,11 @@
-"""Passages that repeat across documents, found by MinHash banding of short paragraphs.
+"""Passages that repeat across documents, found by short paragraphs cut by content.
 
 Repeated passages start anywhere, so paragraphs are cut by content: among any 25 neighbouring
 starting points, the one whose first words have the least hash opens a paragraph of 26 words.
 Every passage of 50 words therefore holds the same whole paragraphs wherever it stands.
-Paragraphs that collide in a band are compared, and clusters of equal or similar ones tell which
-copies can be removed.
+A changed word inside a paragraph changes five of its 22 shingles, so similar paragraphs differ at
+their ends only and share one long run of words. Those runs are the keys that join all similar
+paragraphs, and their clusters tell which copies can be removed.
 """
 
 from __future__ import annotations
@@ -12,13 +13,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowforest.llm.components import connected_components
-from flowforest.llm.words import BASE, SHINGLE_WORDS, mix, multipliers, shingle_hashes, word_hashes
+from flowforest.llm.words import SHINGLE_WORDS, multipliers, shingle_hashes, word_hashes
 from flowforest.session import cut_lineage
 
 PASSAGE_WORDS = 50
@@ -26,83 +26,53 @@ PARAGRAPH_WORDS = 26
 STARTS = PASSAGE_WORDS - PARAGRAPH_WORDS + 1
 PARAGRAPH_SHINGLES = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
 SIMILARITY = 0.8
-BANDS, BAND_ROWS = 2, 2
-FACTORS = multipliers(BANDS * BAND_ROWS + 1, seed=7)
+RANK = multipliers(5, seed=7)[-1]
 windows = np.lib.stride_tricks.sliding_window_view
 
 
 def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
     """First words of the paragraphs of a text with these five-word shingles."""
-    ranks = shingles[: len(shingles) - PARAGRAPH_SHINGLES + 1] * FACTORS[-1]
+    ranks = shingles[: len(shingles) - PARAGRAPH_SHINGLES + 1] * RANK
     if len(ranks) < STARTS:
         return np.zeros(0, np.int64)
     return np.unique(windows(ranks, STARTS).argmin(axis=1) + np.arange(len(ranks) - STARTS + 1))
 
 
-def banded_paragraphs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, content hash, band keys) of every paragraph of a text."""
+def spare_words(similarity: float) -> int:
+    """Words at the ends in which paragraphs of this five-word similarity can differ."""
+    spare = int(PARAGRAPH_SHINGLES * (1 - similarity) / (1 + similarity) + 1e-9)
+    if spare >= SHINGLE_WORDS:
+        raise ValueError("paragraphs this different need not share a long run of words")
+    return spare
+
+
+def keyed_paragraphs(text: str, spare: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, content hash, hashes of the runs without ``spare`` words) of every paragraph."""
     words = word_hashes(text)
-    shingles = shingle_hashes(words)
-    starts = paragraph_starts(shingles)
+    starts = paragraph_starts(shingle_hashes(words))
     if not len(starts):
-        return starts, starts, np.zeros((0, BANDS), np.int64)
+        return starts, starts, np.zeros((0, spare + 1), np.int64)
     content = shingle_hashes(words, PARAGRAPH_WORDS)[starts]
-    own = windows(shingles, PARAGRAPH_SHINGLES)[starts]
-    keys = np.zeros((len(starts), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
-    for number, factor in enumerate(FACTORS[:-1]):
-        band = number // BAND_ROWS
-        keys[:, band] = mix(keys[:, band] * BASE + (own * factor).min(axis=1))
-    return starts, content.view(np.int64), keys.view(np.int64)
+    runs = shingle_hashes(words, PARAGRAPH_WORDS - spare)[starts[:, None] + np.arange(spare + 1)]
+    return starts, content.view(np.int64), runs.view(np.int64)
 
 
-def band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (doc_id, start, content, band) of the paragraphs of (doc_id, text) rows."""
+def run_rows(batches: Iterator[pa.RecordBatch], spare: int) -> Iterator[pa.RecordBatch]:
+    """Rows (doc_id, start, content, run) of the paragraphs of (doc_id, text) rows."""
     for batch in batches:
-        found = [banded_paragraphs(text.as_py()) for text in batch["text"]]
+        found = [keyed_paragraphs(text.as_py(), spare) for text in batch["text"]]
         sizes = [len(starts) for starts, _, _ in found]
         columns = [np.repeat(batch["doc_id"].to_numpy(zero_copy_only=False), sizes)]
         columns += [np.concatenate([paragraph[column] for paragraph in found]) for column in (0, 1)]
-        bands = np.concatenate([keys for _, _, keys in found])
-        columns = [np.repeat(column, BANDS) for column in columns] + [bands.ravel()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "content", "band"])
-
-
-def paragraph_shingles(text: Column, starts: Column) -> Column:
-    """For each start, the shingles of the paragraph there."""
-
-    @F.pandas_udf("array<array<long>>")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.Series:
-        def one(text: str, starts: np.ndarray) -> list:
-            shingles = shingle_hashes(word_hashes(text)).view(np.int64)
-            return [shingles[start : start + PARAGRAPH_SHINGLES] for start in starts]
+        runs = np.concatenate([keys for _, _, keys in found])
+        columns = [np.repeat(column, spare + 1) for column in columns] + [runs.ravel()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "content", "run"])
 
-        return pd.Series([one(*row) for row in zip(texts, starts, strict=True)])
 
-    return cut(text, starts)
-
-
-def similar_contents(colliding: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of different contents that share a band and enough five-word shingles.
-
-    Each content meets the first one of its band. Equal contents need no comparison.
-    """
-    place = F.struct("doc_id", "start", "content")
-    first = cut_lineage(colliding.groupBy("band").agg(F.min(place).alias("first")), "bands")
-    pairs = colliding.join(first, "band").where("content <> first.content")
-    pairs = pairs.groupBy(F.col("first.content").alias("a"), F.col("content").alias("b")).agg(
-        F.min(F.struct("first.doc_id", "first.start")).alias("place_a"), F.min(F.struct("doc_id", "start")).alias("place_b")
-    )
-    pairs = cut_lineage(pairs, "pairs")
-    wanted = pairs.select("a", "place_a.*").union(pairs.select("b", "place_b.*")).toDF("content", "doc_id", "start")
-    wanted = wanted.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("place"))
-    wanted = wanted.groupBy("place.doc_id").agg(F.collect_list("place.start").alias("starts"), F.collect_list("content").alias("contents"))
-    cut = docs.join(wanted, "doc_id").select("contents", paragraph_shingles(F.col("text"), F.col("starts")).alias("cut"))
-    cut = cut.select(F.explode(F.arrays_zip("contents", "cut")).alias("one")).select("one.contents", "one.cut")
-    cut = cut_lineage(cut, "shingles")
-    for end in "ab":
-        pairs = pairs.join(cut.select(F.col("contents").alias(end), F.col("cut").alias(f"cut_{end}")), end)
-    common, union = F.size(F.array_intersect("cut_a", "cut_b")), F.size(F.array_union("cut_a", "cut_b"))
-    return pairs.where(common >= similarity * union).select("a", "b")
+def similar_contents(colliding: DataFrame) -> DataFrame:
+    """Links (a, b) that join all contents with a common run; each run links to its least content."""
+    first = cut_lineage(colliding.groupBy("run").agg(F.min("content").alias("a")), "runs")
+    return colliding.join(first, "run").where("content <> a").select("a", F.col("content").alias("b")).distinct()
 
 
 def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -115,12 +85,13 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     the same fate are one row. Shorter texts, null texts and null ids have no passages; rows that
     share an id are one document, and repeats within a document are left alone.
     """
+    spare = spare_words(similarity)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
-    paragraphs = docs.mapInArrow(band_rows, "doc_id long, start long, content long, band long")
-    ends = paragraphs.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    repeated = cut_lineage(ends.where("first < last").select("band"), "repeated")
-    colliding = cut_lineage(paragraphs.join(repeated, "band"), "colliding")
-    labels = connected_components(similar_contents(colliding, docs, similarity))
+    paragraphs = docs.mapInArrow(lambda batches: run_rows(batches, spare), "doc_id long, start long, content long, run long")
+    ends = paragraphs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    repeated = cut_lineage(ends.where("first < last").select("run"), "repeated")
+    colliding = cut_lineage(paragraphs.join(repeated, "run"), "colliding")
+    labels = connected_components(similar_contents(colliding))
     labels = labels.select(F.col("node").alias("content"), "component")
     places = colliding.select("doc_id", "start", "content").distinct().join(labels, "content", "left")
     places = cut_lineage(places.select("doc_id", "start", F.coalesce("component", "content").alias("cluster")), "places")

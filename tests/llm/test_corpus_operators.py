@@ -159,6 +159,20 @@ def test_repeated_passages(spark):
         assert start - 5 <= row["first_word"] and row["first_word"] + row["n_words"] <= start + 60
 
 
+def test_similar_paragraphs_around_a_frequent_phrase(spark):
+    draw = random.Random(12)
+    phrase = sentence(draw, 19)
+    ends = [sentence(draw, 6) for _ in range(60)]
+    rows = [(i, f"{sentence(draw, 30)} {phrase} {ends[i // 2]} {sentence(draw, 30)}") for i in range(120)]
+    cut = []
+    for i, text in rows:
+        shingles = passages.shingle_hashes(passages.word_hashes(text))
+        starts = passages.paragraph_starts(shingles)
+        cut += [(i, set(shingles[start : start + passages.PARAGRAPH_SHINGLES].tolist())) for start in starts]
+    expected = {i for i, a in cut for j, b in cut if i != j and len(a & b) >= 0.8 * len(a | b)}
+    assert expected and {row["doc_id"] for row in passages.repeated_passages(documents(spark, rows)).collect()} == expected
+
+
 def test_nearest_matches_brute_force(spark):
     draw = np.random.default_rng(6)
     x = draw.normal(size=(150, 9)).round(1)
