@@ -81,8 +81,8 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     Returns ``doc_id``, ``first_word`` (from 0), ``n_words``, ``remove`` and ``kept_in``: of each
     cluster of similar passages, the document with the smallest id keeps its copy. Any passage of
     ``PASSAGE_WORDS`` words that two documents share word for word is found; a passage with
-    few edits is found through the paragraphs between them. Neighbouring paragraphs that share
-    the same fate are one row. Shorter texts, null texts and null ids have no passages; rows that
+    few edits is found through the paragraphs between them. Neighbouring paragraphs that are
+    kept in the same document are one row. Shorter texts, null texts and null ids have no passages; rows that
     share an id are one document, and repeats within a document are left alone.
     """
     spare = spare_words(similarity)
@@ -99,12 +99,11 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     clusters = cut_lineage(clusters.where("kept_in < last").drop("last"), "clusters")
     places = places.join(clusters, "cluster").withColumn("remove", F.col("doc_id") > F.col("kept_in"))
 
-    order = Window.partitionBy("doc_id", "remove").orderBy("start")
+    order = Window.partitionBy("doc_id", "remove", "kept_in").orderBy("start")
     apart = F.coalesce(F.col("start") - F.lag("start").over(order) > PARAGRAPH_WORDS, F.lit(True))
     runs = places.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(order))
-    runs = runs.groupBy("doc_id", "remove", "run").agg(
+    runs = runs.groupBy("doc_id", "remove", "kept_in", "run").agg(
         F.min("start").alias("first_word"),
         (F.max("start") - F.min("start") + PARAGRAPH_WORDS).alias("n_words"),
-        F.min("kept_in").alias("kept_in"),
     )
     return runs.select("doc_id", "first_word", "n_words", "remove", "kept_in")

@@ -159,6 +159,14 @@ def test_repeated_passages(spark):
         assert start - 5 <= row["first_word"] and row["first_word"] + row["n_words"] <= start + 60
 
 
+def test_neighbouring_passages_name_their_own_keepers(spark):
+    draw = random.Random(13)
+    words = sentence(draw, 100).split()
+    rows = [(1, " ".join(words[:60])), (5, " ".join(words[40:])), (9, " ".join(words))]
+    found = passages.repeated_passages(documents(spark, rows)).collect()
+    assert {(row["doc_id"], row["kept_in"]) for row in found} == {(1, 1), (5, 5), (9, 1), (9, 5)}
+
+
 def test_similar_paragraphs_around_a_frequent_phrase(spark):
     draw = random.Random(12)
     phrase = sentence(draw, 19)
