@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowforest.llm import decontamination, languages, lines, near_duplicates, nearest, passages, quality, segmentations, toxicity
+from flowforest.llm import decontamination, languages, lines, near_duplicates, nearest, passages, quality, ranking
+from flowforest.llm import segmentations, toxicity, vector_tree
 from flowforest.llm.vocabulary import read_vocabulary
 
 
@@ -65,6 +68,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
 
 
+def neighbouring_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors found nearest to every fiftieth one by cosine, through a tree of centroids."""
+    vectors = read(spark, folder, "embeddings")
+    return vector_tree.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    return ranking.ranked_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, as the labels mark it."""
     docs = read(spark, folder, "documents")
@@ -94,3 +108,8 @@ def segmented(docs: DataFrame) -> DataFrame:
     encoded = docs.select("doc_id", "text", samples.alias("samples"))
     decoded = segmentations.decode(F.col("samples")[0]["tokens"], vocabulary)
     return encoded.select("doc_id", "samples", decoded.eqNullSafe(F.col("text")).alias("decodes"))
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL that returns what the report ``name`` of this module returns."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
