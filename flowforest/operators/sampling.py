@@ -16,9 +16,10 @@ from flowforest.schema import FLOW_ID, LABEL, SPLIT_SEED, TEST_FRACTION
 TRAINED_LABELS = (0.0, 1.0)
 
 
-def split_value(id_col: str = FLOW_ID, seed: int = SPLIT_SEED) -> Column:
+def split_value(id_col: str | Column = FLOW_ID, seed: int = SPLIT_SEED) -> Column:
     """u in [0, 1): the first 32 bits of md5('<seed>:<id>') divided by 2^32."""
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
+    id_col = F.col(id_col) if isinstance(id_col, str) else id_col
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), id_col.cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
 
 
@@ -39,11 +40,6 @@ def train_test_split(
     )
 
 
-def random_split(df: DataFrame, seed: int = SPLIT_SEED, test_fraction: float = TEST_FRACTION):
-    """Spark's seeded ``randomSplit``; membership depends on partitioning, unlike the hash split."""
-    return df.randomSplit([1.0 - test_fraction, test_fraction], seed)
-
-
 def class_counts(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Rows per label value, the label as a double."""
     return df.groupBy(F.col(label).cast("double").alias(label)).agg(
@@ -70,14 +66,12 @@ def collect_class_weights(df: DataFrame, label: str = LABEL) -> dict[float, tupl
 
 
 def weight_column(weights: dict[float, tuple[int, float]], label: str = LABEL) -> Column:
-    """A CASE expression giving each row its class weight; unknown classes get null."""
-    expr = None
-    for value, (_, w) in sorted(weights.items(), key=lambda kv: (kv[0] is None, kv[0])):
-        if value is None:
-            continue
-        cond = F.col(label).cast("double") == F.lit(float(value))
-        expr = F.when(cond, F.lit(float(w))) if expr is None else expr.when(cond, F.lit(float(w)))
-    return expr if expr is not None else F.lit(None).cast("double")
+    """The weight of class 0 for label 0, and that of class 1 for every other label.
+
+    A class that ``weights`` lacks gives a null weight.
+    """
+    normal, attack = (F.lit(weights[c][1] if c in weights else None).cast("double") for c in TRAINED_LABELS)
+    return F.when(F.col(label).cast("double") == 0, normal).otherwise(attack)
 
 
 def attach_class_weights(

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowforest.operators import connections
 from flowforest.operators import features as feat
+from flowforest.operators import incidents
 from flowforest.operators import metrics as met
 from flowforest.operators import prepare as prep
 from flowforest.operators import profile as prof
@@ -522,6 +524,30 @@ def missed_attacks_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Streams. Each report runs its stream over the stored table until caught up, stops it,
+def train_from_capture_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full job over capture files: stored predictions of held-out lines."""
+    manifest = table(spark, tables_dir, "feature_manifest")
+    lines = table(spark, tables_dir, "capture_lines")
+    loaded = cap.ingest_capture(spark, lines, manifest, scratch_path(spark, "capture"))
+    return jobs.train_from_capture(
+        loaded.typed,
+        collection_path=scratch_path(spark, "capture_predictions"),
+        csv_path=scratch_path(spark, "capture_predictions_csv"),
+    ).predictions
+
+
+# Recent connections and incidents.
+
+def recent_connection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven recent-connection features of every flow, counted from the flows themselves."""
+    return connections.recent_connection_counts(_flows(spark, tables_dir))
+
+
+def attack_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged flows of each run and source, grouped where less than five minutes part them."""
+    return incidents.attack_incidents(_verdicts(spark, tables_dir), _flows(spark, tables_dir))
+
+
 # starts it again on the same checkpoint (which must add nothing), and reads the sink.
 
 def _table_path(d: str, name: str) -> str:
@@ -570,7 +596,7 @@ def stream_dedup_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = _flows(spark, tables_dir)
     flows = read_stream(spark, _table_path(tables_dir, "flow_records"), stored.schema)
     _run_twice(lambda: sj.dedup_flow_stream(flows, f"{base}/flows", f"{base}/checkpoint"))
-    return sj.read_first_arrivals(spark, f"{base}/flows", stored.columns)
+    return sj.read_earliest_copies(spark, f"{base}/flows", stored.columns)
 
 
 def stream_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,22 +7,23 @@ held-out flows, evaluate, store predictions and export them as CSV.
 ``baseline_job``: the simpler variant: no rounding or deduplication, an unweighted forest on
 all 40 features, F1 and accuracy, stored predictions.
 
-Both jobs build one training table: prepared rows with their split, class and weight,
-written once to the shared checkpoint folder and read back hash-partitioned and sorted by flow
-id, in as many partitions as its rows ask for, so a fixed seed gives the same forest whatever
-the session's settings. Every later pass (the forests'
+``train_from_capture``: the full job over typed lines of capture files.
+
+All jobs build one training table: the ids, features, class and split of prepared rows,
+hash-partitioned and sorted by id in as many partitions as its rows ask for, so a fixed seed
+gives the same forest whatever the session's settings. It is checkpointed in that form. Every later pass (the forests'
 several passes, counts, scoring) reads that table instead of re-running the cleaning
 shuffle, and a lost executor only costs the stage it was running.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowforest.operators.features import (
@@ -33,10 +34,11 @@ from flowforest.operators.features import (
 from flowforest.operators.metrics import confusion_counts, evaluation_table, with_metrics
 from flowforest.operators.model import DEFAULT_SEED, feature_importances, fit_forest, score
 from flowforest.operators.prepare import drop_incomplete, prepare_flows
-from flowforest.operators.sampling import attach_class_weights, train_test_split
+from flowforest.operators.sampling import attach_class_weights, split_value
 from flowforest.schema import (
     FLOW_ID,
     LABEL,
+    LOADED_AT,
     MAX_DEPTH,
     MODEL_FEATURES,
     NUM_TREES,
@@ -44,7 +46,7 @@ from flowforest.schema import (
     TEST_FRACTION,
     TOP_K,
 )
-from flowforest.session import cut_lineage
+from flowforest.session import checkpoint_root, cut_lineage
 from flowforest.sources.collections import csv_columns, write_collection, write_csv
 
 
@@ -80,9 +82,14 @@ def training_table(
     partitions: int | None = None,
     seed: int = SPLIT_SEED,
     test_fraction: float = TEST_FRACTION,
+    split_id: Column | None = None,
+    random: bool = False,
 ) -> TrainingTable:
     """Build the training table and write it to the shared checkpoint folder.
 
+    Rows are split by a hash of ``split_id`` (default: the flow id), or with ``random`` by a
+    seeded random number, which depends on how the rows are partitioned.
+
     ``clean="prepared"`` rounds and deduplicates (the full job); ``clean="complete"`` only
     drops incomplete rows (the baseline job). Row counts per stage, class and split come
     from one aggregation over the written table, and the class table (one row per label) is
@@ -96,10 +103,10 @@ def training_table(
         rows = drop_incomplete(flows).withColumn("_copies", F.lit(1).cast("bigint"))
     else:
         raise ValueError(f"unknown cleaning {clean!r}")
-    split = train_test_split(rows, FLOW_ID, seed, test_fraction).withColumn(
-        LABEL, F.col(LABEL).cast("double")
-    )
-    table = cut_lineage(split, "training_table")
+    u = F.rand(seed) if random else split_value(FLOW_ID if split_id is None else split_id, seed)
+    part = F.when(u >= 1.0 - test_fraction, "test").otherwise("train").alias("split")
+    needed = rows.select(FLOW_ID, F.col(LABEL).cast("double").alias(LABEL), *MODEL_FEATURES, "_copies", part)
+    table = cut_lineage(needed, "training_table")
     known = F.when(F.col(LABEL).isin(0.0, 1.0), F.col(LABEL)).otherwise(-1.0).alias(LABEL)
     stats = table.groupBy(known, "split").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("_copies").alias("copies")
@@ -117,11 +124,13 @@ def training_table(
         raise CleaningError("cleaning left no rows")
     # A forest samples rows by partition and order, so both must follow from the rows alone.
     n = partitions or TRAINING_PARTITIONS + counts["rows"] // TRAINING_PARTITION_ROWS
-    table = table.repartition(n, FLOW_ID).sortWithinPartitions(FLOW_ID)
     if len(per_class) < 2:
         raise CleaningError(f"cleaning left one class only: {sorted(per_class)}")
     if not set(per_class) <= {0.0, 1.0}:
         raise CleaningError("labels must be 0 (normal) or 1 (attack)")
+    checkpoint_root(spark)
+    # A checkpoint keeps partitions and their order, so that no later pass shuffles or sorts.
+    table = table.repartition(n, FLOW_ID).sortWithinPartitions(FLOW_ID).checkpoint()
     total, k = counts["rows"], len(per_class)
     weights = {c: (m, total / (k * m)) for c, m in per_class.items()}
     for c, (m, _) in weights.items():
@@ -241,25 +250,34 @@ def full_job(
     model_path: str | None = None,
     top_k: int = TOP_K,
     cache_key: str | None = None,
+    format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    random_split: bool = False,
 ) -> JobResult:
     """Run the full job and return its stored predictions and reports.
 
     Predictions of the held-out rows are written once to ``collection_path`` (replacing
-    it) and every later step (metrics, CSV export, the returned frame) reads them back,
-    so scoring runs once.
+    it), in any ``format`` and with any ``options`` that Spark's writers take, and every later
+    step (metrics, CSV export, the returned frame) reads them back, so scoring runs once.
+    ``random_split`` holds out random rows instead of those that their id selects.
     """
-    spark = flows.sparkSession
-    if cache_key is None:
-        run = fit_ranked_forests(training_table(flows, clean="prepared"), top_k=top_k)
+    if cache_key is None or random_split:
+        run = fit_ranked_forests(training_table(flows, random=random_split), top_k=top_k)
     else:
         run = fitted_run(flows, cache_key, clean="prepared", weighted=True, top_k=top_k)
-    data = run.data
-    scored = score(run.model_top, data.test, keep=(FLOW_ID, LABEL), features_out="features")
-    stored_cols = scored.select(
-        FLOW_ID, "prediction", LABEL, "features", "probability", "rawPrediction"
-    )
-    write_collection(stored_cols, collection_path)
-    predictions = spark.read.parquet(collection_path)
+    scored = score(run.model_top, run.data.test, keep=(FLOW_ID, LABEL), features_out="features")
+    stored = scored.select(FLOW_ID, "prediction", LABEL, "features", "probability", "rawPrediction")
+    return stored_result(run, stored, collection_path, csv_path, single_csv, model_path, top_k, format, options)
+
+
+def stored_result(
+    run: ForestRun, predictions: DataFrame, collection_path: str, csv_path: str, single_csv: bool,
+    model_path: str | None, top_k: int, format: str, options: Mapping[str, str] | None,
+) -> JobResult:
+    """Store predictions and the model, and report on what was stored."""
+    spark, schema = predictions.sparkSession, predictions.schema
+    write_collection(predictions, collection_path, format=format, options=options)
+    predictions = spark.read.format(format).options(**dict(options or {})).schema(schema).load(collection_path)
     if model_path:
         run.model_top.write().overwrite().save(model_path)
     write_csv(
@@ -268,20 +286,51 @@ def full_job(
         single_file=single_csv,
     )
     confusion = confusion_counts(predictions, [], label=LABEL)
-    metrics = evaluation_table(confusion, [])
-    per_class = with_metrics(confusion)
     return JobResult(
         predictions=predictions,
-        metrics=metrics,
-        counts=data.counts,
-        class_weights=_class_weight_frame(spark, data),
+        metrics=evaluation_table(confusion, []),
+        counts=run.data.counts,
+        class_weights=_class_weight_frame(spark, run.data),
         ranking=ranking_table(spark, run, top_k),
-        per_class=per_class,
+        per_class=with_metrics(confusion),
         run=run,
         paths={"collection": collection_path, "csv": csv_path, **({"model": model_path} if model_path else {})},
     )
 
 
+def train_from_capture(
+    typed: DataFrame,
+    *,
+    collection_path: str,
+    csv_path: str,
+    single_csv: bool = False,
+    model_path: str | None = None,
+    top_k: int = TOP_K,
+    format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    random_split: bool = False,
+) -> JobResult:
+    """The full job over typed capture lines, which have a shard and a line number but no flow id.
+
+    Lines labelled 0 or 1 take part. Of lines equal in all fields the one with the smallest shard,
+    then line number, stays, and a hash of ``<shard>:<line_no>`` holds out a fifth. Predictions are
+    stored and reported as in :func:`full_job`, by shard and line.
+    """
+    key = F.concat("shard", F.lit("\0"), F.lpad(F.col("line_no").cast("string"), 19, "0"))  # sorts like both columns
+    flows = typed.where(F.col(LABEL).isin(0, 1)).select(
+        key.alias(FLOW_ID), F.lit(None).cast("timestamp").alias(LOADED_AT), *[c for c in typed.columns if c not in ("shard", "line_no")]
+    )
+    shard = F.substring_index(FLOW_ID, "\0", 1)
+    line_no = F.substring_index(FLOW_ID, "\0", -1).cast("bigint")
+    data = training_table(flows, split_id=F.concat_ws(":", shard, line_no), random=random_split)
+    run = fit_ranked_forests(data, top_k=top_k)
+    scored = score(run.model_top, data.test, keep=(FLOW_ID, LABEL), features_out="features")
+    stored = scored.select(
+        shard.alias("shard"), line_no.alias("line_no"), LABEL, "features", "prediction", "probability", "rawPrediction"
+    )
+    return stored_result(run, stored, collection_path, csv_path, single_csv, model_path, top_k, format, options)
+
+
 def baseline_job(
     flows: DataFrame,
     *,

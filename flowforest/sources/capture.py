@@ -36,8 +36,8 @@ class ManifestField:
     column_type: str
 
 
-#: Length of a hexadecimal field of 64 bits with its prefix; longer ones do not fit a bigint.
-HEX_CHARS = 18
+#: Hexadecimal digits of 64 bits, without leading zeros; longer numbers do not fit a bigint.
+HEX_DIGITS = 16
 
 
 class ManifestError(ValueError):
@@ -97,9 +97,11 @@ def _field_values_sql(fields: Sequence[ManifestField]) -> str:
     kinds = "array(" + ", ".join(sql_string(f.column_type) for f in fields) + ")"
     t = f"trim(BOTH {sql_string(WHITE_SPACE)} FROM x)"
     present = f"(x IS NOT NULL AND {t} <> '' AND {t} <> '-')"
+    hex_digits = f"ltrim('0', substring({t}, 3))"
     as_bigint = (
         f"CASE WHEN {t} RLIKE '{INTEGER_PATTERN}' THEN try_cast({t} AS BIGINT) "
-        f"WHEN {t} RLIKE '{HEX_PATTERN}' AND length({t}) <= {HEX_CHARS} THEN try_cast(conv(substring({t}, 3), 16, 10) AS BIGINT) END"
+        f"WHEN {t} RLIKE '{HEX_PATTERN}' AND length({hex_digits}) <= {HEX_DIGITS} "
+        f"THEN try_cast(conv(concat('0', {hex_digits}), 16, 10) AS BIGINT) END"
     )
     as_double = f"CASE WHEN {t} RLIKE '{DECIMAL_PATTERN}' THEN try_cast({t} AS DOUBLE) END"
     kind = f"try_element_at({kinds}, i + 1)"

@@ -3,7 +3,7 @@
 * :func:`ingest_capture_stream`: capture lines to typed rows and a quarantine.
 * :func:`score_flow_stream`: arriving flows scored by a saved forest.
 * :func:`window_attack_count_stream`: flows and attacks per five-minute window of start time.
-* :func:`dedup_flow_stream`: the first arrival of every flow content.
+* :func:`dedup_flow_stream`: the earliest loaded copy of every flow content.
 * :func:`confusion_count_stream`: confusion counts over each flow's latest verdict.
 
 Each job takes a streaming DataFrame and output folders, starts the query and returns it.
@@ -168,7 +168,7 @@ def read_window_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     )
 
 
-# First-arrival deduplication.
+# Deduplication.
 
 # Arrival order of a row packed into one orderable number: load time in microseconds, then
 # document id (which stays below 10^20).
@@ -188,49 +188,56 @@ def dedup_flow_stream(
     checkpoint_path: str,
     trigger: dict | None = None,
 ):
-    """Append each flow content's first arrival; later copies are dropped.
+    """Keep the earliest loaded copy of each flow content, in whatever order copies arrive.
 
     A streaming aggregation keyed by the content columns (nulls equal, NaN equal, text
-    exact, as in batch grouping) keeps each content's earliest (loaded_at, flow_id) and the
-    timestamps of the first and the latest micro-batch that saw it. ``current_timestamp``
-    is fixed per micro-batch and replayed unchanged after a failure, so a content is new in
-    a micro-batch exactly when both timestamps equal it; only those rows are written, under
-    the batch id (a replay replaces its own folder). Partial aggregation before the shuffle
-    collapses a content repeated across many rows of one task.
+    exact, as in batch grouping) holds each content's earliest (loaded_at, flow_id), the
+    timestamp of the micro-batch that brought it, and that of the latest micro-batch with a
+    copy. ``current_timestamp`` is fixed per micro-batch and replayed unchanged after a
+    failure, so where both are equal this micro-batch brought a new earliest copy; only those
+    rows are written, under the batch id (a replay replaces its own folder). Partial
+    aggregation before the shuffle collapses a content repeated across many rows of one task.
     """
     content = content_columns(flows)
     keyed = flows.select(
         *content, _arrival_order().alias("_order"), F.current_timestamp().alias("_batch")
     )
-    firsts = keyed.groupBy(*content).agg(
-        F.min("_order").alias("_order"),
-        F.min("_batch").alias("_seen"),
-        F.max("_batch").alias("_last"),
+    best = keyed.groupBy(*content).agg(
+        F.min("_order").alias("_order"), F.min_by("_batch", "_order").alias("_seen"), F.max("_batch").alias("_last")
     )
-    scale = F.expr(f"CAST('{_ORDER_SCALE}' AS DECIMAL(38,0))")
-    order = F.col("_order")
-    rebuilt = [
-        F.pmod(order, scale).cast("bigint").alias(c) if c == "flow_id"
-        else F.timestamp_micros(F.floor(order / scale).cast("bigint")).alias(c) if c == "loaded_at"
-        else F.col(c)
-        for c in flows.columns
-    ]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_seen") == F.col("_last")).select(*rebuilt)
+        new = batch.where(F.col("_seen") == F.col("_last")).select(*_rebuilt(flows.columns))
         new.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
 
     writer = (
-        firsts.writeStream.outputMode("update")
+        best.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_path)
     )
     return _start(writer, trigger)
 
 
-def read_first_arrivals(spark: SparkSession, output_path: str, columns: Sequence[str]) -> DataFrame:
-    """The rows written by :func:`dedup_flow_stream`, in the flow column order."""
-    return spark.read.parquet(output_path).select(*columns)
+def _rebuilt(columns: Sequence[str]) -> list:
+    """Flow columns from content columns and the arrival order ``_order``."""
+    scale = F.expr(f"CAST('{_ORDER_SCALE}' AS DECIMAL(38,0))")
+    own = {
+        "flow_id": F.pmod(F.col("_order"), scale).cast("bigint"),
+        "loaded_at": F.timestamp_micros(F.floor(F.col("_order") / scale).cast("bigint")),
+    }
+    return [own.get(c, F.col(c)).alias(c) for c in columns]
+
+
+def read_earliest_copies(spark: SparkSession, output_path: str, columns: Sequence[str]) -> DataFrame:
+    """One row per content from what :func:`dedup_flow_stream` wrote, in the flow column order.
+
+    A copy that was loaded earlier but arrived in a later micro-batch takes the place of the one
+    written before.
+    """
+    stored = spark.read.parquet(output_path).select(*columns)
+    content = content_columns(stored)
+    first = stored.select(*content, _arrival_order().alias("_order")).groupBy(*content).agg(F.min("_order").alias("_order"))
+    return first.select(*_rebuilt(columns))
 
 
 # Confusion counts over the latest verdicts.

@@ -105,3 +105,13 @@ def test_capture_files_become_numbered_lines(spark, tmp_dir):
     manifest = spark.createDataFrame(MANIFEST, MANIFEST_SCHEMA)
     report = {(r.shard, r.outcome): r.lines for r in cap.quarantine_report(lines, manifest).collect()}
     assert report == {("s1.csv", "ok"): 2, ("s2.csv", "ok"): 1, ("s2.csv", "empty"): 1, ("s2.csv", "field_count"): 1}
+
+
+def test_padded_hexadecimal_fields(spark):
+    """Leading zeros do not make a number too large; digits beyond 64 bits do."""
+    manifest = spark.createDataFrame(MANIFEST, MANIFEST_SCHEMA)
+    texts = ["0x" + "0" * 30 + "b1", "0x0", "0x7fffffffffffffff", "0x8000000000000000", "0x1" + "0" * 16]
+    lines = _lines(spark, [("a.csv", i, f"h,{text},1.0,0") for i, text in enumerate(texts)])
+    parsed = cap.parse_lines(lines, cap.manifest_fields(manifest))
+    got = {r["line_no"]: (r["outcome"], r["sport"]) for r in parsed.collect()}
+    assert got == {0: ("ok", 177), 1: ("ok", 0), 2: ("ok", 2**63 - 1), 3: ("bad_number", None), 4: ("bad_number", None)}

@@ -26,11 +26,12 @@ def _rows(df, cols=None):
     return sorted((tuple(r) for r in df.select(*cols).collect()), key=str)
 
 
-def test_dedup_stream_keeps_first_arrival_across_restarts(spark, tmp_dir):
+def test_dedup_stream_keeps_earliest_copy_across_restarts(spark, tmp_dir):
     later = BASE_TIME + dt.timedelta(hours=5)
     first = [flow(1, dur=1.0), flow(2, dur=2.0), flow(3, dur=float("nan")), flow(4, dur=1.0, attack_cat=None),
              flow(6, dur=5.0, loaded_at=later), flow(5, dur=5.0, loaded_at=BASE_TIME)]
-    second = [flow(7, dur=1.0), flow(8, dur=float("nan")), flow(9, dur=9.0), flow(10, dur=9.0)]
+    second = [flow(7, dur=1.0), flow(8, dur=float("nan")), flow(9, dur=9.0), flow(10, dur=9.0),
+              flow(11, dur=2.0, loaded_at=BASE_TIME - dt.timedelta(days=1))]
     landing = f"{tmp_dir}/landing"
     schema = flows_frame(spark, first).schema
     _land(flows_frame(spark, first), landing)
@@ -39,11 +40,8 @@ def test_dedup_stream_keeps_first_arrival_across_restarts(spark, tmp_dir):
     _land(flows_frame(spark, second), landing)
     for _ in range(2):
         run_until_caught_up(sj.dedup_flow_stream(read_stream(spark, landing, schema), f"{tmp_dir}/out", f"{tmp_dir}/ckpt"))
-    out = sj.read_first_arrivals(spark, f"{tmp_dir}/out", schema.names)
-    assert sorted(r.flow_id for r in out.collect()) == [1, 2, 3, 5, 9]
-    allrows = flows_frame(spark, first + second)
-    kept = prep.duplicate_groups(allrows)
-    assert sorted(r.flow_id for r in kept.collect()) == [1, 2, 3, 5, 9]
+    out = sj.read_earliest_copies(spark, f"{tmp_dir}/out", schema.names)
+    assert sorted(r.flow_id for r in out.collect()) == [1, 3, 5, 9, 11]
     nan_row = [r for r in out.collect() if r.flow_id == 3][0]
     assert nan_row.dur != nan_row.dur
 
