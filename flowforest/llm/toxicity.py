@@ -1,15 +1,16 @@
 """Toxic passages by maximum-scoring segment search.
 
 Every word has a score: the log-odds of standing in a toxic document, smoothed by a Dirichlet
-prior taken from the whole sample, less a constant that makes ordinary text score below zero. A
-single scan then finds all segments that cannot gain by growing or shrinking. The best segment
-of harmless documents follows an extreme-value distribution, which turns a document's segments
-into the chance of seeing nothing like them in harmless text of that length.
+prior taken from the whole sample and lowered by its uncertainty; ordinary words score below zero.
+A single scan then finds all segments that cannot gain by growing or shrinking. The best segment
+of harmless documents follows an extreme-value distribution, which tells how surprising each
+segment would be in harmless text of that length; a document's surprises are added up.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -20,19 +21,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowforest.llm.text import parts
-from flowforest.llm.words import WORDS
 from flowforest.session import cut_lineage
 
 #: Labelled documents used to learn from, at most.
 SAMPLE_DOCUMENTS = 20_000
-PRIOR_DOCUMENTS = 10.0
+PRIOR_CONTEXTS = 5.0
+HALVES = ("first", "second")
 ORDINARY_WORD = -0.7
-STEM_BYTES = 6
+#: Standard errors by which a score is lowered.
+CERTAINTY = 3.0
+STEM_CHARS = 6
+WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
-def stem(word: bytes) -> bytes:
-    """The first bytes of a word, which stand for words that are rare themselves."""
-    return word[:STEM_BYTES] + b"*"
+def stem(word: str) -> str:
+    """The first characters of a word, which stand for words that are rare themselves."""
+    return word[:STEM_CHARS] + "*"
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,7 @@ class ToxicityModel:
     document's surprise into the probability of the label.
     """
 
-    tokens: dict[bytes, float]
+    tokens: dict[str, float]
     scale: float = 1.0
     rate: float = 1e-3
     slope: float = 1.0
@@ -52,41 +56,44 @@ class ToxicityModel:
     def segments(self, text: str) -> tuple[int, list[tuple[int, int, float]]]:
         """Number of words, and all maximal segments (first word, end, score) of a text."""
         scores, n = self.tokens.get, 0
-        found: list[tuple[int, int, float, float]] = []
+        found: list[tuple[int, int, float, float, int]] = []
         total = 0.0
         for part in parts(text):
-            for word in WORDS.findall(part.encode().lower()):
+            for word in WORDS.findall(part.lower()):
                 score = scores(word) or scores(stem(word), ORDINARY_WORD)
                 n += 1
                 if score > 0:
                     join(found, n - 1, n, total, total + score)
                 total += score
-        return n, [(start, end, after - before) for start, end, before, after in found]
+        return n, [(start, end, after - before) for start, end, before, after, _ in found]
 
     def surprise(self, n: int, segments: list[tuple[int, int, float]]) -> float:
-        """Log of how seldom harmless text of ``n`` words has a segment as good as the best."""
-        best = max((score for _, _, score in segments), default=0.0)
-        return max(0.0, self.scale * best - math.log(self.rate * n + 1))
+        """Summed over segments, the log of how seldom harmless text of ``n`` words has one as good."""
+        usual = math.log(self.rate * n + 1)
+        return sum(max(0.0, self.scale * score - usual) for _, _, score in segments)
 
     def probability(self, surprise: float) -> float:
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * surprise + self.offset))))
+        """Chance of the label; further surprises add ever less to it."""
+        return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * math.log1p(surprise) + self.offset))))
 
 
 def join(found: list, start: int, end: int, before: float, after: float) -> None:
     """Add a positive word to the maximal segments, merging those that it extends.
 
     ``before`` and ``after`` are the running totals of all scores around a segment. A new
-    segment absorbs the nearest earlier one that starts lower, if it also ends higher.
+    segment absorbs the nearest earlier one that starts lower, if it also ends higher. Each
+    segment keeps the place of that earlier one, so the whole scan takes linear time.
     """
-    while found:
-        place = len(found) - 1
+    place = len(found) - 1
+    while True:
         while place >= 0 and found[place][2] >= before:
-            place -= 1
+            place = found[place][4]
         if place < 0 or found[place][3] >= after:
             break
-        start, _, before, _ = found[place]
+        start, _, before, _, lower = found[place]
         del found[place:]
-    found.append((start, end, before, after))
+        place = lower
+    found.append((start, end, before, after, place))
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
@@ -100,61 +107,91 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, limit: in
     return docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
-def token_scores(sample: DataFrame, certainty: float = 4.0) -> dict[bytes, float]:
-    """Log-odds of tokens that stand in toxic documents surely more often than elsewhere.
+def token_counts(sample: DataFrame) -> DataFrame:
+    """Distinct contexts of each token by label, in either half of the sample and in ``all``.
 
-    A token counts once for each document. The Dirichlet prior spreads ``PRIOR_DOCUMENTS``
-    documents over all tokens by their overall frequency. Only tokens whose log-odds exceed
-    ``certainty`` standard errors reach the driver.
+    A context is the words before and after. Copies and near copies of a document repeat contexts,
+    so a large family of them counts little more than one document.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def list_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found: tuple[Counter, Counter] = (Counter(), Counter())
-            for text, label in zip(batch["text"], batch["label"], strict=True):
-                words = {word for part in parts(text) for word in WORDS.findall(part.encode().lower())}
-                found[label].update(words | {stem(word) for word in words})
-            for label, tokens in enumerate(found):
-                yield pd.DataFrame({"token": list(tokens), "label": label, "n": list(tokens.values())})
-
-    of_label = [F.coalesce(F.sum(F.when(F.col("label") == label, F.col("n"))), F.lit(0)) for label in (0, 1)]
-    counts = sample.mapInPandas(count, "token binary, label int, n long").groupBy("token")
-    counts = counts.agg(of_label[0].alias("harmless"), of_label[1].alias("toxic"))
-    size = sample.agg(F.sum("label").alias("toxic"), F.count("*").alias("all")).first()
-    toxic, total = size["toxic"] or 0, max(size["all"], 1)
-    prior = (F.col("toxic") + F.col("harmless")) * PRIOR_DOCUMENTS / total
-    in_toxic, elsewhere = F.col("toxic") + prior, F.col("harmless") + prior
-    odds = F.log(in_toxic / (toxic + PRIOR_DOCUMENTS)) - F.log(elsewhere / (total - toxic + PRIOR_DOCUMENTS))
-    scored = counts.select("token", odds.alias("score"), F.sqrt(1 / in_toxic + 1 / elsewhere).alias("error"))
-    sure = scored.where(F.col("score") > certainty * F.col("error"))
-    return {bytes(row["token"]): row["score"] for row in sure.collect()}
+            for text, half, label in zip(batch["text"], batch["half"], batch["label"], strict=True):
+                for part in parts(text):
+                    words = ["", *WORDS.findall(part.lower()), ""]
+                    rows = {"token": words[1:-1], "before": words[:-2], "after": words[2:], "half": half, "label": label}
+                    yield pd.DataFrame(rows)
+
+    listed = sample.mapInPandas(list_contexts, "token string, before string, after string, half int, label int")
+    seen = [F.max((F.col("half") == half).cast("int")).alias(name) for half, name in enumerate(HALVES)]
+    contexts = listed.groupBy("token", "label", F.xxhash64("before", "after").alias("context")).agg(*seen)
+    contexts = contexts.withColumn("all", F.lit(1))
+    sums = [
+        F.sum(F.when(F.col("label") == label, F.col(part)).otherwise(0)).alias(f"{part}_{label}")
+        for part in (*HALVES, "all") for label in (0, 1)
+    ]
+    words = cut_lineage(contexts.groupBy("token").agg(*sums), "words")
+    stems = words.groupBy(F.concat(F.substring("token", 1, STEM_CHARS), F.lit("*")).alias("token"))
+    return words.unionByName(stems.agg(*(F.sum(name).alias(name) for name in words.columns[1:])))
+
+
+def token_scores(counts: DataFrame, part: str = "all", certainty: float = CERTAINTY) -> dict[str, float]:
+    """Log-odds of tokens in toxic contexts, less ``certainty`` standard errors.
+
+    The Dirichlet prior gives every token ``PRIOR_CONTEXTS``, divided between toxic and harmless text as
+    all words are. Tokens that may be as frequent elsewhere are ordinary; the others reach the driver.
+    """
+    harmless, toxic = F.col(f"{part}_0"), F.col(f"{part}_1")
+    words = counts.where(~F.col("token").endswith("*"))
+    size = words.agg(F.sum(harmless).alias("harmless"), F.sum(toxic).alias("toxic")).first()
+    share = ((size["toxic"] or 0) + 1) / ((size["toxic"] or 0) + (size["harmless"] or 0) + 2)
+    in_toxic, elsewhere = toxic + PRIOR_CONTEXTS * share, harmless + PRIOR_CONTEXTS * (1 - share)
+    odds = F.log(in_toxic / elsewhere) - math.log(share / (1 - share))
+    score = odds - certainty * F.sqrt(1 / in_toxic + 1 / elsewhere)
+    return {row["token"]: row["score"] for row in counts.select("token", score.alias("score")).where("score > 0").collect()}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
-    """Learn word scores and calibration from up to ``limit`` documents labelled in ``labels.toxic``."""
-    sample = cut_lineage(labelled_documents(docs, labels, "toxic", limit), "labelled")
-    model = ToxicityModel(token_scores(sample))
-
-    @F.pandas_udf("n double, best double")
-    def best_segments(texts: pd.Series) -> pd.DataFrame:
-        found = [model.segments(text) for text in texts]
-        best = [max((score for _, _, score in segments), default=0.0) for _, segments in found]
-        return pd.DataFrame({"n": [float(n) for n, _ in found], "best": best})
+    """Learn word scores and calibration from up to ``limit`` documents labelled in ``labels.toxic``.
 
-    rows = sample.select("label", best_segments("text").alias("found")).select("label", "found.*").toPandas()
-    if rows["label"].nunique() < 2:
+    The calibration sees each document's segments as scored by the other half of the sample, since
+    words look more telling in the documents that they were learned from.
+    """
+    sample = labelled_documents(docs, labels, "toxic", limit)
+    sample = cut_lineage(sample.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int")), "labelled")
+    counts = cut_lineage(token_counts(sample), "tokens")
+    model = ToxicityModel(token_scores(counts))
+    if sample.select("label").distinct().count() < 2:
         return model
+
+    halves = []
+    for half in (0, 1):
+        other = ToxicityModel(token_scores(counts, HALVES[1 - half]))
+        halves.append(sample.where(F.col("half") == half).select("label", segment_scores(other).alias("found")))
+    rows = halves[0].union(halves[1]).select("label", "found.*").toPandas()
+    rows["best"] = [max(scores, default=0.0) for scores in rows["scores"]]
     harmless = rows[rows["label"] == 0]
     spread = max(harmless["best"].std(ddof=0), 1e-3)
     scale = math.pi / (spread * math.sqrt(6))
-    rate = math.exp(scale * harmless["best"].mean() - np.euler_gamma) / max(harmless["n"].mean(), 1.0)
+    rate = math.exp(min(700.0, scale * harmless["best"].mean() - np.euler_gamma)) / max(harmless["n"].mean(), 1.0)
     model = replace(model, scale=scale, rate=rate)
-    surprise = [model.surprise(n, [(0, 0, best)]) for n, best in zip(rows["n"], rows["best"], strict=True)]
-    features = np.column_stack([surprise, np.ones(len(rows))])
+    surprise = [model.surprise(n, [(0, 0, score) for score in scores]) for n, scores in zip(rows["n"], rows["scores"], strict=True)]
+    features = np.column_stack([np.log1p(surprise), np.ones(len(rows))])
     slope, offset = logistic_weights(features, rows["label"].to_numpy(float))
     return replace(model, slope=slope, offset=offset)
 
 
+def segment_scores(model: ToxicityModel) -> Column:
+    """Number of words and segment scores of ``text``."""
+
+    @F.pandas_udf("n long, scores array<double>")
+    def scan(texts: pd.Series) -> pd.DataFrame:
+        found = [model.segments(text) for text in texts]
+        return pd.DataFrame({"n": [n for n, _ in found], "scores": [[score for _, _, score in segments] for _, segments in found]})
+
+    return scan("text")
+
+
 def logistic_weights(features: np.ndarray, target: np.ndarray, penalty: float = 1e-3, steps: int = 50) -> np.ndarray:
     """Weights of a logistic regression by Newton's method."""
     weights = np.zeros(features.shape[1])
