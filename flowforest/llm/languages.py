@@ -114,6 +114,11 @@ def slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes * SPREAD) >> np.uint64(64 - SLOT_BITS)
 
 
+def words_of(text: str) -> list[str]:
+    """Runs of letters in a text; number signs such as ½ only count beside a letter."""
+    return [word for word in LETTERS.findall(text.lower()) if word.isalpha() or any(map(str.isalpha, word))]
+
+
 def by_length(words: Iterable[str]) -> list[list[str]]:
     groups: dict[int, list[str]] = {}
     for word in words:
@@ -194,7 +199,7 @@ def language_of(text: Column, model: PieceModel) -> Column:
             total = np.zeros((len(texts), len(model.languages)))
             seen = np.zeros(len(texts), dtype=bool)
             for portion in portions(texts):
-                words = [(row, LETTERS.findall(part.lower())) for row, part in portion]
+                words = [(row, words_of(part)) for row, part in portion]
                 if len(index) > CACHED_WORDS:
                     index, table = {}, table[:0]
                 fresh = set().union(*(of_part for _, of_part in words)).difference(index)

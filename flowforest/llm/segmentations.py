@@ -16,7 +16,6 @@ import heapq
 import math
 import re
 from array import array
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
 
@@ -54,19 +53,23 @@ class Lattice:
     def __init__(self, vocabulary: PieceVocabulary):
         self.bytes_, self.unknown = vocabulary.bytes_, 1 / vocabulary.size
         total = sum(1 / (rank + 10) for rank in range(len(vocabulary.pieces)))
-        by_length = defaultdict(list)
-        for rank, (piece, token) in enumerate(vocabulary.pieces.items()):
-            by_length[len(piece)].append((piece, token, 1 / (rank + 10) / total))
-        # For each length: hashes in order, code points, tokens and weights of its pieces.
-        self.pieces = {}
-        for length, rows in by_length.items():
-            texts, tokens, weights = zip(*rows, strict=True)
-            codes = code_points("".join(texts)).reshape(-1, length)
-            hashes = np.zeros(len(codes), np.uint64)
-            for column in codes.T:
-                hashes = hashes * STEP + column
-            order = np.argsort(hashes)
-            self.pieces[length] = hashes[order], codes[order], np.array(tokens)[order], np.array(weights)[order]
+        codes = [code_points(piece) for piece in vocabulary.pieces]
+        hashes = np.zeros(len(codes), np.uint64)
+        lengths, tokens = np.array([len(code) for code in codes]), np.array([*vocabulary.pieces.values()])
+        weights = 1 / (np.arange(len(codes)) + 10) / total
+        self.spelled = np.zeros((len(codes), lengths.max()), np.uint32)
+        for row, code in enumerate(codes):
+            self.spelled[row, : len(code)] = code
+        # For each length: hashes of all beginnings of pieces in order, and the piece that ends there (-1: none).
+        self.beginnings = []
+        for length in range(1, lengths.max() + 1):
+            longer = np.flatnonzero(lengths >= length)
+            hashes[longer] = hashes[longer] * STEP + self.spelled[longer, length - 1]
+            known = np.unique(hashes[longer])
+            whole, piece = np.flatnonzero(lengths == length), np.full(len(known), -1)
+            piece[np.searchsorted(known, hashes[whole])] = whole
+            self.beginnings.append((known, piece))
+        self.tokens, self.weights = tokens, weights
         self.clear()
 
     def clear(self) -> None:
@@ -79,7 +82,7 @@ class Lattice:
         new = [chunk for chunk in dict.fromkeys(chain.from_iterable(texts)) if chunk not in self.starts]
         for begin in range(0, len(new), ADDED_CHUNKS):
             self.add(new[begin : begin + ADDED_CHUNKS])
-        return [[self.starts[chunk] for chunk in chunks] for chunks in texts]
+        return [list(map(self.starts.__getitem__, chunks)) for chunks in texts]
 
     def arcs(self, codes: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, ...]:
         """Source, length, token and weight of all pieces in ``codes``, by source and length.
@@ -90,20 +93,20 @@ class Lattice:
         source, hashes = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
         single = np.zeros(len(codes), bool)
         found = []
-        for length in range(1, max(self.pieces) + 1):
+        for length, (known, ending) in enumerate(self.beginnings, 1):
             inside = rest[source] >= length
             source = source[inside]
             hashes = hashes[inside] * STEP + codes[source + length - 1]
-            if length in self.pieces:
-                known, spelled, tokens, weights = self.pieces[length]
-                piece = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                hit = np.flatnonzero(known[piece] == hashes)
-                at, piece = source[hit], piece[hit]
-                same = (codes[at[:, None] + np.arange(length)] == spelled[piece]).all(axis=1)
-                at, piece = at[same], piece[same]
-                found.append((at, np.full(len(at), length), tokens[piece], weights[piece]))
-                if length == 1:
-                    single[at] = True
+            place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            begun = np.flatnonzero(known[place] == hashes)  # no piece begins like the others
+            source, hashes, piece = source[begun], hashes[begun], ending[place[begun]]
+            hit = np.flatnonzero(piece >= 0)
+            at, piece = source[hit], piece[hit]
+            same = (codes[at[:, None] + np.arange(length)] == self.spelled[piece, :length]).all(axis=1)
+            at, piece = at[same], piece[same]
+            found.append((at, np.full(len(at), length), self.tokens[piece], self.weights[piece]))
+            if length == 1:
+                single[at] = True
         other = np.flatnonzero(~single)
         found.append((other, np.ones(len(other), int), np.full(len(other), -1), np.full(len(other), self.unknown)))
         columns = [np.concatenate(column) for column in zip(*found, strict=True)]
@@ -126,8 +129,9 @@ class Lattice:
         left = rest[source]
         order = np.argsort(left, kind="stable")
         for arcs in np.split(order, np.flatnonzero(np.diff(left[order])) + 1):
-            nodes, firsts = np.unique(source[arcs], return_index=True)
-            after[nodes] = np.add.reduceat(weight[arcs] * after[target[arcs]], firsts)
+            nodes = source[arcs]  # in order, as all arcs are
+            firsts = np.flatnonzero(np.diff(nodes, prepend=-1))
+            after[nodes[firsts]] = np.add.reduceat(weight[arcs] * after[target[arcs]], firsts)
         chance = np.log(weight * after[target] / after[source])
 
         begin, base = len(self.first), len(self.target)
@@ -166,26 +170,32 @@ class Lattice:
         taken, left = [], []
         while len(at):
             options = count[at]
-            begin = np.cumsum(options) - options
-            within = np.arange(options.sum()) - np.repeat(begin, options)
-            arcs = within + np.repeat(first[at], options)
-            noise = mix(np.repeat(seeds[place] + STEP * np.array([step], np.uint64), options) + within.astype(np.uint64) * ARC)
-            uniform = ((noise >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
-            value = chance[arcs] - np.log(-np.log(uniform))
-            owner = np.repeat(np.arange(len(at)), options)
-            best = np.maximum.reduceat(value, begin)
-            winner = np.flatnonzero(value == best[owner])
-            if len(winner) > len(at):  # equal values: the first arc wins
-                winner = winner[np.unique(owner[winner], return_index=True)[1]]
-            lost = np.ones(len(arcs), bool)
-            lost[winner] = False
-            left.append((owner[lost] + drawn, arcs[lost], value[lost], best[owner[lost]]))
-            taken.append((place, np.full(len(at), step), arcs[winner]))
+            winners = first[at]  # the only arc of most nodes; the others draw theirs
+            choice = np.flatnonzero(options > 1)
+            if len(choice):
+                several = options[choice]
+                begin = np.cumsum(several) - several
+                owner = np.repeat(np.arange(len(choice)), several)
+                within = np.arange(len(owner)) - begin[owner]
+                arcs = within + winners[choice][owner]
+                noise = mix((seeds[place[choice]] + STEP * np.array([step], np.uint64))[owner] + within.astype(np.uint64) * ARC)
+                uniform = ((noise >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
+                value = chance[arcs] - np.log(-np.log(uniform))
+                best = np.maximum.reduceat(value, begin)[owner]
+                lost = value < best
+                winner = np.flatnonzero(~lost)
+                if len(winner) > len(choice):  # equal values: the first arc wins
+                    winner = winner[np.unique(owner[winner], return_index=True)[1]]
+                    lost[:] = True
+                    lost[winner] = False
+                left.append((choice[owner[lost]] + drawn, arcs[lost], value[lost], best[lost]))
+                winners[choice] = arcs[winner]
+            taken.append((place, np.full(len(at), step), winners))
             drawn += len(at)
-            at = target[arcs[winner]]
+            at = target[winners]
             place, at, step = place[at >= 0], at[at >= 0], step + 1
-        if not taken:
-            taken, left = [(np.zeros(0, int),) * 3], [(np.zeros(0, int),) * 4]
+        taken = taken or [(np.zeros(0, int),) * 3]
+        left = left or [(np.zeros(0, int),) * 2 + (np.zeros(0),) * 2]
         place, steps, arc = map(np.concatenate, zip(*taken, strict=True))
         order = np.lexsort((steps, place))
         rank = np.empty_like(order)
@@ -197,8 +207,8 @@ class Lattice:
 class Sampler:
     """Draws ``samples`` distinct segmentations of each text."""
 
-    def __init__(self, vocabulary: PieceVocabulary, samples: int):
-        self.lattice, self.samples = Lattice(vocabulary), samples
+    def __init__(self, lattice: Lattice, samples: int):
+        self.lattice, self.samples = lattice, samples
 
     def encode(self, texts: list[str], seeds: np.ndarray) -> list[list[tuple[np.ndarray, float, float]]]:
         """For each text, (tokens, log-probability, log inclusion probability) of its samples."""
@@ -206,7 +216,7 @@ class Sampler:
             self.lattice.clear()
         starts = self.lattice.nodes([CHUNK.findall(text) for text in texts])
         borders = np.cumsum([0, *map(len, starts)])
-        nodes = np.array([node for of_text in starts for node in of_text], np.int64)
+        nodes = np.fromiter(chain.from_iterable(starts), np.int64, borders[-1])
         chance = np.frombuffer(self.lattice.chance, np.float64)
         target = np.frombuffer(self.lattice.target, np.int64)
         token = np.frombuffer(self.lattice.token, np.int32)
@@ -267,15 +277,15 @@ class Sampler:
         return out
 
 
-#: Samplers of this Python worker by number of samples, with the vocabulary they were built for.
-SAMPLERS: dict[int, tuple[PieceVocabulary, Sampler]] = {}
+#: The lattice of this Python worker and the vocabulary it was built for.
+LATTICE: list[tuple[PieceVocabulary, Lattice]] = []
 
 
-def sampler_for(vocabulary: PieceVocabulary, samples: int) -> Sampler:
-    """The worker's sampler; its lattice serves all tasks that the worker runs."""
-    if samples not in SAMPLERS or SAMPLERS[samples][0] != vocabulary:
-        SAMPLERS[samples] = vocabulary, Sampler(vocabulary, samples)
-    return SAMPLERS[samples][1]
+def shared_lattice(vocabulary: PieceVocabulary) -> Lattice:
+    """The worker's lattice; it serves all tasks that the worker runs."""
+    if not LATTICE or LATTICE[0][0] != vocabulary:
+        LATTICE[:] = [(vocabulary, Lattice(vocabulary))]
+    return LATTICE[0][1]
 
 
 def conditional(highest: np.ndarray, value: np.ndarray, best: np.ndarray) -> np.ndarray:
@@ -316,7 +326,8 @@ def encode(text: Column, key: Column, vocabulary: PieceVocabulary, samples: int
 
     @F.arrow_udf(kind)
     def sample(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        sampler, single = sampler_for(vocabulary, samples), sampler_for(vocabulary, 1)
+        lattice = shared_lattice(vocabulary)
+        sampler, single = Sampler(lattice, samples), Sampler(lattice, 1)
         for texts, keys in batches:
             held: list[tuple[str | None, int]] = []
             chars = 0

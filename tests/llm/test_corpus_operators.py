@@ -32,7 +32,7 @@ def test_language_on_held_out_text(spark):
     rows = [(i, sentence(draw, 40, "abcdef" if i % 2 else "uvwxyz"), "ab" if i % 2 else "uz") for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = languages.fit_languages(docs.where("doc_id < 40"))
-    odd = spark.createDataFrame([(100, None, None), (101, "", None), (102, "12 !?", None), (103, "a" * 300, None)], docs.schema)
+    odd = spark.createDataFrame([(100, None, None), (101, "", None), (102, "12 !?", None), (104, "½ ² Ⅷ", None), (103, "a" * 300, None)], docs.schema)
     found = docs.where("doc_id >= 40").union(odd).select("doc_id", "lang", languages.language_of(F.col("text"), model).alias("f"))
     for row in found.collect():
         expected = row["lang"] or ("ab" if row["doc_id"] == 103 else languages.UNDETERMINED)
@@ -236,7 +236,7 @@ def test_segmentations_decode_and_differ(spark):
 
 def test_inclusion_scores_are_unbiased():
     count = 3000
-    sampler = segmentations.Sampler(read_vocabulary(), 2)
+    sampler = segmentations.Sampler(segmentations.Lattice(read_vocabulary()), 2)
     drawn = sampler.encode(["the cat"] * count, np.arange(count, dtype=np.uint64) * np.uint64(7919))
     estimate = [sum(np.exp(chance - inclusion) for _, chance, inclusion in samples) for samples in drawn]
     assert abs(np.mean(estimate) - 1) < 0.05
