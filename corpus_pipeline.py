@@ -33,10 +33,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each class; rows without an id all stay."""
-    copies = near_duplicate_classes(docs).where("doc_id <> class_id").select(F.col("doc_id").alias("copy_id"))
-    kept = docs.join(copies, docs["doc_id"] == F.col("copy_id"), "left_anti")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    """Keep one document of each class of near-duplicates.
+
+    Rows are told apart by id and text together: different texts under one id, or without an id,
+    are documents of their own, and rows that repeat both are one. Null texts have no duplicates.
+    """
+    version = F.xxhash64(docs["doc_id"], docs["text"])
+    classes = near_duplicate_classes(docs.select(version.alias("doc_id"), "text"))
+    copies = classes.where("doc_id <> class_id").select("doc_id")
+    return docs.join(copies, version == copies["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -142,11 +142,49 @@ def test_classes_meet_through_any_member(spark):
         words = sentence(draw, 300).split()
         for block, number in enumerate((1, 2, 4, 3)):
             rows.append((family + number, " ".join(words)))
-            words[block * 70 : block * 70 + 36] = sentence(draw, 36).split()
+            words[block * 70 : block * 70 + 28] = sentence(draw, 28).split()
     found = near_duplicates.near_duplicate_classes(documents(spark, rows)).collect()
     assert {row["doc_id"]: row["class_id"] for row in found} == {i: i // 10 * 10 + 1 for i, _ in rows}
 
 
+def are_near_duplicates(a: list[str], b: list[str]) -> bool:
+    """Shared five-word shingles, counted with repeats, and word edits, by their definitions."""
+    ours, theirs = (Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4)) for words in (a, b))
+    if (ours & theirs).total() < 0.8 * (ours | theirs).total():
+        return False
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        new = [i]
+        for j, y in enumerate(b, 1):
+            new.append(min(row[j - 1] + (x != y), row[j] + 1, new[-1] + 1))
+        row = new
+    return row[-1] <= 0.2 * max(len(a), len(b))
+
+
+def test_near_duplicates_against_all_pairs(spark, monkeypatch):
+    """Families of edited copies, so many in a bucket that they are compared in several blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 3)
+    draw = random.Random(21)
+    texts = []
+    for _ in range(5):
+        source = sentence(draw, 130).split()
+        texts.append(source[65:] + source[:65])  # the same shingles in another order
+        for copy in range(12):
+            words = list(source)
+            for place in draw.sample(range(130), copy % 5):
+                words[place] = f"edited{draw.randrange(10**9)}"
+            texts.append(words)
+    links = [(i, j) for j in range(len(texts)) for i in range(j) if are_near_duplicates(texts[i], texts[j])]
+    least = list(range(len(texts)))
+    for _ in texts:
+        for i, j in links:
+            least[i] = least[j] = min(least[i], least[j])
+    docs = documents(spark, ((i, " ".join(words)) for i, words in enumerate(texts)))
+    found = {row["doc_id"]: row["class_id"] for row in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert all(least[i] == least[found[i]] for i in found), "only duplicates are joined"
+    assert sum(found[i] == found[j] for i, j in links) >= 0.98 * len(links)
+
+
 def test_repeated_passages(spark):
     draw = random.Random(5)
     passage = sentence(draw, 55)
