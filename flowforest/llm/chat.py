@@ -61,11 +61,13 @@ def format_conversations(messages: DataFrame, branches: int | None = 1) -> DataF
 
     ``messages`` has ``tree``, ``node``, ``parent`` (null for a first message), ``role``,
     ``text`` and ``score``. Paths rank by their mean score, then by the smaller leaf. Null texts
-    and roles are empty; null scores count as 0.
+    and roles are empty; null scores count as 0. Rows with a null ``tree`` form one tree.
 
     Returns ``tree``, ``leaf``, ``rank``, ``score``, ``formatted`` and ``learned``: the ranges
     (``start`` from 1, ``chars``) of the assistant's texts within ``formatted``.
     """
+    # Joins never match a null, but a struct that holds one.
+    messages = messages.withColumn("tree", F.struct(F.col("tree").alias("key")))
     steps = paths(messages)
     content = messages.select(
         "tree",
@@ -92,7 +94,7 @@ def format_conversations(messages: DataFrame, branches: int | None = 1) -> DataF
     grouped = turns.groupBy("tree", "leaf", "rank", "score").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     learned = F.filter("turns", lambda turn: turn["role"] == LEARNED_ROLE)
     return grouped.select(
-        "tree",
+        F.col("tree.key").alias("tree"),
         "leaf",
         "rank",
         "score",

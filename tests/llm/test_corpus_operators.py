@@ -313,3 +313,12 @@ def test_empty_tables(spark):
     model = toxicity.fit_toxicity(docs, labels)
     assert docs.select(toxicity.toxicity_of(F.col("text"), model)).isEmpty()
     assert docs.select(quality.quality_of(F.col("text"), quality.fit_quality(docs, labels))).isEmpty()
+
+
+def test_conversation_without_an_id(spark):
+    """The turns are made up for this test."""
+    rows = [(None, 1, "user", "hello"), (None, 2, "assistant", "good day"), (4, 1, "user", None)]
+    messages = chat.thread_messages(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    found = chat.format_conversations(messages).select("tree", chat.read_turns(F.col("formatted")).alias("turns"))
+    turns = {row["tree"]: [tuple(turn) for turn in row["turns"]] for row in found.collect()}
+    assert turns == {None: [("user", "hello"), ("assistant", "good day")], 4: [("user", "")]}
