@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flowforest.session import cut_lineage
 
-#: Numbers in the sample of vectors that the tree is fitted to, at most.
+#: Numbers in the sample of vectors that the tree is fitted to, about.
 SAMPLE_VALUES = 1_500_000
 #: Vectors that a leaf should hold; the sample bounds the number of leaves.
 LEAF_ROWS = 1000
@@ -125,6 +125,18 @@ def matrix(embeddings: pd.Series, width: int) -> np.ndarray:
     return np.ldexp(x, -exponent[:, None])
 
 
+def drawn(vectors: DataFrame, rows: int, most: int) -> pd.DataFrame:
+    """About ``most`` of ``rows`` vectors, or all if there are fewer, in the order of a hash of their ids.
+
+    The hash alone selects them, so tasks return what is in the sample and nothing else. Sorting with a
+    limit would have every task send ``most`` vectors to the driver.
+    """
+    place = F.xxhash64("vec_id")
+    if rows > most:
+        vectors = vectors.where(F.pmod(place, F.lit(1 << 40)) < int((1 << 40) * most / rows))
+    return vectors.withColumn("place", place).toPandas().sort_values(["place", "vec_id"], ignore_index=True)
+
+
 def filed(vectors: DataFrame, tree: CentroidTree, width: int, k: int) -> DataFrame:
     """Blocks of vectors by leaf.
 
@@ -201,14 +213,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recal
     Both inputs have ``vec_id`` and ``embedding``; see ``usable`` for the rows that count. Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine in double precision; equal
     scores go to the smaller id. Shorter vectors count as ending in zeros. The tree is fitted
-    to a sample of ``SAMPLE_VALUES`` numbers at most, every vector is indexed, and about
+    to a sample of about ``SAMPLE_VALUES`` numbers, every vector is indexed, and about
     ``recall`` of the true neighbours are found. A query short of ``k`` results, because the
     leaves it visited hold too few vectors, visits all of them.
     """
     known, asked = usable(vectors), usable(queries)
     size = known.agg(F.count("*").alias("rows"), F.max(F.size("embedding")).alias("width")).first()
     width = size["width"] or 1
-    sample = known.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(BRANCHES, SAMPLE_VALUES // width)).toPandas()
+    sample = drawn(known, size["rows"], max(BRANCHES, SAMPLE_VALUES // width))
     tree = CentroidTree(matrix(sample["embedding"], width), size["rows"] / LEAF_ROWS)
     index = filed(known, tree, width, k)
     asked = cut_lineage(asked, "queries")
@@ -242,5 +254,6 @@ def searched(index: DataFrame, queries: DataFrame, tree: CentroidTree, width: in
                 yield nearest_in_block(*asked, *unpack(pair.ids, pair.x, width), k)
 
     asked = queries.mapInPandas(ask, "leaf int, query_ids binary, query_x binary")
-    pairs = index.join(asked, "leaf").select("ids", "x", "query_ids", "query_x")
+    # Each query stands under every leaf it visits, which Spark's size estimate misses: never broadcast them.
+    pairs = index.join(asked.hint("merge"), "leaf").select("ids", "x", "query_ids", "query_x")
     return pairs.mapInPandas(search, "query_id long, vec_id long, score double")

@@ -43,6 +43,27 @@ def test_nearest_neighbours_reach_the_recall(spark, monkeypatch):
     assert hits >= 0.9 * len(found)
 
 
+def test_tasks_send_no_more_than_the_sample_to_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(vector_tree, "SAMPLE_VALUES", 4000)
+    monkeypatch.setattr(vector_tree, "LEAF_ROWS", 100)
+    table = np.random.default_rng(3).normal(size=(3000, 4))
+    docs = vectors(spark, [(i, v.tolist()) for i, v in enumerate(table)])
+    plans, rows, collect = [], [], type(docs).toPandas
+
+    def watched(frame):
+        plans.append(frame._jdf.queryExecution().toString())
+        found = collect(frame)
+        rows.append(len(found))
+        return found
+
+    monkeypatch.setattr(type(docs), "toPandas", watched)
+    assert vector_tree.nearest_neighbours(docs, docs.where("vec_id % 50 = 0")).count() == 60 * 5
+    assert 850 < rows[0] < 1150
+    # A sort with a limit returns that many rows from every task.
+    limits = [int(limit) for plan in plans for limit in re.findall(r"TakeOrderedAndProject\(limit=(\d+)", plan)]
+    assert limits and max(limits) <= vector_tree.MEASURED_QUERIES
+
+
 def test_vectors_that_tie_or_take_no_part(spark):
     rows = [(i, [1.0, 0.0]) for i in range(30)] + [(40, [0.0, 1.0]), (41, [-1.0, 0.0]), (42, [0.0, 0.0]), (43, None)]
     rows += [(44, []), (45, [None, 1.0]), (46, [math.nan, 1.0]), (47, [math.inf, 1.0]), (None, [1.0, 0.0]), (7, [1.0, 0.0])]
