@@ -13,15 +13,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowforest.llm.text import parts
-from flowforest.llm.toxicity import labelled_documents, logistic_weights
+from flowforest.llm.toxicity import labelled_documents
 from flowforest.llm.words import part_hashes
+from flowforest.session import cut_lineage
 
-SAMPLE_DOCUMENTS = 20_000
+#: Pairs to learn from, at least.
 PAIRS = 20_000
+#: Groups in which labelled documents are numbered.
+BUCKETS = 4096
+#: The threshold's rank among all scores is exact to one part in so many.
+RANKS = 100_000
 THRESHOLD = 0.3
 KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"!?", b"|", b"#$%&*+=<>@^_~\\/{}[]", b".,;:", b" \t", b"\n"]
 KIND_OF = np.full(256, len(KINDS))
@@ -55,31 +62,59 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(centred + math.log(THRESHOLD / (1 - THRESHOLD)), -30, 30)))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_DOCUMENTS, pairs: int = PAIRS) -> QualityModel:
-    """Learn from up to ``limit`` documents labelled in ``labels.quality`` and ``pairs`` pairs of them.
+def fit_quality(docs: DataFrame, labels: DataFrame, pairs: int = PAIRS) -> QualityModel:
+    """Learn from all documents labelled in ``labels.quality``, in at least ``pairs`` pairs of them.
 
-    Without both labels in the sample, all documents score the threshold.
+    Every labelled document stands in a pair, and the threshold is a quantile of all their scores.
+    Without both labels, all documents score the threshold.
     """
-    sample = labelled_documents(docs, labels, "quality", limit)
 
     @F.pandas_udf("array<double>")
     def describe(texts: pd.Series) -> pd.Series:
         return texts.map(features)
 
-    rows = sample.select("label", describe("text").alias("x")).toPandas().sort_values(["label", "x"], key=order)
-    good, poor = (np.array(rows.loc[rows["label"] == label, "x"].tolist()) for label in (1, 0))
-    if not len(good) or not len(poor):
+    labelled = labelled_documents(docs, labels, "quality").where("label in (0, 1)")
+    rows = cut_lineage(labelled.select("doc_id", "label", describe("text").alias("x")), "features")
+    counts = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
+    if len(counts) < 2:
         return QualityModel(np.zeros(len(features(""))))
-    draw = np.random.default_rng(11)
-    won = good[draw.integers(0, len(good), pairs)] - poor[draw.integers(0, len(poor), pairs)]
-    turned = np.where(np.arange(pairs) % 2 == 0, 1.0, -1.0)
-    weights = logistic_weights(won * turned[:, None], (turned + 1) / 2, penalty=1.0)
-    scores = np.concatenate([good, poor]) @ weights
-    return QualityModel(weights, float(np.quantile(scores, len(poor) / len(scores))), 1.0)
-
-
-def order(column: pd.Series) -> pd.Series:
-    return column.map(tuple) if column.name == "x" else column
+    won = compared(rows, counts, pairs)
+    # The penalty belongs to the sum over all pairs, Spark's loss is their mean.
+    learner = LogisticRegression(
+        labelCol="won", featuresCol="difference", fitIntercept=False, standardization=False,
+        regParam=1 / max(pairs, *counts.values()), tol=1e-9,
+    )
+    weights = learner.fit(won).coefficients.toArray()
+    score = sum(F.col("x")[place] * float(weight) for place, weight in enumerate(weights))
+    total, poor = sum(counts.values()), counts[0]
+    around = [(poor - 0.5) / total, (poor + 0.5) / total]
+    below, above = rows.select(F.percentile_approx(score, around, RANKS)).first()[0]
+    return QualityModel(weights, below + (above - below) * (1 - poor / total))
+
+
+def compared(rows: DataFrame, counts: dict[int, int], pairs: int) -> DataFrame:
+    """Pairs of a good and a poor document: the ``difference`` of their features and whether the first one ``won``.
+
+    Documents of each label are numbered in the order of a hash. Each one of the more frequent label
+    meets the same number of the others, in turn, so that all take part about equally.
+    """
+    place = F.xxhash64("doc_id")
+    rows = rows.withColumn("bucket", F.pmod(place, F.lit(BUCKETS)))
+    before = F.sum("count").over(Window.partitionBy("label").orderBy("bucket")) - F.col("count")
+    starts = rows.groupBy("label", "bucket").count().select("label", "bucket", before.alias("start"))
+    inside = F.row_number().over(Window.partitionBy("label", "bucket").orderBy(place, "x"))
+    rows = rows.withColumn("inside", inside).join(F.broadcast(starts), ["label", "bucket"])
+    rows = rows.select("label", "x", (F.col("start") + F.col("inside") - 1).alias("number"))
+
+    many, few = (1, 0) if counts[1] >= counts[0] else (0, 1)
+    turns = F.explode(F.sequence(F.lit(0), F.lit(math.ceil(pairs / counts[many]) - 1)))
+    asked = rows.where(F.col("label") == many).select("x", "number", turns.alias("turn"))
+    asked = asked.withColumn("partner", (F.col("number") + F.col("turn")) % counts[few])
+    others = rows.where(F.col("label") == few).select(F.col("x").alias("other"), F.col("number").alias("partner"))
+    won = (F.col("number") + F.col("turn")) % 2
+    sign = F.when(won == many, 1.0).otherwise(-1.0)
+    difference = F.transform(F.arrays_zip("x", "other"), lambda pair: (pair["x"] - pair["other"]) * sign)
+    return asked.join(others, "partner").select(array_to_vector(difference).alias("difference"), won.cast("double").alias("won"))
 
 
 def quality_of(text: Column, model: QualityModel) -> Column:

@@ -96,15 +96,16 @@ def join(found: list, start: int, end: int, before: float, after: float) -> None
     found.append((start, end, before, after, place))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
-    """(``text``, ``label``) of up to about ``limit`` labelled documents, chosen by a hash of the id.
+def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, limit: int | None = None) -> DataFrame:
+    """(``doc_id``, ``text``, ``label``) of labelled documents: all, or about ``limit`` chosen by a hash of the id.
 
     Documents with a null text, id or label take no part. Labels are 0 or 1.
     """
     labels = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
-    share = min(1.0, limit / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
-    return docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id").select("text", "label")
+    if limit is not None:
+        share = min(1.0, limit / max(1, labels.count()))
+        labels = F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003))
+    return docs.select("doc_id", "text").dropna().join(labels, "doc_id").select("doc_id", "text", "label")
 
 
 def token_counts(sample: DataFrame) -> DataFrame:

@@ -304,6 +304,37 @@ def test_toxicity_and_quality_on_held_out_documents(spark):
             assert [(p["first"], p["words"]) for p in row["toxic"]["passages"]] == ([(40, 2)] if row["doc_id"] % 3 == 0 else [])
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    """Poor documents are rare, and each one stands in pairs with good ones."""
+    rows = [(i, float(i), int(i % 40 != 0)) for i in range(4000)]
+    rows = spark.createDataFrame(rows, "doc_id long, at double, label int").select("doc_id", "label", F.array("at").alias("x"))
+    for labels, pairs in ((rows, 1), (rows, 10_000), (rows.withColumn("label", 1 - F.col("label")), 1)):
+        counts = {row["label"]: row["count"] for row in labels.groupBy("label").count().collect()}
+        found = quality.compared(labels.withColumn("x", F.array(F.col("x")[0], F.lit(1.0) * F.col("label"))), counts, pairs)
+        found = [(row["difference"].toArray(), row["won"]) for row in found.collect()]
+        assert len(found) == 3900 * -(-pairs // 3900)
+        assert all(difference[1] == (1 if won else -1) for difference, won in found)
+        assert 0.4 < sum(won for _, won in found) / len(found) < 0.6
+        # Summed over a single turn, each good document counts once and each poor one 39 times.
+        if pairs == 1:
+            signed = sum(difference[0] * difference[1] for difference, _ in found)
+            sums = {row["label"]: row["sum"] for row in labels.groupBy("label").agg(F.sum(F.col("x")[0]).alias("sum")).collect()}
+            weight = {label: 3900 / count for label, count in counts.items()}
+            assert signed == sums[1] * weight[1] - sums[0] * weight[0]
+
+
+def test_quality_is_learned_from_documents_beyond_any_sample(spark, monkeypatch):
+    """Made-up texts: all 25,000 labelled documents have to reach the learner."""
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.expr("if(id % 2 = 0, 'plain words here', '%%% ### here')").alias("text"))
+    labels = docs.select("doc_id", F.expr("int(doc_id % 2 = 0)").alias("quality"))
+    seen, pair = [], quality.compared
+    monkeypatch.setattr(quality, "compared", lambda rows, counts, pairs: seen.append(rows.count()) or pair(rows, counts, pairs))
+    model = quality.fit_quality(docs, labels)
+    assert seen == [25_000]
+    good, poor = model.score(np.array([quality.features("plain words here"), quality.features("%%% ### here")]))
+    assert good >= quality.THRESHOLD > poor
+
+
 def test_empty_tables(spark):
     docs = documents(spark, []).select("doc_id", "text", "lang")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
