@@ -82,6 +82,22 @@ def _confusion_stream_scenario(spark, tmp_dir):
     assert got == want == {101: (0, 1, 0, 1, 2)}
 
 
+def test_confusion_stream_keeps_many_flows_in_one_state(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(sj, "STATE_GROUPS", 4)
+    verdicts = spark.range(600).select(
+        F.col("id").alias("verdict_id"), F.lit(101).cast("long").alias("run_id"), F.expr("nullif(id % 300, 7)").alias("flow_id"),
+        F.expr("timestamp_seconds(id)").alias("scored_at"), F.expr("double(id % 2)").alias("prediction"),
+        F.expr("double(id % 3 = 0)").alias("Label"))
+    _land(verdicts, f"{tmp_dir}/verdicts")
+    stream = read_stream(spark, f"{tmp_dir}/verdicts", verdicts.schema)
+    query = sj.confusion_count_stream(stream, f"{tmp_dir}/totals", f"{tmp_dir}/counts", f"{tmp_dir}/ckpt")
+    run_until_caught_up(query)
+    states = [progress["stateOperators"][0]["numRowsTotal"] for progress in query.recentProgress if progress["stateOperators"]]
+    assert 0 < max(states) <= 4
+    columns = ["run_id", "tp", "tn", "fp", "fn"]
+    assert _rows(spark.read.parquet(f"{tmp_dir}/counts"), columns) == _rows(met.confusion_matrix(verdicts), columns)
+
+
 def test_window_stream_counts_late_rows(spark, tmp_dir):
     first = [flow(1, stime=600, srcip="a"), flow(2, stime=650, srcip="b", label=1), flow(3, stime=None)]
     second = [flow(4, stime=899, srcip="a", label=None), flow(5, stime=901, srcip="a")]
