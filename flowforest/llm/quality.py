@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowforest.llm.text import parts
-from flowforest.llm.toxicity import labelled_documents
 from flowforest.llm.words import part_hashes
 from flowforest.session import cut_lineage
 
@@ -68,13 +67,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, pairs: int = PAIRS) -> Quali
     Every labelled document stands in a pair, and the threshold is a quantile of all their scores.
     Without both labels, all documents score the threshold.
     """
-
-    @F.pandas_udf("array<double>")
-    def describe(texts: pd.Series) -> pd.Series:
-        return texts.map(features)
-
-    labelled = labelled_documents(docs, labels, "quality").where("label in (0, 1)")
-    rows = cut_lineage(labelled.select("doc_id", "label", describe("text").alias("x")), "features")
+    rows = cut_lineage(labelled_features(docs, labels), "features")
     counts = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         return QualityModel(np.zeros(len(features(""))))
@@ -92,6 +85,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, pairs: int = PAIRS) -> Quali
     return QualityModel(weights, below + (above - below) * (1 - poor / total))
 
 
+def labelled_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(``doc_id``, ``label``, features ``x``) of documents labelled 0 or 1 in ``labels.quality``.
+
+    Texts are described where they are read, so that the join moves only their features. Documents
+    with a null text or id take no part.
+    """
+
+    @F.pandas_udf("array<double>")
+    def describe(texts: pd.Series) -> pd.Series:
+        return texts.map(features)
+
+    described = docs.select("doc_id", "text").dropna().select("doc_id", describe("text").alias("x"))
+    labels = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where("label in (0, 1)")
+    return described.join(labels, "doc_id").select("doc_id", "label", "x")
+
+
 def compared(rows: DataFrame, counts: dict[int, int], pairs: int) -> DataFrame:
     """Pairs of a good and a poor document: the ``difference`` of their features and whether the first one ``won``.
 

@@ -335,6 +335,15 @@ def test_quality_is_learned_from_documents_beyond_any_sample(spark, monkeypatch)
     assert good >= quality.THRESHOLD > poor
 
 
+def test_quality_joins_labels_to_features_not_texts(spark):
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.lit("plain words").alias("text"))
+    labels = spark.range(0, 80, 2).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    rows = quality.labelled_features(docs, labels.hint("merge"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert -1 < plan.index("SortMergeJoin") < plan.index("Exchange") < plan.index("ArrowEvalPython")
+    assert rows.count() == 20
+
+
 def test_empty_tables(spark):
     docs = documents(spark, []).select("doc_id", "text", "lang")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
