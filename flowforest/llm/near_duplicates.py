@@ -14,7 +14,6 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,19 +72,18 @@ def signature(labelled: np.ndarray) -> np.ndarray:
     return found
 
 
-@F.pandas_udf(SKETCH)
-def sketch(texts: pd.Series) -> pd.DataFrame:
+@F.arrow_udf(SKETCH)
+def sketch(texts: pa.Array) -> pa.Array:
     """Sample keys and signature; documents without words have no keys."""
-    rows = []
+    keys, signatures = [], []
     with np.errstate(over="ignore"):
-        for text in texts:
-            shingles = shingle_hashes(word_hashes(text))
-            if len(shingles):
-                labelled = occurrence_labelled(shingles)
-                rows.append((order_min_hash(shingles, labelled), signature(labelled).tobytes()))
-            else:
-                rows.append(([], b""))
-    return pd.DataFrame(rows, columns=["keys", "signature"])
+        for text in texts:  # one Python string at a time, however many texts a batch holds
+            shingles = shingle_hashes(word_hashes(text.as_py()))
+            labelled = occurrence_labelled(shingles) if len(shingles) else None
+            keys.append([] if labelled is None else order_min_hash(shingles, labelled))
+            signatures.append(b"" if labelled is None else signature(labelled).tobytes())
+    columns = [pa.array(keys, pa.list_(pa.int64())), pa.array(signatures, pa.binary())]
+    return pa.StructArray.from_arrays(columns, ["keys", "signature"])
 
 
 def edit_distance_within(a: list, b: list, limit: int) -> int | None:
@@ -134,9 +132,9 @@ def shingle_similarity(a: str, b: str) -> float:
 def are_similar(similarity: float) -> Column:
     """Whether ``text_a`` and ``text_b`` share enough shingles and align with few enough edits."""
 
-    @F.pandas_udf("boolean")
-    def align(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([similar(*pair) for pair in zip(a, b, strict=True)], dtype=bool)
+    @F.arrow_udf("boolean")
+    def align(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array([similar(x.as_py(), y.as_py()) for x, y in zip(a, b, strict=True)], pa.bool_())
 
     def similar(*texts: str) -> bool:
         a, b = (WORDS.findall(text.encode().lower()) for text in texts)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,6 +136,17 @@ def test_near_duplicate_classes(spark):
     assert found == {**{i: i for i in range(6)}, 10: 0, 11: 1, 12: 1, 13: 13, 14: 14}
 
 
+def test_sketches_hold_one_text_at_a_time():
+    texts = pa.array(["some words " * 2000] * 500)  # made-up texts, 11 MB
+    tracemalloc.start()
+    try:
+        sketches = near_duplicates.sketch.func(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(sketches) == 500 and peak < texts.nbytes / 2
+
+
 def test_classes_meet_through_any_member(spark):
     """Copies that drift, 1 - 2 - 4 - 3: the first documents of both halves are not similar."""
     draw = random.Random(11)
