@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ UNDETERMINED = "und"
 WORD_CHARS = 40
 LETTERS = re.compile(rf"[^\W\d_]{{1,{WORD_CHARS - 1}}}")
 UNKNOWN_CHARACTER = 1e-7
-CACHED_WORDS = 200_000
+CACHED_WORDS = 60_000
 SLOT_BITS = 18
 STEP, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -191,14 +192,14 @@ def language_of(text: Column, model: PieceModel) -> Column:
     resolve to the first in alphabetical order.
     """
 
-    @F.pandas_udf("lang string, score double")
-    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("struct<lang: string, score: double>")
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index: dict[str, int] = {}
         table = np.zeros((0, len(model.languages)))
         for texts in batches:
             total = np.zeros((len(texts), len(model.languages)))
             seen = np.zeros(len(texts), dtype=bool)
-            for portion in portions(texts):
+            for portion in portions(text.as_py() for text in texts):
                 words = [(row, words_of(part)) for row, part in portion]
                 if len(index) > CACHED_WORDS:
                     index, table = {}, table[:0]
@@ -216,12 +217,15 @@ def language_of(text: Column, model: PieceModel) -> Column:
                         total[row] += table[places].sum(axis=0)
             yield verdicts(total, seen)
 
-    def verdicts(total: np.ndarray, seen: np.ndarray) -> pd.DataFrame:
+    def verdicts(total: np.ndarray, seen: np.ndarray) -> pa.Array:
         if not model.languages:
-            return pd.DataFrame({"lang": [UNDETERMINED] * len(total), "score": 0.0})
+            return as_struct([UNDETERMINED] * len(total), np.zeros(len(total)))
         best = total.argmax(axis=1)
         posterior = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
         names = np.array(model.languages, dtype=object)[best]
-        return pd.DataFrame({"lang": np.where(seen, names, UNDETERMINED), "score": np.where(seen, posterior, 0.0)})
+        return as_struct(np.where(seen, names, UNDETERMINED), np.where(seen, posterior, 0.0))
+
+    def as_struct(lang: np.ndarray | list[str], score: np.ndarray) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64())], ["lang", "score"])
 
     return identify(text)

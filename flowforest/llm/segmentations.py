@@ -31,7 +31,8 @@ from flowforest.llm.words import mix
 
 #: Pieces never cross the borders of these chunks.
 CHUNK = re.compile(r" {0,16}(?:\w{1,40}|[^\w \n]{1,40})| {1,40}|\n")
-CACHED_CHUNKS = 150_000
+#: Rare chunks fill a larger cache without being met again.
+CACHED_CHUNKS = 60_000
 #: Chunks added to the lattice at once.
 ADDED_CHUNKS = 10_000
 #: Branches below nodes this unlikely (log-probability) cannot be among the first few samples.
@@ -79,7 +80,7 @@ class Lattice:
 
     def nodes(self, texts: list[list[str]]) -> list[list[int]]:
         """First node of every chunk of every text."""
-        new = [chunk for chunk in dict.fromkeys(chain.from_iterable(texts)) if chunk not in self.starts]
+        new = list(set(chain.from_iterable(texts)).difference(self.starts))
         for begin in range(0, len(new), ADDED_CHUNKS):
             self.add(new[begin : begin + ADDED_CHUNKS])
         return [list(map(self.starts.__getitem__, chunks)) for chunks in texts]
@@ -157,51 +158,52 @@ class Lattice:
             self.token.append(self.bytes_[byte])
             self.chance.append(0.0)
 
-    def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> dict[str, np.ndarray]:
+    def options(self, nodes: np.ndarray, seeds: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All arcs of some nodes with their perturbed log-probabilities, and where each node's begin.
+
+        The noise follows from the seed and the step alone, so a draw can be looked at again.
+        """
+        first, count = np.frombuffer(self.first, np.int64), np.frombuffer(self.count, np.int64)
+        several = count[nodes]
+        begin = np.cumsum(several) - several
+        owner = np.repeat(np.arange(len(nodes)), several)
+        within = np.arange(len(owner)) - begin[owner]
+        arcs = within + first[nodes][owner]
+        noise = mix((seeds + STEP * steps)[owner] + within.astype(np.uint64) * ARC)
+        uniform = ((noise >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
+        value = np.frombuffer(self.chance, np.float64)[arcs] - np.log(-np.log(uniform))
+        return begin, owner, arcs, value
+
+    def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Draw a way to the end of its chunk from every node (-1: none), all at once.
 
-        Returns the tokens drawn in text order (``place`` of the start node, ``step``, ``arc``)
-        and, for each arc not taken, its token's index, the arc and both perturbed values.
+        Returns the tokens drawn in text order: ``place`` of the start node, ``step``, ``arc``.
         """
         first, count = np.frombuffer(self.first, np.int64), np.frombuffer(self.count, np.int64)
-        target, chance = np.frombuffer(self.target, np.int64), np.frombuffer(self.chance, np.float64)
+        target = np.frombuffer(self.target, np.int64)
         place = np.flatnonzero(nodes >= 0)
-        at, step, drawn = nodes[place], 0, 0
-        taken, left = [], []
+        at, step = nodes[place], 0
+        steps, taken = np.zeros(len(nodes), np.int64), []
         while len(at):
-            options = count[at]
             winners = first[at]  # the only arc of most nodes; the others draw theirs
-            choice = np.flatnonzero(options > 1)
+            choice = np.flatnonzero(count[at] > 1)
             if len(choice):
-                several = options[choice]
-                begin = np.cumsum(several) - several
-                owner = np.repeat(np.arange(len(choice)), several)
-                within = np.arange(len(owner)) - begin[owner]
-                arcs = within + winners[choice][owner]
-                noise = mix((seeds[place[choice]] + STEP * np.array([step], np.uint64))[owner] + within.astype(np.uint64) * ARC)
-                uniform = ((noise >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
-                value = chance[arcs] - np.log(-np.log(uniform))
-                best = np.maximum.reduceat(value, begin)[owner]
-                lost = value < best
-                winner = np.flatnonzero(~lost)
+                begin, owner, arcs, value = self.options(at[choice], seeds[place[choice]], np.array([step], np.uint64))
+                winner = np.flatnonzero(value == np.maximum.reduceat(value, begin)[owner])
                 if len(winner) > len(choice):  # equal values: the first arc wins
                     winner = winner[np.unique(owner[winner], return_index=True)[1]]
-                    lost[:] = True
-                    lost[winner] = False
-                left.append((choice[owner[lost]] + drawn, arcs[lost], value[lost], best[lost]))
                 winners[choice] = arcs[winner]
-            taken.append((place, np.full(len(at), step), winners))
-            drawn += len(at)
-            at = target[winners]
-            place, at, step = place[at >= 0], at[at >= 0], step + 1
-        taken = taken or [(np.zeros(0, int),) * 3]
-        left = left or [(np.zeros(0, int),) * 2 + (np.zeros(0),) * 2]
-        place, steps, arc = map(np.concatenate, zip(*taken, strict=True))
-        order = np.lexsort((steps, place))
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
-        owner, arcs, value, best = map(np.concatenate, zip(*left, strict=True))
-        return {"place": place[order], "arc": arc[order], "owner": rank[owner], "other": arcs, "value": value, "best": best}
+            taken.append((place, winners))
+            at, step = target[winners], step + 1
+            steps[place] = step
+            onward = np.flatnonzero(at >= 0)
+            place, at = place[onward], at[onward]
+        begin = np.cumsum(steps) - steps
+        arc = np.empty(steps.sum(), np.int64)
+        for step, (place, winners) in enumerate(taken):
+            arc[begin[place] + step] = winners
+        place = np.repeat(np.arange(len(nodes)), steps)
+        return place, np.arange(len(arc)) - begin[place], arc
 
 
 class Sampler:
@@ -220,13 +222,13 @@ class Sampler:
         chance = np.frombuffer(self.lattice.chance, np.float64)
         target = np.frombuffer(self.lattice.target, np.int64)
         token = np.frombuffer(self.lattice.token, np.int32)
-        number = np.arange(len(nodes), dtype=np.uint64)
-        number -= np.repeat(borders[:-1], np.diff(borders)).astype(np.uint64)
+        within = np.arange(len(nodes), dtype=np.uint64)
+        within -= np.repeat(borders[:-1], np.diff(borders)).astype(np.uint64)
 
         found: list[list] = [[] for _ in texts]
         # Open branches of each text: (-bound, tie-breaker, sample it leaves, tokens kept, next arc, log-probability).
         roots = (mix(seeds) >> np.uint64(12)).astype(float)
-        agenda = [[(math.log(-math.log((root + 0.5) / (1 << 52))), -1, 0, 0, -1, 0.0)] for root in roots]
+        agenda = [[(math.log(-math.log((root + 0.5) / (1 << 52))), (-1, 0), 0, 0, -1, 0.0)] for root in roots]
         for draw in range(self.samples):
             begun = [heapq.heappop(branches) if branches else None for branches in agenda]
             prefixes = []
@@ -242,10 +244,10 @@ class Sampler:
                         todo[places[-1]] = target[other]
                     todo[start : borders[text + 1]] = nodes[start : borders[text + 1]]
                 prefixes.append((places, arcs))
-            keys = mix(np.repeat(seeds + ARC * np.array([draw + 1], np.uint64), np.diff(borders)) + number * STEP)
-            way = self.lattice.walk(todo, keys)
-            edges = np.searchsorted(way["place"], borders)
-            logs = np.concatenate([[0.0], np.cumsum(chance[way["arc"]])])
+            keys = mix(np.repeat(seeds + ARC * np.array([draw + 1], np.uint64), np.diff(borders)) + within * STEP)
+            place, step, arc = self.lattice.walk(todo, keys)
+            edges = np.searchsorted(place, borders)
+            logs = np.concatenate([[0.0], np.cumsum(chance[arc])])
             known = np.array([0.0 if branch is None else branch[5] for branch in begun])
             bounds = np.array([0.0 if branch is None else -branch[0] for branch in begun])
             for text, (places, arcs) in enumerate(prefixes):
@@ -253,23 +255,30 @@ class Sampler:
                     new = slice(edges[text], edges[text + 1])
                     total = known[text] + logs[edges[text + 1]] - logs[edges[text]]
                     found[text].append(
-                        (np.concatenate([places, way["place"][new]]), np.concatenate([arcs, way["arc"][new]]), total)
+                        (np.concatenate([places, place[new]]), np.concatenate([arcs, arc[new]]), total)
                     )
 
-            text_of = np.repeat(np.arange(len(texts)), np.diff(edges))
-            before = logs[:-1] - logs[edges[:-1]][text_of] + known[text_of]
-            near = np.flatnonzero(before[way["owner"]] > NEGLIGIBLE)
-            owner, other = way["owner"][near], way["other"][near]
+            # Branches leave at the arcs not taken; only those near the start of a text can matter.
+            last = np.searchsorted(-logs[:-1], known - logs[edges[:-1]] - NEGLIGIBLE)
+            width = np.clip(last, edges[:-1], edges[1:]) - edges[:-1]
+            text_of = np.repeat(np.arange(len(texts)), width)
+            near = np.arange(len(text_of)) + (edges[:-1] - np.cumsum(width) + width)[text_of]
+            before = logs[near] - logs[edges[text_of]] + known[text_of]
+            at = np.where(step[near] == 0, todo[place[near]], target[arc[near - 1]])
+            begin, owner, other, value = self.lattice.options(at, keys[place[near]], step[near].astype(np.uint64))
+            best = np.maximum.reduceat(value, begin)[owner] if len(near) else value
+            left = np.flatnonzero(other != arc[near][owner])
+            owner, other, value, best = owner[left], other[left], value[left], best[left]
             text_of, reached = text_of[owner], before[owner]
-            bound = conditional(bounds[text_of], reached + way["value"][near], reached + way["best"][near])
+            bound = conditional(bounds[text_of], reached + value, reached + best)
             order = np.lexsort((-bound, text_of))
             rank = np.arange(len(order)) - np.searchsorted(text_of[order], text_of[order])
-            for place in order[rank <= self.samples]:
-                text = text_of[place]
-                kept = len(prefixes[text][0]) + int(owner[place] - edges[text])
-                after = reached[place] + chance[other[place]]
-                branch = (-bound[place], draw * len(way["other"]) + int(near[place]), len(found[text]) - 1, kept)
-                heapq.heappush(agenda[text], (*branch, int(other[place]), after))
+            for number in order[rank <= self.samples]:
+                text = text_of[number]
+                kept = len(prefixes[text][0]) + int(near[owner[number]] - edges[text])
+                after = reached[number] + chance[other[number]]
+                tie = (draw, int(number))
+                heapq.heappush(agenda[text], (-bound[number], tie, len(found[text]) - 1, kept, int(other[number]), after))
         out = []
         for samples, branches in zip(found, agenda, strict=True):
             threshold = -branches[0][0] if branches else -math.inf
@@ -338,6 +347,7 @@ def encode(text: Column, key: Column, vocabulary: PieceVocabulary, samples: int
                     yield as_arrow(finish(sampler, single, held))
                     held, chars = [], 0
             yield as_arrow(finish(sampler, single, held) if held else [])
+        lattice.clear()  # other tasks of this worker need the memory
 
     def finish(sampler: Sampler, single: Sampler, held: list[tuple[str | None, int]]) -> list[list | None]:
         seeds = np.array([key for _, key in held], np.int64).view(np.uint64)

@@ -293,6 +293,16 @@ def test_inclusion_scores_are_unbiased():
     assert abs(np.mean(estimate) - 1) < 0.05
 
 
+def test_lattice_forgets_rare_chunks():
+    lattice = segmentations.Lattice(read_vocabulary())
+    sampler, sizes = segmentations.Sampler(lattice, 1), []
+    for batch in range(12):
+        text = " ".join(f"{number:x}" for number in range(batch * 10_000, (batch + 1) * 10_000))
+        sampler.encode([text], np.array([batch], np.uint64))
+        sizes.append(len(lattice.starts))
+    assert max(sizes) < 80_000
+
+
 def test_toxicity_and_quality_on_held_out_documents(spark):
     draw = random.Random(7)
     # Made-up insults and junk.
