@@ -35,8 +35,10 @@ def forest(
     """A random forest classifier with the jobs' settings; MLlib defaults otherwise.
 
     ``params`` passes other MLlib settings through, e.g. ``subsamplingRate`` to bag a
-    fraction of a very large training table per tree, ``cacheNodeIds`` with
-    ``checkpointInterval`` for deep trees, or ``maxMemoryInMB`` to split more nodes per pass.
+    fraction of a very large training table per tree, ``checkpointInterval`` for deep trees, or
+    ``maxMemoryInMB`` to split more nodes per pass. ``cacheNodeIds`` is on unless given: each row
+    keeps its node in every tree, which gives the same forest without walking all trees from
+    their roots at every level.
     """
     rf = RandomForestClassifier(
         featuresCol=features_col,
@@ -48,7 +50,7 @@ def forest(
         predictionCol="prediction",
         probabilityCol="probability",
         rawPredictionCol="rawPrediction",
-        **params,
+        **{"cacheNodeIds": True, **params},
     )
     if weight_col:
         rf.setWeightCol(weight_col)

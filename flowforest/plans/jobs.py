@@ -50,8 +50,14 @@ from flowforest.session import checkpoint_root, cut_lineage
 from flowforest.sources.collections import csv_columns, write_collection, write_csv
 
 
-#: The training table has this many partitions, and one more for every so many rows.
-TRAINING_PARTITIONS, TRAINING_PARTITION_ROWS = 8, 1_000_000
+#: The training table has this many partitions, and one more for every so many rows. A forest visits
+#: each row about once a level and tree, so partitions must be small enough to keep all cores busy.
+TRAINING_PARTITIONS, TRAINING_PARTITION_ROWS = 8, 200_000
+
+
+def training_partitions(rows: int) -> int:
+    """Partitions of a training table: they follow from its rows alone, not from the cluster."""
+    return TRAINING_PARTITIONS + rows // TRAINING_PARTITION_ROWS
 
 
 class CleaningError(ValueError):
@@ -123,7 +129,7 @@ def training_table(
     if counts["rows"] == 0:
         raise CleaningError("cleaning left no rows")
     # A forest samples rows by partition and order, so both must follow from the rows alone.
-    n = partitions or TRAINING_PARTITIONS + counts["rows"] // TRAINING_PARTITION_ROWS
+    n = partitions or training_partitions(counts["rows"])
     if len(per_class) < 2:
         raise CleaningError(f"cleaning left one class only: {sorted(per_class)}")
     if not set(per_class) <= {0.0, 1.0}:

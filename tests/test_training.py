@@ -44,6 +44,24 @@ def test_equal_forests_whatever_the_number_of_shuffle_partitions(spark):
     assert votes[0] == votes[1] and votes[0]
 
 
+def test_large_training_tables_keep_all_cores_busy():
+    assert jobs.training_partitions(56_000) == 8
+    for rows in (1_000_000, 5_000_000, 30_000_000):
+        assert rows / jobs.training_partitions(rows) <= 200_000
+
+
+def test_rows_remember_their_nodes_and_the_forest_is_the_same(spark):
+    flows = flows_frame(spark, [r | {"label": int(r["label"])} for r in labelled(400)])
+    train = jobs.training_table(flows).train
+    indexer = jobs.fit_category_indexer(train)
+    kept, walked = (
+        jobs.fit_forest(train, indexer, weight_col="weight", num_trees=10, **params).stages[-1]
+        for params in ({}, {"cacheNodeIds": False})
+    )
+    assert kept.getCacheNodeIds() and not walked.getCacheNodeIds()
+    assert [t.toDebugString.split("\n", 1)[1] for t in kept.trees] == [t.toDebugString.split("\n", 1)[1] for t in walked.trees]
+
+
 @pytest.mark.parametrize("random_split", [False, True])
 def test_training_from_capture_lines(spark, tmp_dir, random_split):
     fields = [c for c in COLUMNS if c not in ("flow_id", "loaded_at")]
