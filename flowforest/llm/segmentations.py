@@ -16,6 +16,7 @@ import heapq
 import math
 import re
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
@@ -31,12 +32,14 @@ from flowforest.llm.words import mix
 
 #: Pieces never cross the borders of these chunks.
 CHUNK = re.compile(r" {0,16}(?:\w{1,40}|[^\w \n]{1,40})| {1,40}|\n")
-#: Rare chunks fill a larger cache without being met again.
+#: Rare chunks fill a larger cache without being met again. Up to half of it is kept for common ones.
 CACHED_CHUNKS = 60_000
 #: Chunks added to the lattice at once.
 ADDED_CHUNKS = 10_000
 #: Branches below nodes this unlikely (log-probability) cannot be among the first few samples.
 NEGLIGIBLE = -40.0
+#: Bits that hold any character.
+CODE_BITS = 21
 STEP, ARC = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -52,82 +55,110 @@ class Lattice:
     """
 
     def __init__(self, vocabulary: PieceVocabulary):
-        self.bytes_, self.unknown = vocabulary.bytes_, 1 / vocabulary.size
+        self.bytes_ = vocabulary.bytes_
         total = sum(1 / (rank + 10) for rank in range(len(vocabulary.pieces)))
         codes = [code_points(piece) for piece in vocabulary.pieces]
-        hashes = np.zeros(len(codes), np.uint64)
-        lengths, tokens = np.array([len(code) for code in codes]), np.array([*vocabulary.pieces.values()])
-        weights = 1 / (np.arange(len(codes)) + 10) / total
-        self.spelled = np.zeros((len(codes), lengths.max()), np.uint32)
+        lengths = np.array([len(code) for code in codes])
+        # The last entry is a character outside the vocabulary.
+        self.tokens = np.array([*vocabulary.pieces.values(), -1])
+        self.weights = np.append(1 / (np.arange(len(codes)) + 10) / total, 1 / vocabulary.size)
+        spelled = np.zeros((len(codes), lengths.max()), np.int64)
         for row, code in enumerate(codes):
-            self.spelled[row, : len(code)] = code
-        # For each length: hashes of all beginnings of pieces in order, and the piece that ends there (-1: none).
+            spelled[row, : len(code)] = code
+        # For each length, all beginnings of pieces in order, as the number of the beginning one shorter and a
+        # character; the piece that ends there (-1: none), and whether longer pieces begin so.
         self.beginnings = []
+        number = np.zeros(len(codes), np.int64)
         for length in range(1, lengths.max() + 1):
             longer = np.flatnonzero(lengths >= length)
-            hashes[longer] = hashes[longer] * STEP + self.spelled[longer, length - 1]
-            known = np.unique(hashes[longer])
+            known, number[longer] = np.unique((number[longer] << CODE_BITS) + spelled[longer, length - 1], return_inverse=True)
             whole, piece = np.flatnonzero(lengths == length), np.full(len(known), -1)
-            piece[np.searchsorted(known, hashes[whole])] = whole
-            self.beginnings.append((known, piece))
-        self.tokens, self.weights = tokens, weights
+            piece[number[whole]] = whole
+            onward = np.zeros(len(known), bool)
+            onward[number[lengths > length]] = True
+            self.beginnings.append((known, piece, onward))
         self.clear()
 
     def clear(self) -> None:
         self.starts: dict[str, int] = {}
         self.first, self.count = array("q"), array("q")
         self.target, self.token, self.chance = array("q"), array("i"), array("d")
-
-    def nodes(self, texts: list[list[str]]) -> list[list[int]]:
-        """First node of every chunk of every text."""
-        new = list(set(chain.from_iterable(texts)).difference(self.starts))
+        self.met: Counter[str] = Counter()  # batches of texts that hold a chunk
+        self.common: tuple[dict[str, int], int, int] | None = None
+
+    def trim(self) -> None:
+        """Forget rare chunks. Those common when this is first called come first in all arrays and stay."""
+        if self.common is None:
+            common = [chunk for chunk, batches in self.met.most_common(CACHED_CHUNKS // 2) if batches > 1]
+            self.clear()
+            self.extend(common)
+            self.common = self.starts, len(self.first), len(self.target)
+        starts, nodes, arcs = self.common
+        self.starts = starts.copy()
+        self.first, self.count = self.first[:nodes], self.count[:nodes]
+        self.target, self.token, self.chance = self.target[:arcs], self.token[:arcs], self.chance[:arcs]
+
+    def nodes(self, chunks: list[str]) -> np.ndarray:
+        """First node of every chunk."""
+        different = set(chunks)
+        if self.common is None:
+            self.met.update(different)
+        self.extend(list(different.difference(self.starts)))
+        return np.fromiter(map(self.starts.__getitem__, chunks), np.int64, len(chunks))
+
+    def extend(self, new: list[str]) -> None:
         for begin in range(0, len(new), ADDED_CHUNKS):
             self.add(new[begin : begin + ADDED_CHUNKS])
-        return [list(map(self.starts.__getitem__, chunks)) for chunks in texts]
 
-    def arcs(self, codes: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Source, length, token and weight of all pieces in ``codes``, by source and length.
+    def arcs(self, codes: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces that begin at each character: how many, and the lengths and numbers of all in text order.
 
         ``rest`` tells how many characters each chunk still has. A character that is no piece
-        has an arc without a token.
+        has an arc of its own, after the others.
         """
-        source, hashes = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
-        single = np.zeros(len(codes), bool)
+        source, number = np.arange(len(codes)), np.zeros(len(codes), np.int64)
+        count, single = np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
         found = []
-        for length, (known, ending) in enumerate(self.beginnings, 1):
-            inside = rest[source] >= length
-            source = source[inside]
-            hashes = hashes[inside] * STEP + codes[source + length - 1]
-            place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            begun = np.flatnonzero(known[place] == hashes)  # no piece begins like the others
-            source, hashes, piece = source[begun], hashes[begun], ending[place[begun]]
+        for length, (known, ending, onward) in enumerate(self.beginnings, 1):
+            wanted = (number << CODE_BITS) + codes[source + (length - 1)]
+            place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+            begun = np.flatnonzero(known[place] == wanted)  # no piece begins like the others
+            source, number = source[begun], place[begun]
+            piece = ending[number]
             hit = np.flatnonzero(piece >= 0)
-            at, piece = source[hit], piece[hit]
-            same = (codes[at[:, None] + np.arange(length)] == self.spelled[piece, :length]).all(axis=1)
-            at, piece = at[same], piece[same]
-            found.append((at, np.full(len(at), length), self.tokens[piece], self.weights[piece]))
+            found.append((length, source[hit], piece[hit]))
+            count[source[hit]] += 1
             if length == 1:
-                single[at] = True
+                single[source[hit]] = True
+            more = np.flatnonzero(onward[number] & (rest[source] > length))
+            source, number = source[more], number[more]
         other = np.flatnonzero(~single)
-        found.append((other, np.ones(len(other), int), np.full(len(other), -1), np.full(len(other), self.unknown)))
-        columns = [np.concatenate(column) for column in zip(*found, strict=True)]
-        order = np.argsort(columns[0], kind="stable")
-        return tuple(column[order] for column in columns)
+        found.append((1, other, np.full(len(other), -1)))
+        count[other] += 1
+        free = np.cumsum(count) - count
+        lengths, pieces = np.empty(count.sum(), np.int64), np.empty(count.sum(), np.int64)
+        for length, at, piece in found:
+            place = free[at]
+            lengths[place], pieces[place] = length, piece
+            free[at] = place + 1
+        return count, lengths, pieces
 
     def add(self, chunks: list[str]) -> None:
         """Add the nodes and arcs of new chunks, all at once."""
         text = "".join(chunks)
-        codes = code_points(text.replace(SPACE_MARK, "\0").replace(" ", SPACE_MARK))
-        lengths = np.array([len(chunk) for chunk in chunks])
+        codes = code_points(text.replace(SPACE_MARK, "\0").replace(" ", SPACE_MARK)).astype(np.int64)
+        lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
         ends = np.cumsum(lengths)
         rest = np.repeat(ends, lengths) - np.arange(len(codes))
-        source, length, token, weight = self.arcs(codes, rest)
-        last = length == rest[source]
+        counts, length, piece = self.arcs(codes, rest)
+        source = np.repeat(np.arange(len(codes)), counts)
+        token, weight, left = self.tokens[piece], self.weights[piece], rest[source]
+        last = length == left
         target = np.where(last, len(codes), source + length)
 
         # Summed probability of all ways to finish from each node, from the chunks' ends backwards.
         after = np.ones(len(codes) + 1)
-        left = rest[source]
+        left = left.astype(np.uint8)  # chunks are short, and small numbers are sorted faster
         order = np.argsort(left, kind="stable")
         for arcs in np.split(order, np.flatnonzero(np.diff(left[order])) + 1):
             nodes = source[arcs]  # in order, as all arcs are
@@ -136,9 +167,8 @@ class Lattice:
         chance = np.log(weight * after[target] / after[source])
 
         begin, base = len(self.first), len(self.target)
-        counts = np.bincount(source, minlength=len(codes))
         self.first.frombytes((base + np.cumsum(counts) - counts).astype(np.int64).tobytes())
-        self.count.frombytes(counts.astype(np.int64).tobytes())
+        self.count.frombytes(counts.tobytes())
         self.target.frombytes(np.where(last, -1, begin + target).astype(np.int64).tobytes())
         self.token.frombytes(token.astype(np.int32).tobytes())
         self.chance.frombytes(chance.tobytes())
@@ -167,9 +197,10 @@ class Lattice:
         several = count[nodes]
         begin = np.cumsum(several) - several
         owner = np.repeat(np.arange(len(nodes)), several)
-        within = np.arange(len(owner)) - begin[owner]
-        arcs = within + first[nodes][owner]
-        noise = mix((seeds + STEP * steps)[owner] + within.astype(np.uint64) * ARC)
+        number = np.arange(len(owner))
+        arcs = number + (first[nodes] - begin)[owner]
+        # Within a node, each arc's key is one ARC above the one before.
+        noise = mix((seeds + STEP * steps - begin.astype(np.uint64) * ARC)[owner] + number.astype(np.uint64) * ARC)
         uniform = ((noise >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
         value = np.frombuffer(self.chance, np.float64)[arcs] - np.log(-np.log(uniform))
         return begin, owner, arcs, value
@@ -215,10 +246,10 @@ class Sampler:
     def encode(self, texts: list[str], seeds: np.ndarray) -> list[list[tuple[np.ndarray, float, float]]]:
         """For each text, (tokens, log-probability, log inclusion probability) of its samples."""
         if len(self.lattice.starts) > CACHED_CHUNKS:
-            self.lattice.clear()
-        starts = self.lattice.nodes([CHUNK.findall(text) for text in texts])
-        borders = np.cumsum([0, *map(len, starts)])
-        nodes = np.fromiter(chain.from_iterable(starts), np.int64, borders[-1])
+            self.lattice.trim()
+        chunks = [CHUNK.findall(text) for text in texts]
+        borders = np.cumsum([0, *map(len, chunks)])
+        nodes = self.lattice.nodes([*chain.from_iterable(chunks)])
         chance = np.frombuffer(self.lattice.chance, np.float64)
         target = np.frombuffer(self.lattice.target, np.int64)
         token = np.frombuffer(self.lattice.token, np.int32)
@@ -271,7 +302,7 @@ class Sampler:
             owner, other, value, best = owner[left], other[left], value[left], best[left]
             text_of, reached = text_of[owner], before[owner]
             bound = conditional(bounds[text_of], reached + value, reached + best)
-            order = np.lexsort((-bound, text_of))
+            order = np.lexsort((-bound, text_of.astype(np.min_scalar_type(len(texts)))))  # small numbers are sorted faster
             rank = np.arange(len(order)) - np.searchsorted(text_of[order], text_of[order])
             for number in order[rank <= self.samples]:
                 text = text_of[number]

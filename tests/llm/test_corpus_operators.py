@@ -303,6 +303,22 @@ def test_lattice_forgets_rare_chunks():
     assert max(sizes) < 80_000
 
 
+def test_lattice_adds_common_chunks_only_once_more(monkeypatch):
+    monkeypatch.setattr(segmentations, "CACHED_CHUNKS", 1000)
+    lattice, roomy = (segmentations.Lattice(read_vocabulary()) for _ in range(2))
+    added, add = [], lattice.add
+    monkeypatch.setattr(lattice, "add", lambda chunks: (added.extend(chunks), add(chunks)))
+    for batch in range(20):
+        rare = " ".join(f"{number:x}" for number in range(batch * 400, (batch + 1) * 400))
+        text, seeds = f"the cat sat \u2603 {rare} on the mat", np.array([batch], np.uint64)
+        ((first, *_),) = segmentations.Sampler(lattice, 1).encode([text], seeds)
+        monkeypatch.setattr(segmentations, "CACHED_CHUNKS", 60_000)
+        ((other, *_),) = segmentations.Sampler(roomy, 1).encode([text], seeds)
+        monkeypatch.setattr(segmentations, "CACHED_CHUNKS", 1000)
+        assert first[0].tolist() == other[0].tolist() and first[1:] == other[1:]
+    assert added.count(" cat") == 2 and len(lattice.starts) < 1500
+
+
 def test_toxicity_and_quality_on_held_out_documents(spark):
     draw = random.Random(7)
     # Made-up insults and junk.
